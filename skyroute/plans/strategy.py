@@ -1,0 +1,59 @@
+"""Join strategy for a large fact side against a side that is usually small.
+
+A side is broadcast only after a bounded count proves it holds at most
+``max_rows`` rows (the count stops reading at ``max_rows + 1``).  Beyond
+that bound the join shuffles both sides and salts the key: every large-side
+row gets one of ``salt_buckets`` salts from a hash of its own values, and the
+small side is repeated once per salt, so a key holding a third of all rows is
+spread over that many tasks instead of one.  Adaptive execution's skew-join
+splitting stays on as a second line of defence.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS_KEY = "spark.skyroute.broadcastMaxRows"
+SALT_BUCKETS_KEY = "spark.skyroute.saltBuckets"
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_SALT_BUCKETS = 32
+
+
+def _conf_int(spark: SparkSession, key: str, default: int) -> int:
+    value = spark.conf.get(key, None)
+    return int(value) if value else default
+
+
+def broadcast_max_rows(spark: SparkSession) -> int:
+    return _conf_int(spark, BROADCAST_MAX_ROWS_KEY, DEFAULT_BROADCAST_MAX_ROWS)
+
+
+def salt_buckets(spark: SparkSession) -> int:
+    return _conf_int(spark, SALT_BUCKETS_KEY, DEFAULT_SALT_BUCKETS)
+
+
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int | None = None, buckets: int | None = None) -> DataFrame:
+    """Join ``big`` with ``small`` on equal ``on`` columns (inner or left).
+
+    Broadcasts ``small`` when its row count is proven bounded; otherwise a
+    salted shuffle join (see module docstring).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    spark = big.sparkSession
+    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
+    if is_bounded(small, limit):
+        return big.join(F.broadcast(small), list(on), how)
+    n = salt_buckets(spark) if buckets is None else buckets
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(n)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
