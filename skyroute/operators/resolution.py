@@ -30,11 +30,11 @@ ENDS = {
 }
 
 
-def _code_key(code: Column) -> Column:
+def code_key(code: Column) -> Column:
     return F.when(present(code), F.concat(F.lit("c:"), code))
 
 
-def _id_key(id_value: Column) -> Column:
+def id_key(id_value: Column) -> Column:
     return F.concat(F.lit("i:"), id_value.cast("string"))
 
 
@@ -44,7 +44,7 @@ def airport_lookup(airports: DataFrame, columns: Mapping[str, str], prefix: str)
     ``columns`` maps output names to airport columns.  A row appears once per
     key it can be matched by (its present IATA code, its ID).
     """
-    keys = F.array(_code_key(F.col("iata")), _id_key(F.col("airport_id")))
+    keys = F.array(code_key(F.col("iata")), id_key(F.col("airport_id")))
     return (airports
             .select(F.explode(keys).alias("_key"),
                     F.col("iata").alias(f"{prefix}_iata_"),
@@ -62,7 +62,7 @@ def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
     code_col, id_col = ENDS[end]
     prefix = prefix or end
     code = F.col(code_col)
-    keys = F.array(_code_key(code), _id_key(as_integer(F.col(id_col))))
+    keys = F.array(code_key(code), id_key(as_integer(F.col(id_col))))
     exploded = routes.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull())
     lookup = airport_lookup(airports, columns, prefix)
     joined = join_small(exploded, lookup, ["_key"], "inner")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyroute.operators import cleansing, reports, resolution
+from skyroute.operators import analytics, cleansing, reports, resolution
 from skyroute.sources.tables import read_source
 
 
@@ -147,3 +147,74 @@ def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def validation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct filled rows of each table before and after its validity rule."""
     return cleansing.validation_audit(_sources(spark, source_dir))
+
+
+# --- analytics ---------------------------------------------------------------
+
+def airline_route_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airline_route_distance(silver(spark, source_dir, "routes"),
+                                            silver(spark, source_dir, "airports"))
+
+
+def country_pair_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.country_pair_routes(silver(spark, source_dir, "routes"),
+                                         silver(spark, source_dir, "airports"))
+
+
+def domestic_route_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.domestic_route_share(silver(spark, source_dir, "routes"),
+                                          silver(spark, source_dir, "airports"))
+
+
+def country_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.country_totals(silver(spark, source_dir, "routes"),
+                                    silver(spark, source_dir, "airports"),
+                                    silver(spark, source_dir, "airlines"))
+
+
+def longest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.longest_routes(silver(spark, source_dir, "routes"),
+                                    silver(spark, source_dir, "airports"))
+
+
+def approx_route_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_route_distance_quantiles(route_distances(spark, source_dir))
+
+
+def aircraft_type_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.aircraft_type_usage(silver(spark, source_dir, "routes"),
+                                         silver(spark, source_dir, "airplanes"))
+
+
+def airline_hub_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airline_hub_airports(silver(spark, source_dir, "routes"))
+
+
+def shared_airline_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shared_airline_codes(silver(spark, source_dir, "routes"))
+
+
+def routes_per_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.routes_per_airline(silver(spark, source_dir, "routes"))
+
+
+def airport_connectivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.airport_connectivity(silver(spark, source_dir, "routes"))
+
+
+def approx_distinct_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_destinations(silver(spark, source_dir, "routes"))
+
+
+def approx_aircraft_types_per_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_aircraft_types_per_route(silver(spark, source_dir, "routes"))
+
+
+def unresolved_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.unresolved_routes(silver(spark, source_dir, "routes"),
+                                       silver(spark, source_dir, "airports"))
+
+
+def ambiguous_route_ends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.ambiguous_route_ends(silver(spark, source_dir, "routes"),
+                                          silver(spark, source_dir, "airports"))

@@ -14,7 +14,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits) + 0.0
+        return float(f"{value:.{digits + 4}g}") + 0.0
     if isinstance(value, Decimal):
         return round(float(value), digits) + 0.0
     if isinstance(value, (list, tuple)):
