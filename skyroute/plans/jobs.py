@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyroute.operators import analytics, cleansing, reports, resolution
+from skyroute.operators import analytics, cleansing, network, reports, resolution
 from skyroute.sources.tables import read_source
 
 
@@ -218,3 +218,26 @@ def unresolved_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 def ambiguous_route_ends(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.ambiguous_route_ends(silver(spark, source_dir, "routes"),
                                           silver(spark, source_dir, "airports"))
+
+
+# --- network -----------------------------------------------------------------
+
+HUB = "QHB"
+
+
+def airport_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest flights from the hub to each reachable airport code."""
+    return network.airport_reachability(silver(spark, source_dir, "routes"), HUB)
+
+
+def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.route_network_components(silver(spark, source_dir, "routes"))
+
+
+def airport_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.airport_rank(silver(spark, source_dir, "routes"))
+
+
+def airport_shortest_km(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shortest great-circle km (and hops) from the hub over resolved legs."""
+    return network.airport_shortest_km(route_distances(spark, source_dir), HUB)
