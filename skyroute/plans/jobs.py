@@ -10,11 +10,20 @@ back instead.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skyroute.operators import analytics, cleansing, network, reports, resolution
+from skyroute.operators import analytics, audit, cleansing, network, reports, resolution, watermark
+from skyroute.plans import extract, zones
+from skyroute.session import work_dir
 from skyroute.sources.tables import read_source
 
+# Load time used by the audit-column jobs.
+AUDIT_NOW = dt.datetime(2024, 4, 1, 0, 0, 0)
+
 
 def bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_source(spark, source_dir, table)
@@ -46,14 +55,24 @@ def silver_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver(spark, source_dir, "routes")
 
 
+def run_zones(spark: SparkSession, name: str) -> zones.Zones:
+    """Fresh zones (folders and catalog databases) for one run of a job."""
+    root = work_dir(spark, name)
+    tag = uuid.uuid4().hex[:8]
+    return zones.Zones(root, silver_db=f"silver_{tag}", gold_db=f"gold_{tag}",
+                       quarantine_db=f"quarantine_{tag}")
+
+
 def rejected_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct filled airline rows the silver rule drops (raw names and values)."""
-    return cleansing.rejected(bronze(spark, source_dir, "airlines"), "airlines")
+    """Quarantine the distinct filled airline rows the silver rule drops."""
+    return zones.quarantine_rejected(bronze(spark, source_dir, "airlines"), "airlines",
+                                     run_zones(spark, "rejected_airlines"))
 
 
 def rejected_airports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct filled airport rows the silver rule drops (raw names and values)."""
-    return cleansing.rejected(bronze(spark, source_dir, "airports"), "airports")
+    """Quarantine the distinct filled airport rows the silver rule drops."""
+    return zones.quarantine_rejected(bronze(spark, source_dir, "airports"), "airports",
+                                     run_zones(spark, "rejected_airports"))
 
 
 # --- gold reports -----------------------------------------------------------
@@ -241,3 +260,96 @@ def airport_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def airport_shortest_km(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shortest great-circle km (and hops) from the hub over resolved legs."""
     return network.airport_shortest_km(route_distances(spark, source_dir), HUB)
+
+
+# --- zone pipelines ------------------------------------------------------------
+
+def bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse the four bronze tables into partitioned silver tables; row counts."""
+    return zones.bronze_to_silver(spark, _sources(spark, source_dir), run_zones(spark, "bronze_to_silver"))
+
+
+def _silver_then_gold(spark: SparkSession, source_dir: str, name: str, load_types: list[str]) -> DataFrame:
+    z = run_zones(spark, name)
+    zones.bronze_to_silver(spark, _sources(spark, source_dir), z)
+    silver_tables = zones.read_silver(spark, z, zones.GOLD_SOURCES)
+    result = None
+    for load_type in load_types:
+        result = zones.publish_gold(spark, silver_tables, z, load_type)
+    return result
+
+
+def gold_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver from the given bronze tables, then the fourteen gold tables replaced (FL)."""
+    return _silver_then_gold(spark, source_dir, "gold_full_load", ["FL"])
+
+
+def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver from the given bronze tables, then the gold reports appended twice (IL)."""
+    return _silver_then_gold(spark, source_dir, "gold_incremental_load", ["IL", "IL"])
+
+
+# --- load control and audit columns ---------------------------------------------
+
+def register_load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register routes under schemas dbo and archive in the load-control table."""
+    return watermark.register_sources(bronze(spark, source_dir, "load_control"), [
+        ("flightnet_source", "dbo", "routes", "modifiedDate"),
+        ("flightnet_source", "archive", "routes", None),
+    ])
+
+
+def advance_load_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mark dbo.routes processed at the latest modifiedDate of routes."""
+    routes = bronze(spark, source_dir, "routes")
+    value = routes.agg(F.max("modifiedDate")).first()[0]
+    return watermark.advance_watermark(bronze(spark, source_dir, "load_control"), "routes", "dbo", value)
+
+
+def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Routes rows changed since the stored mark of dbo.routes."""
+    return watermark.incremental_extract(bronze(spark, source_dir, "routes"),
+                                         bronze(spark, source_dir, "load_control"), "routes", "dbo")
+
+
+def missed_by_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    return watermark.missed_by_watermark(bronze(spark, source_dir, "routes"))
+
+
+def watermark_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract dbo tables changed since their marks into landing CSV; advance the marks."""
+    z = run_zones(spark, "watermark_extract_load")
+    control_root = f"{z.root}/load_control"
+    watermark.save_control(bronze(spark, source_dir, "load_control"), control_root)
+    return extract.watermark_extract_load(spark, control_root, _sources(spark, source_dir), z.landing,
+                                          "dbo", AUDIT_NOW)
+
+
+def source_audit_setup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite each source table with both audit columns set to one load time."""
+    z = run_zones(spark, "source_audit_setup")
+    parts = []
+    for table, df in _sources(spark, source_dir).items():
+        path = f"{z.root}/source/{table}"
+        audit.add_audit_columns(df, AUDIT_NOW, "timestamp").write.parquet(path)
+        stored = spark.read.parquet(path)
+        now = F.lit(AUDIT_NOW).cast("timestamp_ntz")
+        parts.append(stored.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows"),
+                                F.count_if((F.col("createdDate") == now) & (F.col("modifiedDate") == now))
+                                .alias("rows_with_now")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def add_audit_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports with date-typed audit columns set to the load day."""
+    return audit.add_audit_columns(bronze(spark, source_dir, "airports"), AUDIT_NOW, "date")
+
+
+def update_and_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deactivate airlines not flagged exactly 'Y', touching only rows that change."""
+    airlines = bronze(spark, source_dir, "airlines")
+    return audit.update_and_touch(airlines, ~F.coalesce(F.col("active") == "Y", F.lit(False)),
+                                  {"active": "N"}, AUDIT_NOW)
