@@ -185,3 +185,9 @@ VALIDATION_AUDIT_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {sqlref.RULES[t]}) AS rows_after "
     f"FROM ({sqlref.filled_distinct(t)})"
     for t in SOURCE_TABLE_NAMES)
+
+BRONZE_TO_SILVER_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
+    f"count(*) AS distinct_rows, count(*) FILTER (WHERE {sqlref.RULES[t]}) AS silver_rows "
+    f"FROM ({sqlref.filled_distinct(t)})"
+    for t in SOURCE_TABLE_NAMES)

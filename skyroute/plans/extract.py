@@ -60,3 +60,17 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
         updated = watermark.advance_watermark(updated, row["tableName"], schema, new_mark)
     watermark.save_control(updated, control_root)
     return spark.createDataFrame(results, RESULT_SCHEMA)
+
+
+# --- reference SQL ----------------------------------------------------------
+
+def _extract_sql(table: str) -> str:
+    wm = "(CASE WHEN lc.watermarkColName = 'createdDate' THEN t.createdDate ELSE t.modifiedDate END)"
+    cond = f"(lc.waterMarkValue IS NULL OR {wm} > lc.waterMarkValue)"
+    return (f"SELECT lc.tableName, (SELECT count(*) FROM {table} t WHERE {cond})::BIGINT AS rows_extracted, "
+            f"coalesce((SELECT max({wm}) FROM {table} t WHERE {cond}), lc.waterMarkValue) AS new_mark "
+            f"FROM load_control lc WHERE lc.schemaName = 'dbo' AND lc.tableName = '{table}'")
+
+
+WATERMARK_EXTRACT_LOAD_SQL = " UNION ALL ".join(
+    _extract_sql(t) for t in ("airlines", "airplanes", "airports", "routes"))

@@ -198,3 +198,41 @@ def daily_refresh(spark: SparkSession, zones: Zones, run_date: dt.date,
               for t in tables if t in SOURCE_TABLES}
     bronze_to_silver(spark, bronze, zones)
     return publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, load_type)
+
+
+# --- reference SQL ----------------------------------------------------------
+
+def _gold_sql() -> dict[str, str]:
+    from skyroute.operators import reports as r
+    from skyroute.operators import resolution as res
+    return {
+        "num_flights": r.TOTAL_FLIGHTS_SQL, "active_airlines": r.ACTIVE_AIRLINES_SQL,
+        "routes_distance": res.ROUTE_DISTANCES_SQL, "airline_num_airplanes": r.AIRLINE_FLEET_SIZE_SQL,
+        "countrywise_num_airports": r.AIRPORTS_PER_COUNTRY_SQL,
+        "num_routes_airport": r.ROUTES_PER_AIRPORT_SQL,
+        "num_active_airlines": r.ACTIVE_AIRLINE_COUNT_SQL, "routes_no_stop": r.ROUTES_WITH_STOPS_SQL,
+        "num_airplanes_route": r.AIRCRAFT_TYPES_PER_ROUTE_SQL,
+        "callsign_airlines": r.AIRLINE_CALLSIGNS_SQL,
+        "countrywise_num_airlines": r.AIRLINES_PER_COUNTRY_SQL, "alias_airlines": r.AIRLINE_ALIASES_SQL,
+        "high_altitude_airports": r.HIGH_ALTITUDE_AIRPORTS_SQL, "dst_airport": r.DST_AIRPORTS_SQL,
+    }
+
+
+GOLD_REPORT_SQL = _gold_sql()
+
+
+def gold_counts_sql(times: int = 1, prefix: str = "") -> str:
+    """SQL: row count of each gold table after ``times`` loads of the reports.
+
+    ``prefix`` is an optional list of common table expressions (without WITH)
+    that redefine the source tables the reports read.
+    """
+    parts = []
+    for name, sql in GOLD_REPORT_SQL.items():
+        body = sql if not prefix else "WITH " + prefix + ", " + sql[len("WITH "):]
+        parts.append(f"SELECT '{name}' AS table_name, ({times} * count(*))::BIGINT AS row_count FROM ({body})")
+    return " UNION ALL ".join(parts)
+
+
+GOLD_FULL_LOAD_SQL = gold_counts_sql(1)
+GOLD_INCREMENTAL_LOAD_SQL = gold_counts_sql(2)
