@@ -29,7 +29,7 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
     For each control row of ``schema`` naming one of ``tables``: the mark
     column is the registered one if the table has it, else ``modifiedDate``.
     Rows after the mark (all rows while the mark is NULL) are written to the
-    landing folder as ``<table>.extract-<time>.<n>.csv``; the extract's row
+    landing folder as ``<table>.extract-<time>-<row>.<n>.csv``; the extract's row
     count and largest mark value are observed in the same write.  Only after
     every extract is written is the control table stored with the new marks
     and status 'PR'.  A rerun with no newer rows extracts nothing.
@@ -40,7 +40,7 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
     stamp = (run_time or dt.datetime.now()).strftime("%Y%m%dT%H%M%S")
     results = []
     updated = control
-    for row in registered:
+    for number, row in enumerate(registered):
         df = tables[row["tableName"]]
         column = row["watermarkColName"] if row["watermarkColName"] in df.columns else watermark.DEFAULT_WATERMARK
         mark = row["waterMarkValue"]
@@ -54,7 +54,7 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
         metrics = observed.get
         n = int(metrics.get("n", 0))
         if n > 0:
-            landing.place_staged(spark, staging, landing_dir, row["tableName"], tag=f"extract-{stamp}")
+            landing.place_staged(spark, staging, landing_dir, row["tableName"], tag=f"extract-{stamp}-{number}")
         new_mark = metrics.get("mx") if n > 0 else mark
         results.append((row["tableName"], n, new_mark))
         updated = watermark.advance_watermark(updated, row["tableName"], schema, new_mark)

@@ -21,7 +21,7 @@ def ensure_database(spark: SparkSession, db: str) -> None:
 
 
 def _location(spark: SparkSession, db: str, name: str) -> str | None:
-    if not spark.catalog.tableExists(name, db):
+    if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
         return None
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").collect():
         if row[0] == "Location":
