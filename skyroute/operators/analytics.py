@@ -208,7 +208,7 @@ def end_resolution_flags(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct end combinations of ``routes`` with ``source_ok``/``destination_ok``
     telling whether each end matches at least one airport row."""
     combos = routes.select(*END_COLUMNS).distinct()
-    keys = airport_lookup(airports, {}, "k").select("_key").distinct()
+    keys = airport_lookup(airports, {}).select("_key").distinct()
     out = combos
     for end, (code_col, id_col) in ENDS.items():
         exploded = (combos.select(*END_COLUMNS, F.explode(F.array(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.functions.columns import present
+from skyroute.plans.strategy import broadcast_max_rows
 from skyroute.session import checkpoint_root
 
 MAX_ROUNDS = 10_000
@@ -112,35 +113,38 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "airport string, rank double")
+    small_state = n <= broadcast_max_rows(spark)
     out_deg = edges.groupBy(F.col("src").alias("airport")).agg(F.count(F.lit(1)).alias("_deg"))
-    base = _checkpoint(nodes.join(out_deg, "airport", "left")
-                       .select("airport", F.coalesce("_deg", F.lit(0)).alias("_deg"),
-                               F.lit(1).alias("_one")))
-    links = _checkpoint(edges.join(base.select(F.col("airport").alias("src"), "_deg"), "src")
+    links = _checkpoint(edges.join(out_deg.withColumnRenamed("airport", "src"), "src")
                         .select("src", "dst", "_deg"))
     teleport = (1.0 - damping) / n
-    state = _checkpoint(base.select("airport", F.lit(1.0 / n).alias("rank")))
+    state = _checkpoint(nodes.join(out_deg, "airport", "left")
+                        .select("airport", F.coalesce("_deg", F.lit(0)).alias("_deg"),
+                                F.lit(1.0 / n).alias("rank")))
     for done in range(1, max_rounds + 1):
-        ranked = base.join(state, "airport")
-        inflow = (links.join(ranked.select(F.col("airport").alias("src"), "rank"), "src")
+        senders = state.select(F.col("airport").alias("src"), "rank")
+        if small_state:
+            senders = F.broadcast(senders)
+        inflow = (links.join(senders, "src")
                   .groupBy(F.col("dst").alias("airport"))
                   .agg(F.sum(F.col("rank") / F.col("_deg")).alias("_in")))
-        dangling = (ranked.where(F.col("_deg") == 0)
+        dangling = (state.where(F.col("_deg") == 0)
                     .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling"))
                     .withColumn("_one", F.lit(1)))
         new_state = _checkpoint(
-            base.join(inflow, "airport", "left").join(F.broadcast(dangling), "_one")
-            .select("airport", (F.lit(teleport) + F.lit(damping) * (
+            state.select("airport", "_deg", F.lit(1).alias("_one"))
+            .join(inflow, "airport", "left").join(F.broadcast(dangling), "_one")
+            .select("airport", "_deg", (F.lit(teleport) + F.lit(damping) * (
                 F.coalesce("_in", F.lit(0.0)) + F.col("_dangling") / n)).alias("rank")))
         if done % check_every == 0:
-            change = (new_state.join(state.withColumnRenamed("rank", "_old"), "airport")
+            change = (new_state.join(state.select("airport", F.col("rank").alias("_old")), "airport")
                       .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("c"))
                       .first()["c"])
             if change is not None and change < tolerance:
                 state = new_state
                 break
         state = new_state
-    return state
+    return state.select("airport", "rank")
 
 
 def shortest_paths(weighted_edges: DataFrame, origin: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyroute.functions.columns import as_integer, haversine_km, present
 from skyroute.operators import sqlref
-from skyroute.plans.strategy import join_small
+from skyroute.plans.strategy import fits_broadcast, join_small
 
 ENDS = {
     "source": ("source_airport", "source_airport_id"),
@@ -38,45 +38,63 @@ def id_key(id_value: Column) -> Column:
     return F.concat(F.lit("i:"), id_value.cast("string"))
 
 
-def airport_lookup(airports: DataFrame, columns: Mapping[str, str], prefix: str) -> DataFrame:
-    """Airport rows keyed for matching: ``_key`` plus ``columns`` renamed.
+def airport_lookup(airports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Airport rows keyed for matching: ``_key``, ``_iata`` and the airport
+    columns named in ``columns`` (output name -> airport column).
 
-    ``columns`` maps output names to airport columns.  A row appears once per
-    key it can be matched by (its present IATA code, its ID).
+    A row appears once per key it can be matched by (its present IATA code,
+    its ID).
     """
     keys = F.array(code_key(F.col("iata")), id_key(F.col("airport_id")))
     return (airports
-            .select(F.explode(keys).alias("_key"),
-                    F.col("iata").alias(f"{prefix}_iata_"),
+            .select(F.explode(keys).alias("_key"), F.col("iata").alias("_iata"),
                     *[F.col(src).alias(out) for out, src in columns.items()])
             .where(F.col("_key").isNotNull()))
 
 
+def _join_end(routes: DataFrame, lookup: DataFrame, end: str, rename: Mapping[str, str],
+              lookup_fits: bool | None) -> DataFrame:
+    code_col, id_col = ENDS[end]
+    code = F.col(code_col)
+    keys = F.array(code_key(code), id_key(as_integer(F.col(id_col))))
+    exploded = routes.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull())
+    joined = join_small(exploded, lookup, ["_key"], "inner", small_fits=lookup_fits)
+    same_airport_by_code = present(code) & F.coalesce(code == F.col("_iata"), F.lit(False))
+    keep = F.col("_key").startswith("c:") | ~same_airport_by_code
+    out = joined.where(keep).drop("_key", "_iata")
+    return out.select([F.col(c).alias(rename.get(c, c)) for c in out.columns])
+
+
 def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
-                columns: Mapping[str, str], prefix: str | None = None) -> DataFrame:
+                columns: Mapping[str, str]) -> DataFrame:
     """Inner-join each route row with the airport rows matching one end.
 
     Adds the airport columns named in ``columns`` (output name -> airport
     column).  Unmatched rows drop out.
     """
-    code_col, id_col = ENDS[end]
-    prefix = prefix or end
-    code = F.col(code_col)
-    keys = F.array(code_key(code), id_key(as_integer(F.col(id_col))))
-    exploded = routes.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull())
-    lookup = airport_lookup(airports, columns, prefix)
-    joined = join_small(exploded, lookup, ["_key"], "inner")
-    same_airport_by_code = present(code) & F.coalesce(code == F.col(f"{prefix}_iata_"), F.lit(False))
-    keep = F.col("_key").startswith("c:") | ~same_airport_by_code
-    return joined.where(keep).drop("_key", f"{prefix}_iata_")
+    lookup = airport_lookup(airports, columns)
+    return _join_end(routes, lookup, end, {}, None)
 
 
 def resolve_both_ends(routes: DataFrame, airports: DataFrame,
                       source_columns: Mapping[str, str],
                       destination_columns: Mapping[str, str]) -> DataFrame:
-    """One row per (route row, matching source airport, matching destination airport)."""
-    src = resolve_end(routes, airports, "source", source_columns, "src")
-    return resolve_end(src, airports, "destination", destination_columns, "dst")
+    """One row per (route row, matching source airport, matching destination airport).
+
+    Both ends join the same airport lookup, so its size is checked once and
+    adaptive execution can reuse one broadcast for both joins.
+    """
+    needed = {**source_columns, **destination_columns}.values()
+    generic = {f"_a{i}": src for i, src in enumerate(dict.fromkeys(needed))}
+    lookup = airport_lookup(airports, generic)
+    fits = fits_broadcast(lookup)
+    back = {v: k for k, v in generic.items()}
+    src = _join_end(routes, lookup, "source", {}, fits)
+    src = src.select(*[c for c in src.columns if c not in generic],
+                     *[F.col(back[a]).alias(out) for out, a in source_columns.items()])
+    dst = _join_end(src, lookup, "destination", {}, fits)
+    return dst.select(*[c for c in dst.columns if c not in generic],
+                      *[F.col(back[a]).alias(out) for out, a in destination_columns.items()])
 
 
 LEG_COLUMNS_SRC = {"_src_name": "name", "_src_lat": "latitude", "_src_lon": "longitude"}
@@ -87,7 +105,7 @@ def source_airport_resolution(routes: DataFrame, airports: DataFrame) -> DataFra
     """Each route row with the name and coordinates of every matching source airport."""
     return resolve_end(routes, airports, "source",
                        {"Source_Airport_Name": "name", "src_latitude": "latitude",
-                        "src_longitude": "longitude"}, "src")
+                        "src_longitude": "longitude"})
 
 
 def route_distances(routes: DataFrame, airports: DataFrame) -> DataFrame:

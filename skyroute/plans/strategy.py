@@ -40,18 +40,27 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``small`` is proven small enough to broadcast."""
+    limit = broadcast_max_rows(small.sparkSession) if max_rows is None else max_rows
+    return is_bounded(small, limit)
+
+
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-               max_rows: int | None = None, buckets: int | None = None) -> DataFrame:
+               max_rows: int | None = None, buckets: int | None = None,
+               small_fits: bool | None = None) -> DataFrame:
     """Join ``big`` with ``small`` on equal ``on`` columns (inner or left).
 
-    Broadcasts ``small`` when its row count is proven bounded; otherwise a
-    salted shuffle join (see module docstring).
+    Broadcasts ``small`` when its row count is proven bounded (or when the
+    caller already proved it: ``small_fits``); otherwise a salted shuffle
+    join (see module docstring).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     spark = big.sparkSession
-    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
-    if is_bounded(small, limit):
+    if small_fits is None:
+        small_fits = fits_broadcast(small, max_rows)
+    if small_fits:
         return big.join(F.broadcast(small), list(on), how)
     n = salt_buckets(spark) if buckets is None else buckets
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(n)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.operators import cleansing, reports, resolution
+from skyroute.plans import parallel
 from skyroute.schemas import PARTITION_COLUMN
 from skyroute.sources import catalog, landing
 
@@ -82,15 +83,15 @@ def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Z
     One row per table: bronze rows, distinct rows once NULL strings are
     filled, and silver rows written.
     """
-    rows = []
-    for table in SOURCE_TABLES:
-        if table not in bronze:
-            continue
-        total = bronze[table].count()
-        observed = write_silver(bronze[table], table, zones)
-        metrics = observed.get
-        rows.append((table, total, int(metrics.get("distinct_rows", 0)),
-                     int(metrics.get("silver_rows", 0))))
+    def one(table: str):
+        def run():
+            total = bronze[table].count()
+            metrics = write_silver(bronze[table], table, zones).get
+            return (table, total, int(metrics.get("distinct_rows", 0)),
+                    int(metrics.get("silver_rows", 0)))
+        return run
+
+    rows = parallel.run_all([one(t) for t in SOURCE_TABLES if t in bronze])
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
@@ -108,14 +109,13 @@ def silver_date_backfill(spark: SparkSession, bronze: dict[str, DataFrame], zone
     table_name, processDate, silver_rows.
     """
     in_range = F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last))
+    tables = [t for t in SOURCE_TABLES if t in bronze]
+    parallel.run_all([lambda t=t: write_silver(bronze[t].where(in_range), t, zones) for t in tables])
     parts = []
-    for table in SOURCE_TABLES:
-        if table not in bronze:
-            continue
+    for table in tables:
         window = bronze[table].where(in_range)
-        write_silver(window, table, zones)
         dates = window.select(PARTITION_COLUMN).distinct()
-        counts = (catalog.read_path(spark, zones.silver(table), zones.fmt).where(in_range)
+        counts = (catalog.read_table(spark, zones.silver_db, table).where(in_range)
                   .groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("silver_rows")))
         parts.append(dates.join(counts, PARTITION_COLUMN, "left").select(
             F.lit(table).alias("table_name"), PARTITION_COLUMN,
@@ -128,10 +128,10 @@ def silver_date_backfill(spark: SparkSession, bronze: dict[str, DataFrame], zone
 
 def quarantine_rejected(df: DataFrame, table: str, zones: Zones) -> DataFrame:
     """Write the rows the silver rule rejects to the quarantine table; return it."""
-    catalog.write_table(cleansing.rejected(df, table), zones.quarantine_db, table,
-                        zones.quarantine(table), fmt=zones.fmt,
+    rejected = cleansing.rejected(df, table)
+    catalog.write_table(rejected, zones.quarantine_db, table, zones.quarantine(table), fmt=zones.fmt,
                         partition_by=[PARTITION_COLUMN], replace_partitions=True)
-    return catalog.read_path(df.sparkSession, zones.quarantine(table), zones.fmt)
+    return catalog.read_path(df.sparkSession, zones.quarantine(table), zones.fmt, rejected.schema)
 
 
 # The fourteen stored gold reports: table name -> report over the silver tables.
@@ -162,14 +162,16 @@ def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], zones: Zones
     """
     if load_type not in catalog.LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}; expected one of {sorted(catalog.LOAD_TYPES)}")
-    for name, report in GOLD_REPORTS.items():
-        catalog.publish(report(silver), zones.gold_db, name, zones.gold(name), load_type, zones.fmt)
+    parallel.run_all([
+        lambda name=name, report=report: catalog.publish(
+            report(silver), zones.gold_db, name, zones.gold(name), load_type, zones.fmt)
+        for name, report in GOLD_REPORTS.items()])
     return gold_counts(spark, zones)
 
 
 def gold_counts(spark: SparkSession, zones: Zones) -> DataFrame:
     """Row count of every gold table, read back from storage."""
-    parts = [catalog.read_path(spark, zones.gold(name), zones.fmt)
+    parts = [catalog.read_table(spark, zones.gold_db, name)
              .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
              for name in GOLD_REPORTS]
     out = parts[0]

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
 
@@ -36,16 +37,24 @@ def _same_location(a: str, b: str) -> bool:
 
 
 def register_table(spark: SparkSession, db: str, name: str, path: str,
-                   fmt: str = DEFAULT_FORMAT, partitioned: bool = False) -> None:
-    """Register (or re-point) ``db.name`` as an external table over ``path``."""
+                   fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = (),
+                   schema: T.StructType | None = None) -> None:
+    """Register (or re-point) ``db.name`` as an external table over ``path``.
+
+    With ``schema`` the table is declared rather than inferred, so an empty
+    folder registers too.
+    """
     ensure_database(spark, db)
     current = _location(spark, db, name)
     if current is not None and not _same_location(current, path):
         spark.sql(f"DROP TABLE `{db}`.`{name}`")  # external: the data stays
         current = None
     if current is None:
-        spark.sql(f"CREATE TABLE `{db}`.`{name}` USING {fmt} LOCATION '{path}'")
-    if partitioned:
+        columns = f"({schema.toDDL()}) " if schema is not None else ""
+        parts = (f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) "
+                 if partition_by and schema is not None else "")
+        spark.sql(f"CREATE TABLE `{db}`.`{name}` {columns}USING {fmt} {parts}LOCATION '{path}'")
+    if partition_by:
         spark.sql(f"ALTER TABLE `{db}`.`{name}` RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE `{db}`.`{name}`")
 
@@ -77,15 +86,20 @@ def write_table(df: DataFrame, db: str, name: str, path: str, mode: str = "appen
                 replace_partitions: bool = False) -> None:
     """Write by path, then register the folder as ``db.name``."""
     write_path(df, path, mode, fmt, partition_by, replace_partitions)
-    register_table(df.sparkSession, db, name, path, fmt, partitioned=bool(partition_by))
+    register_table(df.sparkSession, db, name, path, fmt, partition_by, df.schema)
 
 
 def read_table(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"`{db}`.`{name}`")
 
 
-def read_path(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_path(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
+              schema: T.StructType | None = None) -> DataFrame:
+    """A dataset by path; with ``schema``, an empty dataset reads as no rows."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 LOAD_TYPES = {"FL": "overwrite", "IL": "append"}
