@@ -157,6 +157,14 @@ def routes_per_airline(routes: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("route_rows") / total)
 
 
+def codeshare_share(routes: DataFrame) -> DataFrame:
+    """Per airline code: route rows, rows flagged codeshare ('Y' exactly), and their share."""
+    return (routes.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("route_rows"),
+        F.count_if(F.col("codeshare") == "Y").alias("codeshare_rows"))
+        .withColumn("share", F.col("codeshare_rows") / F.col("route_rows")))
+
+
 def _edge_rows(routes: DataFrame) -> DataFrame:
     return routes.where(present("source_airport") & present("destination_airport")
                         & (F.col("source_airport") != F.col("destination_airport")))
@@ -351,3 +359,8 @@ AMBIGUOUS_ROUTE_ENDS_SQL = _W("routes", "airports") + (
     f"FROM ends e JOIN c ON {_P('e.airport_code')} AND e.airport_code = c.iata "
     f"WHERE {sqlref.as_integer('e.airport_id')} IN (SELECT airport_id FROM silver_airports) "
     f"AND NOT list_contains(c.ids, {sqlref.as_integer('e.airport_id')})")
+
+CODESHARE_SHARE_SQL = _W("routes") + (
+    "SELECT airline, count(*)::BIGINT AS route_rows, count(*) FILTER (WHERE codeshare = 'Y')::BIGINT "
+    "AS codeshare_rows, (count(*) FILTER (WHERE codeshare = 'Y')) / count(*) AS share "
+    "FROM silver_routes GROUP BY airline")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from skyroute.functions.columns import present, sanitize_name, sanitize_text
 from skyroute.operators import sqlref
-from skyroute.schemas import MISSING
+from skyroute.schemas import MISSING, NULL_MARKER, PARTITION_COLUMN
 
 
 def fill_missing_strings(df: DataFrame, value: str = MISSING) -> DataFrame:
@@ -87,6 +87,37 @@ def valid_rule(table: str) -> Column:
     return F.coalesce(RULES[table](), F.lit(False))
 
 
+def valid_airlines(df: DataFrame) -> DataFrame:
+    return df.where(valid_rule("airlines"))
+
+
+def valid_airplanes(df: DataFrame) -> DataFrame:
+    return df.where(valid_rule("airplanes"))
+
+
+def valid_airports(df: DataFrame, strict_coordinates: bool = False) -> DataFrame:
+    return df.where(F.coalesce(airport_rule(strict_coordinates), F.lit(False)))
+
+
+def valid_routes(df: DataFrame) -> DataFrame:
+    return df.where(valid_rule("routes"))
+
+
+def stamp_process_date(df: DataFrame, on=None) -> DataFrame:
+    """Add (or replace) ``processDate``: today's date, or the given date."""
+    value = F.current_date() if on is None else F.lit(on).cast("date")
+    return df.withColumn(PARTITION_COLUMN, value)
+
+
+def replace_null_markers(df: DataFrame) -> DataFrame:
+    """Replace the marker ``\\N`` by 'NA' inside every string value (no other change)."""
+    return df.select([
+        F.replace(F.col(f.name), F.lit(NULL_MARKER), F.lit(MISSING)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
 def sanitize_values(df: DataFrame) -> DataFrame:
     """Sanitize every string value in one projection."""
     return df.select([

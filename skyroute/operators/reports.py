@@ -138,14 +138,21 @@ def _fleet(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     groups = (ids.join(tokens, "airline", "left")
               .withColumn("Airplane_IATA",
                           F.coalesce("Airplane_IATA", F.array().cast("array<string>"))))
+    named = attach_airline_name(groups, airlines)
+    return named.select(F.col("airline_id"), F.col("airline").alias("Airline_IATA"),
+                        F.col("_airline_name").alias("airline"), F.col("Airplane_IATA"))
+
+
+def attach_airline_name(df: DataFrame, airlines: DataFrame, id_col: str = "airline_id",
+                        out_col: str = "_airline_name") -> DataFrame:
+    """Left join on the airline ID (text read as an integer); the name, or 'NA'.
+
+    One output row per matching airline row (an airline loaded on several
+    dates matches once per row).
+    """
     names = airlines.select(F.col("airline_id").alias("_lid"), F.col("name").alias("_lname"))
-    joined = groups.join(names, as_integer(groups["airline_id"]) == names["_lid"], "left")
-    return joined.select(
-        F.col("airline_id"),
-        F.col("airline").alias("Airline_IATA"),
-        F.coalesce(F.col("_lname"), F.lit(MISSING)).alias("airline"),
-        F.col("Airplane_IATA"),
-    )
+    joined = df.join(names, as_integer(df[id_col]) == names["_lid"], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("_lname"), F.lit(MISSING))).drop("_lid", "_lname")
 
 
 def airline_fleet_types(routes: DataFrame, airlines: DataFrame) -> DataFrame:

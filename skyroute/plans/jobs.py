@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.operators import analytics, audit, cleansing, network, reports, resolution, watermark
+from skyroute.operators import analytics, audit, cleansing, history, network, reports, resolution, watermark
 from skyroute.plans import extract, zones
 from skyroute.session import work_dir
 from skyroute.sources.tables import read_source
@@ -353,3 +353,15 @@ def update_and_touch(spark: SparkSession, source_dir: str) -> DataFrame:
     airlines = bronze(spark, source_dir, "airlines")
     return audit.update_and_touch(airlines, ~F.coalesce(F.col("active") == "Y", F.lit(False)),
                                   {"active": "N"}, AUDIT_NOW)
+
+
+# --- further analytics ----------------------------------------------------------
+
+def codeshare_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per airline code, the share of its cleansed route rows flagged codeshare."""
+    return analytics.codeshare_share(silver(spark, source_dir, "routes"))
+
+
+def current_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each airport's latest exported record from the bronze load history."""
+    return history.current_airports(bronze(spark, source_dir, "airports"))

@@ -114,3 +114,13 @@ def publish(df: DataFrame, db: str, name: str, path: str, load_type: str,
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}; expected one of {sorted(LOAD_TYPES)}")
     write_table(df, db, name, path, LOAD_TYPES[load_type], fmt)
+
+
+def publish_full(df: DataFrame, db: str, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Load type FL: replace the report table."""
+    publish(df, db, name, path, "FL", fmt)
+
+
+def publish_incremental(df: DataFrame, db: str, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Load type IL: append the whole report, with no merge."""
+    publish(df, db, name, path, "IL", fmt)
