@@ -209,3 +209,28 @@ def airport_shortest_km(distances: DataFrame, origin: str = "QHB") -> DataFrame:
                 .groupBy(F.col("Source_IATA").alias("src"), F.col("Destination_IATA").alias("dst"))
                 .agg(F.min("Distance_in_km").alias("w")))
     return shortest_paths(weighted, origin)
+
+
+# --- reference SQL ----------------------------------------------------------
+
+def _graph_ctes() -> str:
+    from skyroute.operators import sqlref
+    p = sqlref.present
+    return sqlref.with_silver("routes") + (
+        f", nodes AS (SELECT source_airport AS airport FROM silver_routes WHERE {p('source_airport')} "
+        f"UNION SELECT destination_airport FROM silver_routes WHERE {p('destination_airport')}), "
+        f"edges AS (SELECT DISTINCT source_airport AS src, destination_airport AS dst FROM silver_routes "
+        f"WHERE {p('source_airport')} AND {p('destination_airport')} AND source_airport <> destination_airport)")
+
+
+AIRPORT_REACHABILITY_SQL = _graph_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + (
+    ", bfs(airport, hops) AS (SELECT airport, 0 FROM nodes WHERE airport = 'QHB' UNION "
+    "SELECT e.dst, b.hops + 1 FROM bfs b JOIN edges e ON e.src = b.airport "
+    "WHERE b.hops < (SELECT count(*) FROM nodes)) "
+    "SELECT airport, min(hops)::INT AS hops FROM bfs GROUP BY airport")
+
+ROUTE_NETWORK_COMPONENTS_SQL = _graph_ctes().replace("WITH ", "WITH RECURSIVE ", 1) + (
+    ", und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges), "
+    "reach(origin, airport) AS (SELECT airport, airport FROM nodes UNION "
+    "SELECT r.origin, u.b FROM reach r JOIN und u ON u.a = r.airport) "
+    "SELECT origin AS airport, min(airport) AS component FROM reach GROUP BY origin")

@@ -154,18 +154,19 @@ def dst_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.dst_airports(silver(spark, source_dir, "airports"))
 
 
-def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The four bronze source tables by name."""
     return {t: bronze(spark, source_dir, t) for t in ("airlines", "airplanes", "airports", "routes")}
 
 
 def duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and distinct filled rows of each bronze table."""
-    return cleansing.duplicate_audit(_sources(spark, source_dir))
+    return cleansing.duplicate_audit(sources(spark, source_dir))
 
 
 def validation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct filled rows of each table before and after its validity rule."""
-    return cleansing.validation_audit(_sources(spark, source_dir))
+    return cleansing.validation_audit(sources(spark, source_dir))
 
 
 # --- analytics ---------------------------------------------------------------
@@ -266,12 +267,12 @@ def airport_shortest_km(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleanse the four bronze tables into partitioned silver tables; row counts."""
-    return zones.bronze_to_silver(spark, _sources(spark, source_dir), run_zones(spark, "bronze_to_silver"))
+    return zones.bronze_to_silver(spark, sources(spark, source_dir), run_zones(spark, "bronze_to_silver"))
 
 
 def _silver_then_gold(spark: SparkSession, source_dir: str, name: str, load_types: list[str]) -> DataFrame:
     z = run_zones(spark, name)
-    zones.bronze_to_silver(spark, _sources(spark, source_dir), z)
+    zones.bronze_to_silver(spark, sources(spark, source_dir), z)
     silver_tables = zones.read_silver(spark, z, zones.GOLD_SOURCES)
     result = None
     for load_type in load_types:
@@ -321,7 +322,7 @@ def watermark_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
     z = run_zones(spark, "watermark_extract_load")
     control_root = f"{z.root}/load_control"
     watermark.save_control(bronze(spark, source_dir, "load_control"), control_root)
-    return extract.watermark_extract_load(spark, control_root, _sources(spark, source_dir), z.landing,
+    return extract.watermark_extract_load(spark, control_root, sources(spark, source_dir), z.landing,
                                           "dbo", AUDIT_NOW)
 
 
@@ -329,7 +330,7 @@ def source_audit_setup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite each source table with both audit columns set to one load time."""
     z = run_zones(spark, "source_audit_setup")
     parts = []
-    for table, df in _sources(spark, source_dir).items():
+    for table, df in sources(spark, source_dir).items():
         path = f"{z.root}/source/{table}"
         audit.add_audit_columns(df, AUDIT_NOW, "timestamp").write.parquet(path)
         stored = spark.read.parquet(path)

@@ -119,3 +119,11 @@ def test_shortest_km_matches_dijkstra(spark, source_dir):
     for node, (km, hops) in best.items():
         assert abs(got[node][0] - km) <= 1e-9 * max(km, 1.0), node
         assert got[node][1] == hops, node
+
+
+def test_reachability_and_components_match_reference_sql(spark, source_dir):
+    from tests.compare import assert_same
+    from tests.conftest import duck
+    con = duck(source_dir)
+    assert_same(jobs.airport_reachability(spark, source_dir), con, network.AIRPORT_REACHABILITY_SQL)
+    assert_same(jobs.route_network_components(spark, source_dir), con, network.ROUTE_NETWORK_COMPONENTS_SQL)

@@ -27,7 +27,7 @@ def _bag(df):
 
 def test_bronze_to_silver_rerun_is_stable(spark, source_dir):
     z = jobs.run_zones(spark, "test_b2s")
-    bronze = jobs._sources(spark, source_dir)
+    bronze = jobs.sources(spark, source_dir)
     first = {r["table_name"]: tuple(r) for r in zones.bronze_to_silver(spark, bronze, z).collect()}
     before = {t: _bag(catalog.read_table(spark, z.silver_db, t)) for t in zones.SOURCE_TABLES}
     second = {r["table_name"]: tuple(r) for r in zones.bronze_to_silver(spark, bronze, z).collect()}
@@ -43,7 +43,7 @@ def test_bronze_to_silver_rerun_is_stable(spark, source_dir):
 
 def test_gold_full_and_incremental(spark, source_dir):
     z = jobs.run_zones(spark, "test_gold")
-    zones.bronze_to_silver(spark, jobs._sources(spark, source_dir), z)
+    zones.bronze_to_silver(spark, jobs.sources(spark, source_dir), z)
     silver = zones.read_silver(spark, z, zones.GOLD_SOURCES)
     with pytest.raises(ValueError):
         zones.publish_gold(spark, silver, z, "")
@@ -59,7 +59,7 @@ def test_gold_full_and_incremental(spark, source_dir):
 
 def test_silver_date_backfill_touches_only_its_dates(spark, source_dir):
     z = jobs.run_zones(spark, "test_backfill")
-    bronze = jobs._sources(spark, source_dir)
+    bronze = jobs.sources(spark, source_dir)
     zones.bronze_to_silver(spark, bronze, z)
     before = _bag(spark.read.parquet(z.silver("routes")))
     out = zones.silver_date_backfill(spark, bronze, z, dt.date(2024, 2, 1), dt.date(2024, 2, 29)).collect()
@@ -121,7 +121,7 @@ def test_watermark_extract_load_then_rerun(spark, source_dir):
     root = f"{z.root}/control"
     from skyroute.operators import watermark
     watermark.save_control(jobs.bronze(spark, source_dir, "load_control"), root)
-    tables = jobs._sources(spark, source_dir)
+    tables = jobs.sources(spark, source_dir)
     first = extract.watermark_extract_load(spark, root, tables, z.landing, "dbo", dt.datetime(2024, 4, 1))
     assert_same(first, duck(source_dir), extract.WATERMARK_EXTRACT_LOAD_SQL)
     second = extract.watermark_extract_load(spark, root, tables, z.landing, "dbo", dt.datetime(2024, 4, 2))
