@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.operators import analytics, audit, cleansing, history, network, reports, resolution, watermark
-from skyroute.plans import extract, zones
-from skyroute.session import work_dir
+from skyroute.plans import extract, parallel, zones
+from skyroute.session import checkpoint_root, work_dir
 from skyroute.sources.tables import read_source
 
 # Load time used by the audit-column jobs.
@@ -271,9 +271,14 @@ def bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver_then_gold(spark: SparkSession, source_dir: str, name: str, load_types: list[str]) -> DataFrame:
+    """Silver tables derived from the bronze tables, materialized once with a
+    reliable checkpoint, then the gold reports published from them."""
     z = run_zones(spark, name)
-    zones.bronze_to_silver(spark, sources(spark, source_dir), z)
-    silver_tables = zones.read_silver(spark, z, zones.GOLD_SOURCES)
+    checkpoint_root(spark)
+    tables = list(zones.GOLD_SOURCES)
+    materialized = parallel.run_all([lambda t=t: silver(spark, source_dir, t).checkpoint(eager=True)
+                                     for t in tables])
+    silver_tables = dict(zip(tables, materialized))
     result = None
     for load_type in load_types:
         result = zones.publish_gold(spark, silver_tables, z, load_type)
