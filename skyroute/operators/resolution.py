@@ -52,8 +52,8 @@ def airport_lookup(airports: DataFrame, columns: Mapping[str, str]) -> DataFrame
             .where(F.col("_key").isNotNull()))
 
 
-def _join_end(routes: DataFrame, lookup: DataFrame, end: str, rename: Mapping[str, str],
-              lookup_fits: bool | None) -> DataFrame:
+def _join_end(routes: DataFrame, lookup: DataFrame, end: str, lookup_fits: bool | None) -> DataFrame:
+    """Route rows joined with the lookup rows matching one end (see module docstring)."""
     code_col, id_col = ENDS[end]
     code = F.col(code_col)
     keys = F.array(code_key(code), id_key(as_integer(F.col(id_col))))
@@ -61,8 +61,7 @@ def _join_end(routes: DataFrame, lookup: DataFrame, end: str, rename: Mapping[st
     joined = join_small(exploded, lookup, ["_key"], "inner", small_fits=lookup_fits)
     same_airport_by_code = present(code) & F.coalesce(code == F.col("_iata"), F.lit(False))
     keep = F.col("_key").startswith("c:") | ~same_airport_by_code
-    out = joined.where(keep).drop("_key", "_iata")
-    return out.select([F.col(c).alias(rename.get(c, c)) for c in out.columns])
+    return joined.where(keep).drop("_key", "_iata")
 
 
 def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
@@ -73,7 +72,7 @@ def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
     column).  Unmatched rows drop out.
     """
     lookup = airport_lookup(airports, columns)
-    return _join_end(routes, lookup, end, {}, None)
+    return _join_end(routes, lookup, end, None)
 
 
 def resolve_both_ends(routes: DataFrame, airports: DataFrame,
@@ -89,10 +88,10 @@ def resolve_both_ends(routes: DataFrame, airports: DataFrame,
     lookup = airport_lookup(airports, generic)
     fits = fits_broadcast(lookup)
     back = {v: k for k, v in generic.items()}
-    src = _join_end(routes, lookup, "source", {}, fits)
+    src = _join_end(routes, lookup, "source", fits)
     src = src.select(*[c for c in src.columns if c not in generic],
                      *[F.col(back[a]).alias(out) for out, a in source_columns.items()])
-    dst = _join_end(src, lookup, "destination", {}, fits)
+    dst = _join_end(src, lookup, "destination", fits)
     return dst.select(*[c for c in dst.columns if c not in generic],
                       *[F.col(back[a]).alias(out) for out, a in destination_columns.items()])
 
