@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyroute.functions.columns import as_integer, equipment_tokens, haversine_km, present
 from skyroute.operators import sqlref
 from skyroute.operators.resolution import ENDS, code_key, id_key, airport_lookup, resolve_both_ends
-from skyroute.plans.strategy import join_small
+from skyroute.plans.strategy import join_small, materialize
 
 END_COLUMNS = ["source_airport", "source_airport_id", "destination_airport", "destination_airport_id"]
 
@@ -215,7 +215,8 @@ def approx_aircraft_types_per_route(routes: DataFrame) -> DataFrame:
 def end_resolution_flags(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct end combinations of ``routes`` with ``source_ok``/``destination_ok``
     telling whether each end matches at least one airport row."""
-    combos = routes.select(*END_COLUMNS).distinct()
+    # distinct end combinations, computed once: both ends and the final join read them
+    combos = materialize(routes.select(*END_COLUMNS).distinct())
     keys = airport_lookup(airports, {}).select("_key").distinct()
     out = combos
     for end, (code_col, id_col) in ENDS.items():
@@ -231,8 +232,9 @@ def end_resolution_flags(routes: DataFrame, airports: DataFrame) -> DataFrame:
 def unresolved_routes(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Route rows with at least one end matching no airport, and which end."""
     flags = end_resolution_flags(routes, airports).where(~(F.col("source_ok") & F.col("destination_ok")))
-    flags = flags.select(*END_COLUMNS, F.when(~F.col("source_ok") & ~F.col("destination_ok"), "both")
-                         .when(~F.col("source_ok"), "source").otherwise("destination").alias("unresolved_end"))
+    flags = materialize(flags.select(
+        *END_COLUMNS, F.when(~F.col("source_ok") & ~F.col("destination_ok"), "both")
+        .when(~F.col("source_ok"), "source").otherwise("destination").alias("unresolved_end")))
     joined = join_small(routes, flags, END_COLUMNS, "inner")
     return joined.select(*routes.columns, "unresolved_end")
 
@@ -257,10 +259,10 @@ def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
                 .agg(F.sort_array(F.collect_list("airport_id")).alias("code_airport_ids")))
     known = airports.select(F.col("airport_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     pairs = ends.select("airport_code", "airport_id").distinct().where(present("airport_code"))
-    amb = (pairs.join(code_ids, "airport_code")
-           .join(known, as_integer(F.col("airport_id")) == F.col("_id"))
-           .where(~F.array_contains("code_airport_ids", F.col("_id")))
-           .select("airport_code", "airport_id", "code_airport_ids"))
+    amb = materialize(pairs.join(code_ids, "airport_code")
+                      .join(known, as_integer(F.col("airport_id")) == F.col("_id"))
+                      .where(~F.array_contains("code_airport_ids", F.col("_id")))
+                      .select("airport_code", "airport_id", "code_airport_ids"))
     joined = join_small(ends, amb, ["airport_code", "airport_id"], "inner")
     return joined.select("airline", "end", "airport_code", "airport_id", "code_airport_ids")
 

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyroute.plans.strategy import join_small
+from skyroute.plans.strategy import join_small, materialize
 from skyroute.schemas import LOAD_CONTROL, PARTITION_COLUMN
 from skyroute.sources import files
 
@@ -96,7 +96,8 @@ def missed_by_watermark(routes: DataFrame) -> DataFrame:
     per_day = routes.groupBy(PARTITION_COLUMN).agg(
         F.count(F.lit(1)).alias("rows_loaded"), F.max("modifiedDate").alias("_max"))
     earlier = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_day.select(PARTITION_COLUMN, "rows_loaded", F.max("_max").over(earlier).alias("_mark"))
+    marks = materialize(per_day.select(PARTITION_COLUMN, "rows_loaded",
+                                       F.max("_max").over(earlier).alias("_mark")))
     late = F.col("_mark").isNotNull() & (F.col("modifiedDate").isNull()
                                          | (F.col("modifiedDate") <= F.col("_mark")))
     missed = (join_small(routes.select(PARTITION_COLUMN, "modifiedDate"),

@@ -40,6 +40,18 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For a side derived from a large input (an aggregate over all routes):
+    its size check and the join then read the stored result instead of
+    scanning the input twice.
+    """
+    from skyroute.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
     """Whether ``small`` is proven small enough to broadcast."""
     limit = broadcast_max_rows(small.sparkSession) if max_rows is None else max_rows
