@@ -201,3 +201,35 @@ def test_mark_reaches_the_scan(spark, source_dir):
 
 def test_airlines_schema_round_trip(spark):
     assert [f.name for f in AIRLINES.fields][-1] == "processDate"
+
+
+def test_empty_input_flows_through_silver_and_gold(spark):
+    from skyroute.schemas import SOURCE_TABLES
+    z = jobs.run_zones(spark, "test_empty")
+    bronze = {t: spark.createDataFrame([], schema) for t, schema in SOURCE_TABLES.items()}
+    counts = {r["table_name"]: tuple(r)[1:] for r in zones.bronze_to_silver(spark, bronze, z).collect()}
+    assert counts == {t: (0, 0, 0) for t in SOURCE_TABLES}
+    silver = zones.read_silver(spark, z, zones.GOLD_SOURCES)
+    gold = {r["table_name"]: r["row_count"] for r in zones.publish_gold(spark, silver, z, "FL").collect()}
+    assert gold == {name: (1 if name in ("num_flights", "num_active_airlines") else 0)
+                    for name in zones.GOLD_REPORTS}
+    assert catalog.read_table(spark, z.gold_db, "num_flights").first()[0] == 0
+
+
+def test_two_landing_batches_then_rerun(spark):
+    z = jobs.run_zones(spark, "test_two_batches")
+    df = _routes_df(spark)
+    day1, day2 = dt.date(2024, 4, 1), dt.date(2024, 4, 2)
+    landing.export_csv(df.where("processDate = '2024-01-01'"), z.landing, "routes", split_by="processDate")
+    first = landing.ingest_landing(spark, z.landing, z.bronze, day1).collect()
+    landing.export_csv(df.where("processDate = '2024-01-02'"), z.landing, "routes", split_by="processDate")
+    second = landing.ingest_landing(spark, z.landing, z.bronze, day2).collect()
+    assert [(r["file_name"], r["processDate"]) for r in first] == [("routes.2024-01-01.csv", day1)]
+    assert [(r["file_name"], r["processDate"]) for r in second] == [("routes.2024-01-02.csv", day2)]
+    assert landing.ingest_landing(spark, z.landing, z.bronze, day2).count() == 0
+    per_day = {r[0]: r[1] for r in landing.read_bronze(spark, z.bronze, "routes")
+               .groupBy("processDate").count().collect()}
+    assert per_day == {day1: 2, day2: 1}
+    listed = landing.list_landing_files(spark, z.landing).collect()
+    assert sorted(r["name"] for r in listed) == ["routes.2024-01-01.csv", "routes.2024-01-02.csv"]
+    assert {r["table_name"] for r in listed} == {"routes"}
