@@ -34,6 +34,11 @@ def current_airports(airports: DataFrame) -> DataFrame:
     return latest_records(airports, "airport_id")
 
 
+def current_airlines(airlines: DataFrame) -> DataFrame:
+    """Each airline's latest exported record (by modifiedDate, then load date)."""
+    return latest_records(airlines, "airline_id")
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _AIRPORT_COLS = ["airport_id", "name", "city", "country", "iata", "icao", "latitude", "longitude",
@@ -46,3 +51,13 @@ CURRENT_AIRPORTS_SQL = (
     f"SELECT {', '.join(_AIRPORT_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY airport_id "
     f"ORDER BY {', '.join(c + ' DESC NULLS LAST' for c in _ORDER)}) AS rn FROM airports "
     f"WHERE airport_id IS NOT NULL) WHERE rn = 1")
+
+_AIRLINE_COLS = ["airline_id", "name", "alias", "iata", "icao", "callsign", "country", "active",
+                 "createdDate", "modifiedDate", "processDate"]
+_AIRLINE_ORDER = ["modifiedDate", "processDate"] + [c for c in _AIRLINE_COLS
+                                                    if c not in ("airline_id", "modifiedDate", "processDate")]
+
+CURRENT_AIRLINES_SQL = (
+    f"SELECT {', '.join(_AIRLINE_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY airline_id "
+    f"ORDER BY {', '.join(c + ' DESC NULLS LAST' for c in _AIRLINE_ORDER)}) AS rn FROM airlines "
+    f"WHERE airline_id IS NOT NULL) WHERE rn = 1")

@@ -371,3 +371,8 @@ def codeshare_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each airport's latest exported record from the bronze load history."""
     return history.current_airports(bronze(spark, source_dir, "airports"))
+
+
+def current_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each airline's latest exported record from the bronze load history."""
+    return history.current_airlines(bronze(spark, source_dir, "airlines"))

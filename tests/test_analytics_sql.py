@@ -24,6 +24,7 @@ CASES = [
     (jobs.ambiguous_route_ends, analytics.AMBIGUOUS_ROUTE_ENDS_SQL),
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
+    (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),
 ]
 
 
