@@ -182,19 +182,30 @@ def shortest_paths(weighted_edges: DataFrame, origin: str) -> DataFrame:
     return best
 
 
+def network_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges from one pass over the routes.
+
+    The distinct (source, destination) code pairs are computed once
+    (map-side partial aggregation, then a shuffle of the pairs only) and
+    checkpointed; nodes and edges are both read from them.
+    """
+    pairs = _checkpoint(routes.select("source_airport", "destination_airport").distinct())
+    return network_nodes(pairs), network_edges(pairs)
+
+
 def airport_reachability(routes: DataFrame, origin: str = "QHB") -> DataFrame:
     """Fewest flights from ``origin`` to every reachable airport code."""
-    return reachability(network_nodes(routes), network_edges(routes), origin)
+    return reachability(*network_graph(routes), origin)
 
 
 def route_network_components(routes: DataFrame) -> DataFrame:
     """Connected groups of airport codes, ignoring direction."""
-    return connected_components(network_nodes(routes), network_edges(routes))
+    return connected_components(*network_graph(routes))
 
 
 def airport_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airport codes over the directed route graph."""
-    return pagerank(network_nodes(routes), network_edges(routes), damping)
+    return pagerank(*network_graph(routes), damping)
 
 
 def airport_shortest_km(distances: DataFrame, origin: str = "QHB") -> DataFrame:
