@@ -208,18 +208,23 @@ def airport_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(*network_graph(routes), damping)
 
 
+def weighted_code_edges(distances: DataFrame, src: str = "Source_IATA", dst: str = "Destination_IATA",
+                        km: str = "Distance_in_km") -> DataFrame:
+    """Directed edges between different route codes, weighted by their smallest known distance."""
+    return (distances.where(F.col(km).isNotNull() & (F.col(src) != F.col(dst)))
+            .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
+            .agg(F.min(km).alias("w")))
+
+
 def airport_shortest_km(distances: DataFrame, origin: str = "QHB") -> DataFrame:
     """Shortest great-circle total from ``origin`` over resolved route legs.
 
-    ``distances`` is the route distance report; each (Source_IATA,
-    Destination_IATA) pair with a known distance and different codes is an
-    edge weighted by its smallest distance.
+    ``distances`` holds resolved legs (the route distance report, or its
+    distinct end combinations); each (Source_IATA, Destination_IATA) pair
+    with a known distance and different codes is an edge weighted by its
+    smallest distance.
     """
-    weighted = (distances.where(F.col("Distance_in_km").isNotNull()
-                                & (F.col("Source_IATA") != F.col("Destination_IATA")))
-                .groupBy(F.col("Source_IATA").alias("src"), F.col("Destination_IATA").alias("dst"))
-                .agg(F.min("Distance_in_km").alias("w")))
-    return shortest_paths(weighted, origin)
+    return shortest_paths(weighted_code_edges(distances), origin)
 
 
 # --- reference SQL ----------------------------------------------------------

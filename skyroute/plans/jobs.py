@@ -259,8 +259,15 @@ def airport_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def airport_shortest_km(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shortest great-circle km (and hops) from the hub over resolved legs."""
-    return network.airport_shortest_km(route_distances(spark, source_dir), HUB)
+    """Shortest great-circle km (and hops) from the hub over resolved legs.
+
+    Edge weights are minima, so the legs are resolved once per distinct end
+    combination rather than once per route row.
+    """
+    legs = analytics.resolved_leg_counts(silver(spark, source_dir, "routes"),
+                                         silver(spark, source_dir, "airports"))
+    edges = network.weighted_code_edges(legs, "source_airport", "destination_airport", "_km")
+    return network.shortest_paths(edges, HUB)
 
 
 # --- zone pipelines ------------------------------------------------------------

@@ -127,3 +127,13 @@ def test_reachability_and_components_match_reference_sql(spark, source_dir):
     con = duck(source_dir)
     assert_same(jobs.airport_reachability(spark, source_dir), con, network.AIRPORT_REACHABILITY_SQL)
     assert_same(jobs.route_network_components(spark, source_dir), con, network.ROUTE_NETWORK_COMPONENTS_SQL)
+
+
+def test_shortest_km_job_uses_same_edges_as_distance_report(spark, source_dir):
+    dist = jobs.route_distances(spark, source_dir)
+    codes = {r[0] for r in dist.select("Source_IATA").collect()}
+    if "QHB" not in codes:
+        return
+    want = {r["airport"]: (round(r["km"], 6), r["hops"]) for r in network.airport_shortest_km(dist, "QHB").collect()}
+    got = {r["airport"]: (round(r["km"], 6), r["hops"]) for r in jobs.airport_shortest_km(spark, source_dir).collect()}
+    assert got == want
