@@ -30,54 +30,62 @@ ENDS = {
 }
 
 
-def code_key(code: Column) -> Column:
-    return F.when(present(code), F.concat(F.lit("c:"), code))
+def code_key(code: Column, match_placeholders: bool = False) -> Column:
+    """Join key of a code: only present codes, unless placeholders may match too."""
+    usable = code.isNotNull() if match_placeholders else present(code)
+    return F.when(usable, F.concat(F.lit("c:"), code))
 
 
 def id_key(id_value: Column) -> Column:
     return F.concat(F.lit("i:"), id_value.cast("string"))
 
 
-def airport_lookup(airports: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def airport_lookup(airports: DataFrame, columns: Mapping[str, str],
+                   match_placeholders: bool = False) -> DataFrame:
     """Airport rows keyed for matching: ``_key``, ``_iata`` and the airport
     columns named in ``columns`` (output name -> airport column).
 
     A row appears once per key it can be matched by (its present IATA code,
     its ID).
     """
-    keys = F.array(code_key(F.col("iata")), id_key(F.col("airport_id")))
+    keys = F.array(code_key(F.col("iata"), match_placeholders), id_key(F.col("airport_id")))
     return (airports
             .select(F.explode(keys).alias("_key"), F.col("iata").alias("_iata"),
                     *[F.col(src).alias(out) for out, src in columns.items()])
             .where(F.col("_key").isNotNull()))
 
 
-def _join_end(routes: DataFrame, lookup: DataFrame, end: str, lookup_fits: bool | None) -> DataFrame:
+def _join_end(routes: DataFrame, lookup: DataFrame, end: str, lookup_fits: bool | None,
+              match_placeholders: bool = False) -> DataFrame:
     """Route rows joined with the lookup rows matching one end (see module docstring)."""
     code_col, id_col = ENDS[end]
     code = F.col(code_col)
-    keys = F.array(code_key(code), id_key(as_integer(F.col(id_col))))
+    keys = F.array(code_key(code, match_placeholders), id_key(as_integer(F.col(id_col))))
     exploded = routes.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull())
     joined = join_small(exploded, lookup, ["_key"], "inner", small_fits=lookup_fits)
-    same_airport_by_code = present(code) & F.coalesce(code == F.col("_iata"), F.lit(False))
+    usable = code.isNotNull() if match_placeholders else present(code)
+    same_airport_by_code = usable & F.coalesce(code == F.col("_iata"), F.lit(False))
     keep = F.col("_key").startswith("c:") | ~same_airport_by_code
     return joined.where(keep).drop("_key", "_iata")
 
 
 def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
-                columns: Mapping[str, str]) -> DataFrame:
+                columns: Mapping[str, str], match_placeholders: bool = False) -> DataFrame:
     """Inner-join each route row with the airport rows matching one end.
 
     Adds the airport columns named in ``columns`` (output name -> airport
-    column).  Unmatched rows drop out.
+    column).  Unmatched rows drop out.  ``match_placeholders`` lets codes
+    such as 'NA' or '-' match airports carrying the same placeholder, which
+    multiplies rows quadratically; by default only present codes match.
     """
-    lookup = airport_lookup(airports, columns)
-    return _join_end(routes, lookup, end, None)
+    lookup = airport_lookup(airports, columns, match_placeholders)
+    return _join_end(routes, lookup, end, None, match_placeholders)
 
 
 def resolve_both_ends(routes: DataFrame, airports: DataFrame,
                       source_columns: Mapping[str, str],
-                      destination_columns: Mapping[str, str]) -> DataFrame:
+                      destination_columns: Mapping[str, str],
+                      match_placeholders: bool = False) -> DataFrame:
     """One row per (route row, matching source airport, matching destination airport).
 
     Both ends join the same airport lookup, so its size is checked once and
@@ -85,13 +93,13 @@ def resolve_both_ends(routes: DataFrame, airports: DataFrame,
     """
     needed = {**source_columns, **destination_columns}.values()
     generic = {f"_a{i}": src for i, src in enumerate(dict.fromkeys(needed))}
-    lookup = airport_lookup(airports, generic)
+    lookup = airport_lookup(airports, generic, match_placeholders)
     fits = fits_broadcast(lookup)
     back = {v: k for k, v in generic.items()}
-    src = _join_end(routes, lookup, "source", fits)
+    src = _join_end(routes, lookup, "source", fits, match_placeholders)
     src = src.select(*[c for c in src.columns if c not in generic],
                      *[F.col(back[a]).alias(out) for out, a in source_columns.items()])
-    dst = _join_end(src, lookup, "destination", fits)
+    dst = _join_end(src, lookup, "destination", fits, match_placeholders)
     return dst.select(*[c for c in dst.columns if c not in generic],
                       *[F.col(back[a]).alias(out) for out, a in destination_columns.items()])
 
@@ -100,19 +108,33 @@ LEG_COLUMNS_SRC = {"_src_name": "name", "_src_lat": "latitude", "_src_lon": "lon
 LEG_COLUMNS_DST = {"_dst_name": "name", "_dst_lat": "latitude", "_dst_lon": "longitude"}
 
 
-def source_airport_resolution(routes: DataFrame, airports: DataFrame) -> DataFrame:
+def resolve_source_airport(routes: DataFrame, airports: DataFrame,
+                           match_placeholders: bool = False) -> DataFrame:
     """Each route row with the name and coordinates of every matching source airport."""
     return resolve_end(routes, airports, "source",
                        {"Source_Airport_Name": "name", "src_latitude": "latitude",
-                        "src_longitude": "longitude"})
+                        "src_longitude": "longitude"}, match_placeholders)
+
+
+def resolve_destination_airport(routes: DataFrame, airports: DataFrame,
+                                match_placeholders: bool = False) -> DataFrame:
+    """Each row with the name and coordinates of every matching destination airport."""
+    return resolve_end(routes, airports, "destination",
+                       {"Destination_Airport_Name": "name", "dst_latitude": "latitude",
+                        "dst_longitude": "longitude"}, match_placeholders)
+
+
+def source_airport_resolution(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """The first join of the distance report (present codes only)."""
+    return resolve_source_airport(routes, airports)
 
 
-def route_distances(routes: DataFrame, airports: DataFrame) -> DataFrame:
+def route_distances(routes: DataFrame, airports: DataFrame, match_placeholders: bool = False) -> DataFrame:
     """Report Q3: both ends resolved, with the great-circle distance in km.
 
     Not deduplicated: repeated route rows and multiple matches multiply.
     """
-    legs = resolve_both_ends(routes, airports, LEG_COLUMNS_SRC, LEG_COLUMNS_DST)
+    legs = resolve_both_ends(routes, airports, LEG_COLUMNS_SRC, LEG_COLUMNS_DST, match_placeholders)
     return legs.select(
         F.col("source_airport_id"),
         F.col("source_airport").alias("Source_IATA"),

@@ -60,7 +60,7 @@ class Zones:
 COUNTS_SCHEMA = "table_name string, total_rows bigint, distinct_rows bigint, silver_rows bigint"
 
 
-def write_silver(df: DataFrame, table: str, zones: Zones) -> Observation:
+def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = True) -> Observation:
     """Cleanse one bronze table into its silver table, replacing the dates it holds.
 
     Returns an observation with the distinct filled rows and the rows kept,
@@ -71,22 +71,25 @@ def write_silver(df: DataFrame, table: str, zones: Zones) -> Observation:
     rule = cleansing.valid_rule(table)
     distinct = cleansing.distinct_filled(df).observe(
         observed, F.count(F.lit(1)).alias("distinct_rows"), F.count_if(rule).alias("silver_rows"))
-    silver = cleansing.sanitize_headers(cleansing.sanitize_values(distinct.where(rule)))
+    kept = distinct.where(rule)
+    silver = cleansing.sanitize_headers(cleansing.sanitize_values(kept) if clean_values else kept)
     catalog.write_table(silver, zones.silver_db, table, zones.silver(table), fmt=zones.fmt,
                         partition_by=[PARTITION_COLUMN], replace_partitions=True)
     return observed
 
 
-def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones,
+                     clean_values: bool = True) -> DataFrame:
     """Cleanse every bronze table into silver; report rows before and after.
 
     One row per table: bronze rows, distinct rows once NULL strings are
-    filled, and silver rows written.
+    filled, and silver rows written.  ``clean_values=False`` keeps values as
+    they are (column names are still sanitized).
     """
     def one(table: str):
         def run():
             total = bronze[table].count()
-            metrics = write_silver(bronze[table], table, zones).get
+            metrics = write_silver(bronze[table], table, zones, clean_values).get
             return (table, total, int(metrics.get("distinct_rows", 0)),
                     int(metrics.get("silver_rows", 0)))
         return run

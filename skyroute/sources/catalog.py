@@ -81,6 +81,12 @@ def write_path(df: DataFrame, path: str, mode: str = "append", fmt: str = DEFAUL
     writer.save(path)
 
 
+def append_partitioned(df: DataFrame, path: str, partition_by: str = "processDate",
+                       fmt: str = DEFAULT_FORMAT) -> None:
+    """Append ``df`` to a dataset partitioned by ``partition_by`` (one folder per value)."""
+    write_path(df, path, "append", fmt, [partition_by])
+
+
 def write_table(df: DataFrame, db: str, name: str, path: str, mode: str = "append",
                 fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = (),
                 replace_partitions: bool = False) -> None:

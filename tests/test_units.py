@@ -288,3 +288,20 @@ def test_add_audit_columns_keeps_positions(spark):
     out = audit.add_audit_columns(df, dt.datetime(2024, 4, 1), "date")
     assert out.columns == df.columns
     assert tuple(out.first()) == ("a", dt.date(2024, 4, 1), dt.date(2024, 4, 1), D1)
+
+
+def test_match_placeholders_option(spark, airports):
+    rows = [_route("NA", "NA", "BBB", "2")]
+    routes = cleansing.cleanse(spark.createDataFrame(rows, ROUTES), "routes")
+    assert resolution.route_distances(routes, airports).count() == 0
+    literal = resolution.route_distances(routes, airports, match_placeholders=True)
+    assert [r["Source_IATA"] for r in literal.collect()] == ["NA"]
+    dst = resolution.resolve_destination_airport(routes, airports)
+    assert dst.columns[-3:] == ["Destination_Airport_Name", "dst_latitude", "dst_longitude"]
+
+
+def test_replace_markers_and_stamp(spark):
+    df = spark.createDataFrame([("x\\Ny", 1)], "s string, n int")
+    assert tuple(cleansing.replace_null_markers(df).first()) == ("xNAy", 1)
+    stamped = cleansing.stamp_process_date(df, dt.date(2024, 4, 1))
+    assert stamped.first()["processDate"] == dt.date(2024, 4, 1)
