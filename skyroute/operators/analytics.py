@@ -171,8 +171,12 @@ def _edge_rows(routes: DataFrame) -> DataFrame:
 
 
 def airport_connectivity(routes: DataFrame) -> DataFrame:
-    """Per airport code: distinct destinations, distinct origins, distinct airlines."""
-    triples = routes.select("source_airport", "destination_airport", "airline").distinct()
+    """Per airport code: distinct destinations, distinct origins, distinct airlines.
+
+    The distinct (source, destination, airline) triples are materialized once;
+    edges, degrees and airline counts are all read from them.
+    """
+    triples = materialize(routes.select("source_airport", "destination_airport", "airline").distinct())
     edges = _edge_rows(triples).select(F.col("source_airport").alias("src"),
                                        F.col("destination_airport").alias("dst")).distinct()
     out_deg = edges.groupBy(F.col("src").alias("airport")).agg(F.count(F.lit(1)).alias("destinations"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyroute.functions.columns import as_integer, equipment_tokens
 from skyroute.operators import sqlref
+from skyroute.plans.strategy import materialize
 from skyroute.schemas import MISSING
 
 
@@ -108,13 +109,15 @@ def aircraft_types_per_route(routes: DataFrame, count_missing: bool = True) -> D
     With ``count_missing`` the tokens 'NA' and '' count like codes; without,
     they are left out and a group may count 0.
     """
-    groups = routes.select(*ROUTE_GROUP).distinct()
-    tokens = _route_tokens(routes, ROUTE_GROUP, drop_missing=not count_missing,
-                           drop_empty=not count_missing)
-    counts = tokens.groupBy(*ROUTE_GROUP).agg(F.count(F.lit(1)).alias("Num_of_Airplanes"))
     if count_missing:
-        result = counts
+        tokens = _route_tokens(routes, ROUTE_GROUP, drop_missing=False, drop_empty=False)
+        result = tokens.groupBy(*ROUTE_GROUP).agg(F.count(F.lit(1)).alias("Num_of_Airplanes"))
     else:
+        # groups and tokens both come from one materialized pass over the routes
+        values = materialize(routes.select(*ROUTE_GROUP, "equipment").distinct())
+        tokens = _route_tokens(values, ROUTE_GROUP, drop_missing=True, drop_empty=True)
+        counts = tokens.groupBy(*ROUTE_GROUP).agg(F.count(F.lit(1)).alias("Num_of_Airplanes"))
+        groups = values.select(*ROUTE_GROUP).distinct()
         result = (groups.join(counts, ROUTE_GROUP, "left")
                   .withColumn("Num_of_Airplanes", F.coalesce("Num_of_Airplanes", F.lit(0))))
     return result.select("source_airport_id", "source_airport", "destination_airport_id",
@@ -131,7 +134,12 @@ def representative_airline_id(airline_id: Column) -> Column:
 
 
 def _fleet(routes: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Per airline code: representative id, sorted distinct tokens, airline name(s)."""
+    """Per airline code: representative id, sorted distinct tokens, airline name(s).
+
+    The (airline, id, equipment) combinations are computed once and
+    materialized; the id choice and the token lists are both read from them.
+    """
+    routes = materialize(routes.select("airline", "airline_id", "equipment").distinct())
     ids = routes.groupBy("airline").agg(representative_airline_id(F.col("airline_id")).alias("airline_id"))
     tokens = (_route_tokens(routes, ["airline"], drop_missing=True, drop_empty=False)
               .groupBy("airline").agg(F.sort_array(F.collect_list("token")).alias("Airplane_IATA")))
