@@ -233,3 +233,18 @@ def test_two_landing_batches_then_rerun(spark):
     listed = landing.list_landing_files(spark, z.landing).collect()
     assert sorted(r["name"] for r in listed) == ["routes.2024-01-01.csv", "routes.2024-01-02.csv"]
     assert {r["table_name"] for r in listed} == {"routes"}
+
+
+def test_command_line_daily_refresh(spark, source_dir):
+    from skyroute import cli
+    z = jobs.run_zones(spark, "test_cli")
+    landing.export_csv(jobs.bronze(spark, source_dir, "airports"), z.landing, "airports", split_by="processDate")
+    for table in ("airlines", "routes"):
+        landing.export_csv(jobs.bronze(spark, source_dir, table), z.landing, table, split_by="processDate")
+    root = z.root
+    assert cli.main(["--root", root, "--silver-db", "cli_silver", "--gold-db", "cli_gold",
+                     "daily-refresh", "--run-date", "2024-04-01"]) == 0
+    assert catalog.read_table(spark, "cli_gold", "num_flights").first()[0] > 0
+    assert cli.main(["--root", root, "--silver-db", "cli_silver", "--gold-db", "cli_gold",
+                     "gold", "--load-type", "IL"]) == 0
+    assert catalog.read_table(spark, "cli_gold", "num_flights").count() == 2
