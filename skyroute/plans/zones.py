@@ -63,18 +63,20 @@ COUNTS_SCHEMA = "table_name string, total_rows bigint, distinct_rows bigint, sil
 def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = True) -> Observation:
     """Cleanse one bronze table into its silver table, replacing the dates it holds.
 
-    Returns an observation with the distinct filled rows and the rows kept,
-    counted in the same job that writes the table (after the distinct, in
-    its final stage).
+    Returns an observation with the distinct filled rows and the rows kept.
+    They are counted in the job that writes the table, in its final stage
+    (after the rebalancing shuffle), where a task's metrics are applied once
+    even if an earlier stage is recomputed after an executor loss.
     """
     observed = Observation(f"silver_{table}")
-    rule = cleansing.valid_rule(table)
-    distinct = cleansing.distinct_filled(df).observe(
-        observed, F.count(F.lit(1)).alias("distinct_rows"), F.count_if(rule).alias("silver_rows"))
-    kept = distinct.where(rule)
+    flagged = (cleansing.distinct_filled(df).withColumn("_valid", cleansing.valid_rule(table))
+               .hint("rebalance", PARTITION_COLUMN)
+               .observe(observed, F.count(F.lit(1)).alias("distinct_rows"),
+                        F.count_if(F.col("_valid")).alias("silver_rows")))
+    kept = flagged.where(F.col("_valid")).drop("_valid")
     silver = cleansing.sanitize_headers(cleansing.sanitize_values(kept) if clean_values else kept)
     catalog.write_table(silver, zones.silver_db, table, zones.silver(table), fmt=zones.fmt,
-                        partition_by=[PARTITION_COLUMN], replace_partitions=True)
+                        partition_by=[PARTITION_COLUMN], replace_partitions=True, rebalance=False)
     return observed
 
 

@@ -60,7 +60,8 @@ def register_table(spark: SparkSession, db: str, name: str, path: str,
 
 
 def write_path(df: DataFrame, path: str, mode: str = "append", fmt: str = DEFAULT_FORMAT,
-               partition_by: Sequence[str] = (), replace_partitions: bool = False) -> None:
+               partition_by: Sequence[str] = (), replace_partitions: bool = False,
+               rebalance: bool = True) -> None:
     """Write a dataset by path.
 
     ``replace_partitions`` overwrites only the partitions present in ``df``
@@ -68,8 +69,9 @@ def write_path(df: DataFrame, path: str, mode: str = "append", fmt: str = DEFAUL
     Partitioned writes are rebalanced on the partition columns first: adaptive
     execution then gives each partition value few, well-sized files, and
     splits a value holding a large share of the rows over several tasks.
+    ``rebalance=False`` when the caller already rebalanced.
     """
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt)
     if partition_by:
@@ -89,9 +91,9 @@ def append_partitioned(df: DataFrame, path: str, partition_by: str = "processDat
 
 def write_table(df: DataFrame, db: str, name: str, path: str, mode: str = "append",
                 fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] = (),
-                replace_partitions: bool = False) -> None:
+                replace_partitions: bool = False, rebalance: bool = True) -> None:
     """Write by path, then register the folder as ``db.name``."""
-    write_path(df, path, mode, fmt, partition_by, replace_partitions)
+    write_path(df, path, mode, fmt, partition_by, replace_partitions, rebalance)
     register_table(df.sparkSession, db, name, path, fmt, partition_by, df.schema)
 
 
