@@ -1,0 +1,43 @@
+"""The salted shuffle path of the join strategy gives the same rows as the broadcast path."""
+
+from __future__ import annotations
+
+import pytest
+
+from skyroute.operators import analytics, resolution
+from skyroute.plans import jobs
+from skyroute.plans.strategy import BROADCAST_MAX_ROWS_KEY, SALT_BUCKETS_KEY, join_small
+from tests.compare import rows_of_spark
+
+
+@pytest.fixture()
+def salted(spark):
+    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
+    spark.conf.set(SALT_BUCKETS_KEY, "5")
+    yield
+    spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
+    spark.conf.unset(SALT_BUCKETS_KEY)
+
+
+def test_join_small_salted_inner_and_left(spark, salted):
+    big = spark.createDataFrame([(k % 4, f"r{k}") for k in range(40)] + [(9, "orphan")], "k int, v string")
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (1, "b2"), (2, "c")], "k int, w string")
+    for how in ("inner", "left"):
+        got = rows_of_spark(join_small(big, small, ["k"], how))
+        want = rows_of_spark(big.join(small, ["k"], how))
+        assert got == want, how
+    plan = join_small(big, small, ["k"], "inner")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "_salt" in plan
+
+
+def test_route_reports_same_on_salted_path(spark, source_dir):
+    routes = jobs.silver(spark, source_dir, "routes")
+    airports = jobs.silver(spark, source_dir, "airports")
+    broadcast = rows_of_spark(resolution.route_distances(routes, airports))
+    unresolved = rows_of_spark(analytics.unresolved_routes(routes, airports))
+    spark.conf.set(BROADCAST_MAX_ROWS_KEY, "0")
+    try:
+        assert rows_of_spark(resolution.route_distances(routes, airports)) == broadcast
+        assert rows_of_spark(analytics.unresolved_routes(routes, airports)) == unresolved
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_KEY)
