@@ -248,3 +248,16 @@ def test_command_line_daily_refresh(spark, source_dir):
     assert cli.main(["--root", root, "--silver-db", "cli_silver", "--gold-db", "cli_gold",
                      "gold", "--load-type", "IL"]) == 0
     assert catalog.read_table(spark, "cli_gold", "num_flights").count() == 2
+
+
+def test_read_csv_declared_schema_keeps_codes_as_text(spark, tmp_path):
+    # made-up aircraft codes for the test; '007' must stay text
+    (tmp_path / "airplanes.csv").write_text("name,iata_code,icao_code\nJet,007,T007\nProp,320,\n")
+    from skyroute.sources.landing import read_csv
+    inferred_types = dict(read_csv(spark, str(tmp_path / "airplanes.csv")).dtypes)
+    assert inferred_types["iata_code"] in ("int", "bigint")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "iata_code", "icao_code")])
+    typed = read_csv(spark, str(tmp_path / "airplanes.csv"), schema).collect()
+    assert [r["iata_code"] for r in typed] == ["007", "320"]
+    assert typed[1]["icao_code"] is None
