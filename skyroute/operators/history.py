@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyroute.functions.columns import equipment_tokens
 from skyroute.schemas import PARTITION_COLUMN
 
 
@@ -39,6 +40,33 @@ def current_airlines(airlines: DataFrame) -> DataFrame:
     return latest_records(airlines, "airline_id")
 
 
+ROUTE_KEY = ["airline", "source_airport", "destination_airport"]
+
+
+def route_equipment_changes(routes: DataFrame) -> DataFrame:
+    """Load dates on which a route's set of aircraft codes changed.
+
+    A route is (airline, source code, destination code).  Its set on a load
+    date is the distinct equipment tokens of that date's rows ('NA' and empty
+    tokens left out, possibly empty).  A date is a change when its set
+    differs from the set of the route's previous load date; the first date
+    is not.  Sets are built per (route, date) first, so the window over a
+    route's dates sees one row per date however many rows a busy route has.
+    """
+    days = routes.select(*ROUTE_KEY, PARTITION_COLUMN).distinct()
+    tokens = (routes.select(*ROUTE_KEY, PARTITION_COLUMN, "equipment").distinct()
+              .select(*ROUTE_KEY, PARTITION_COLUMN,
+                      F.explode(equipment_tokens("equipment", drop_missing=True, drop_empty=True)).alias("t"))
+              .distinct()
+              .groupBy(*ROUTE_KEY, PARTITION_COLUMN).agg(F.sort_array(F.collect_list("t")).alias("types")))
+    sets = (days.join(tokens, [*ROUTE_KEY, PARTITION_COLUMN], "left")
+            .withColumn("types", F.coalesce("types", F.array().cast("array<string>"))))
+    previous = F.lag("types").over(Window.partitionBy(*ROUTE_KEY).orderBy(PARTITION_COLUMN))
+    lagged = sets.withColumn("previous_types", previous)
+    return (lagged.where(F.col("previous_types").isNotNull() & (F.col("previous_types") != F.col("types")))
+            .select(*ROUTE_KEY, PARTITION_COLUMN, "previous_types", F.col("types").alias("current_types")))
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _AIRPORT_COLS = ["airport_id", "name", "city", "country", "iata", "icao", "latitude", "longitude",
@@ -61,3 +89,21 @@ CURRENT_AIRLINES_SQL = (
     f"SELECT {', '.join(_AIRLINE_COLS)} FROM (SELECT *, row_number() OVER (PARTITION BY airline_id "
     f"ORDER BY {', '.join(c + ' DESC NULLS LAST' for c in _AIRLINE_ORDER)}) AS rn FROM airlines "
     f"WHERE airline_id IS NOT NULL) WHERE rn = 1")
+
+
+def _route_equipment_changes_sql() -> str:
+    from skyroute.operators import sqlref
+    key = "airline, source_airport, destination_airport"
+    return sqlref.with_silver("routes") + (
+        f", days AS (SELECT DISTINCT {key}, processDate FROM silver_routes), "
+        f"toks AS (SELECT {key}, processDate, list_sort(list(DISTINCT t)) AS types FROM "
+        f"(SELECT {key}, processDate, unnest(string_split(equipment, '_')) AS t FROM silver_routes) "
+        f"WHERE t NOT IN ('NA', '') GROUP BY ALL), "
+        f"sets AS (SELECT d.airline, d.source_airport, d.destination_airport, d.processDate, "
+        f"coalesce(toks.types, []::VARCHAR[]) AS types FROM days d LEFT JOIN toks USING ({key}, processDate)), "
+        f"lagged AS (SELECT *, lag(types) OVER (PARTITION BY {key} ORDER BY processDate) AS prev FROM sets) "
+        f"SELECT {key}, processDate, prev AS previous_types, types AS current_types FROM lagged "
+        f"WHERE prev IS NOT NULL AND prev <> types")
+
+
+ROUTE_EQUIPMENT_CHANGES_SQL = _route_equipment_changes_sql()

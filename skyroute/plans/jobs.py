@@ -383,3 +383,8 @@ def current_airports(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each airline's latest exported record from the bronze load history."""
     return history.current_airlines(bronze(spark, source_dir, "airlines"))
+
+
+def route_equipment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load dates on which a cleansed route's set of aircraft codes changed."""
+    return history.route_equipment_changes(silver(spark, source_dir, "routes"))

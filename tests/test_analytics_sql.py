@@ -25,6 +25,7 @@ CASES = [
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
     (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),
+    (jobs.route_equipment_changes, history.ROUTE_EQUIPMENT_CHANGES_SQL),
 ]
 
 
