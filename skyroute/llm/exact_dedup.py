@@ -22,6 +22,7 @@ from skyroute.session import work_dir
 
 BUCKET_CAPACITY = 2_000_000
 FINEST_DEPTH = 12
+ENTRY = "key long, digest binary, keep struct<doc_id:long,row:long>, group_size long"
 
 
 def directory_depth(sizes: dict[int, int], capacity: int) -> int:
@@ -65,8 +66,9 @@ def copies(spark: SparkSession, folder: str) -> DataFrame:
     Of equal texts the one with the largest ``doc_id`` stays (any other before
     an absent one); of repeated rows with that id, exactly one.
     """
-    entries = spark.read.parquet(f"{folder}/entries").drop("bucket")
-    return (spark.read.parquet(f"{folder}/postings").join(entries, ["key", "digest"])
+    postings = spark.read.parquet(f"{folder}/postings")
+    entries = spark.read.schema(ENTRY).parquet(f"{folder}/entries")
+    return (postings.join(entries, ["key", "digest"])
             .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
