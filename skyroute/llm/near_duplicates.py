@@ -11,9 +11,10 @@ edge of a size range also enters the neighbouring range.
 Inside a region one set is the pivot and every member's distance to it is worked
 out.  Members within reach of the pivot are one component, which settles a region
 of near copies at once, however large.  Regions that still hold several components
-are joined again with four times as many pivots, among members whose distances to
-the first pivot differ by no more than the reach (the triangle inequality), until
-every member has been a pivot.  No pair that could link is left out.
+are joined again with ever more pivots, until every member has been one.  A new pivot
+meets only members of other components whose distance to the first pivot differs
+from its own by no more than the reach (the triangle inequality), and which agree
+with it in as many classes as linked sets must.  No pair that could link is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ from skyroute.session import work_dir
 
 WORDS, SIMILARITY = 5, 80
 RANGE = 1.5
+RANGE_BITS = np.uint64(127)
+HALF = np.uint64((1 << 32) - 1)
+FIRST_PIVOTS = 32
 FILTER_BITS = 1 << 26
 SKETCH = "struct<n:long,digest:binary,id:long,regions:array<long>>"
 
@@ -59,21 +63,21 @@ def size_ranges(n: int, similarity: int) -> list[tuple[int, int]]:
 
 
 def set_regions(shingles: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
-    """A number per range and class, equal for sets that hold the same shingles there.
+    """A number per range and class, equal for sets that hold the same shingles there; its low bits name the range.
 
     Two linked sets agree in at least two classes.  Empty classes therefore
     only count for sets that have two or more of them.
     """
     out, values = [], mix(shingles * BASE + np.uint64(1))
     for number, classes in ranges:
-        dealt = (values >> np.uint64(17)) % np.uint64(classes)
-        order = np.argsort(dealt, kind="stable")
-        found, starts = np.unique(dealt[order], return_index=True)
-        sums = np.add.reduceat(values[order], starts)
-        if classes - len(found) >= 2:
-            empty = np.setdiff1d(np.arange(classes, dtype=np.uint64), found)
-            found, sums = np.concatenate((found, empty)), np.concatenate((sums, np.zeros(len(empty), np.uint64)))
-        out.append(mix(mix(sums) + found * STEP + np.uint64(number)))
+        dealt = ((values >> np.uint64(17)) % np.uint64(classes)).astype(np.int64)
+        found = np.arange(classes, dtype=np.uint64)
+        # sums of 32-bit halves stay exact in doubles
+        low, high = (np.bincount(dealt, half, classes).astype(np.uint64) for half in (values & HALF, values >> np.uint64(32)))
+        sums, full = low + (high << np.uint64(32)), np.bincount(dealt, minlength=classes) > 0
+        if classes - np.count_nonzero(full) < 2:
+            found, sums = found[full], sums[full]
+        out.append(mix(mix(sums) + found * STEP) & ~RANGE_BITS | np.uint64(number))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -98,10 +102,10 @@ def _sketches(size: int, similarity: int) -> Callable:
 def _distances(size: int) -> Callable:
     @F.arrow_udf("struct<shared:long,total:long>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        sets = lru_cache(maxsize=64)(lambda text: shingle_set(text, size))
+        sets = lru_cache(maxsize=4096)(lambda text: shingle_set(text, size))
         shared, total = [], []
         for a, b in zip(left, right, strict=True):
-            a, b = shingle_set(a.as_py(), size), sets(b.as_py())
+            a, b = sets(a.as_py()), sets(b.as_py())
             shared.append(len(np.intersect1d(a, b, assume_unique=True)))
             total.append(len(a) + len(b) - shared[-1])
         return pa.StructArray.from_arrays([pa.array(shared, pa.int64()), pa.array(total, pa.int64())], names=["shared", "total"])
@@ -154,16 +158,16 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     pairs = members.where("id <> pivot").select("id", "pivot").distinct()
 
     needed = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
-    chosen = sketches.join(needed, "id", "left_semi").groupBy("digest", "id").agg(F.min("text_hash").alias("text_hash"))
+    chosen = sketches.join(needed, "id", "left_semi").groupBy("digest", "id", "n").agg(F.min("text_hash").alias("text_hash"))
     chosen = stored(chosen, "chosen")
     wanted = _may_hold(chosen.select("text_hash"))
     sources = texts.select(F.xxhash64("text").alias("text_hash"), "text").where(wanted("text_hash"))
-    sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash").select("id", "digest", "text"), "sets")
+    sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash").select("id", "digest", "text", "n"), "sets")
 
     def measured(pairs: DataFrame, name: str) -> DataFrame:
         """Shared and total shingles of pairs of set ids."""
-        both = (pairs.join(sets.toDF("id", "digest", "text"), "id")
-                .join(sets.toDF("pivot", "pivot_digest", "pivot_text"), "pivot"))
+        both = (pairs.join(sets.select("id", "digest", "text"), "id")
+                .join(sets.select(F.col("id").alias("pivot"), F.col("digest").alias("pivot_digest"), F.col("text").alias("pivot_text")), "pivot"))
         return stored(both.select("id", "pivot", "digest", "pivot_digest", _distances(size)("text", "pivot_text").alias("d"))
                       .select("id", "pivot", "digest", "pivot_digest", "d.*"), name)
 
@@ -173,28 +177,44 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     places = connected_components(edges)
     reach = (100 - similarity) / 100 + 1e-9
     spread = (members.join(first.select("id", "pivot", (1 - F.col("shared") / F.col("total")).alias("away")), ["id", "pivot"], "left")
-              .select("region", "id", F.coalesce("away", F.lit(0.0)).alias("away")))
-    named = sets.select("id", "digest")
-    n_pivots, turn = 1, 0
-    while True:
-        n_pivots, turn = n_pivots * 4, turn + 1
+              .select("region", "id", F.coalesce("away", F.lit(0.0)).alias("away"), F.lit(1).cast("long").alias("weight")))
+    lower = F.array(*map(F.lit, BOUNDS))
+    in_range = lambda n: F.size(F.filter(lower, lambda b: b <= n)) - 1
+    allowed = lambda n: F.floor(n * (100 - similarity) / similarity)
+    named = sets.select("id", "digest", "n", in_range(F.col("n")).alias("range"),
+                        (allowed(F.get(lower, in_range(F.col("n")) + 1) - 1) + 1 - allowed(F.col("n"))).alias("least"))
+    in_bits = F.col("region").bitwiseAND(F.lit(int(RANGE_BITS)))
+    chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    been, upto, turn = 0.0, 0.0, 0  # sets with a chance below these have been pivots, or are now
+    while upto < 1:
+        turn += 1
         now = (spread.join(named, "id").join(places.withColumnRenamed("node", "digest"), "digest", "left")
-               .select("region", "id", "away", F.coalesce("component", "digest").alias("component")))
-        open_regions = now.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("members"))
-        open_regions = stored(open_regions.where("a <> b and members > 2").select("region", "members"), f"open-{turn}")
+               .select("region", "id", "away", "n", "range", "least", F.coalesce("component", "digest").alias("component"), "weight"))
+        # regions with the same members need one look
+        open_regions = (now.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("members"),
+                                                  F.min("id").alias("first"), F.expr("bit_xor(xxhash64(id))").alias("all"), F.first("weight").alias("weight"))
+                        .where("a <> b and members > 2").groupBy("members", "first", "all", in_bits.alias("in"))
+                        .agg(F.min("region").alias("region"), F.sum("weight").alias("weight")))
+        open_regions = stored(open_regions.select("region", "members", "weight"), f"open-{turn}")
         most = open_regions.agg(F.max("members")).first()[0]
         if most is None:
             break
-        rest = now.join(open_regions, "region")
-        chance = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        again = rest.where(chance * F.col("members") < n_pivots).select("region", F.col("id").alias("pivot"), F.col("away").alias("at"), F.col("component").alias("other"))
-        pairs = (rest.join(again, "region").where(f"component <> other and abs(away - at) <= {reach}")
-                 .select(F.least("id", "pivot").alias("id"), F.greatest("id", "pivot").alias("pivot")).distinct()
-                 .join(first.select("id", "pivot"), ["id", "pivot"], "left_anti"))
+        rest = stored(now.drop("weight").join(open_regions, "region"), f"members-{turn}")
+        spread = rest.select("region", "id", "away", "weight")
+        been, upto = upto, FIRST_PIVOTS ** turn / most
+        upto = upto if upto * FIRST_PIVOTS < 1 else 1.0
+        rest = rest.where(chance >= been)
+        again = rest.where(chance < upto).select("region", *[F.col(c).alias(f"p_{c}") for c in ("id", "away", "component", "n", "range", "least")])
+        # linked sets agree in at least ``least`` classes of the range of the smaller one
+        smaller = lambda c: F.when(F.col("n") <= F.col("p_n"), F.col(c)).otherwise(F.col(f"p_{c}"))
+        pairs = (rest.join(again, "region")
+                 .where((F.col("component") != F.col("p_component")) & (F.abs(F.col("away") - F.col("p_away")) <= reach) & (in_bits == smaller("range"))
+                        & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n")))
+                 .groupBy(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot"), F.when(F.col("id") < F.col("p_id"), 0).otherwise(1).alias("way"))
+                 .agg(F.sum("weight").alias("agree"), F.first(smaller("least")).alias("least"))
+                 .where("agree >= least").select("id", "pivot").distinct())
         edges = edges.unionByName(links(measured(pairs, f"distances-{turn}")))
         places = connected_components(edges)
-        if n_pivots >= most:
-            break
 
     grouped = sketches.select("doc_id", "n", "digest").join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
         "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))
