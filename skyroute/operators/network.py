@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.functions.columns import present
+from skyroute.operators import components
 from skyroute.plans.strategy import broadcast_max_rows
 from skyroute.session import checkpoint_root
 
-MAX_ROUNDS = 10_000
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -58,7 +57,7 @@ def reachability(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
                            .select("airport", F.lit(0).alias("hops")))
     reached = frontier
     hops = 0
-    while not frontier.isEmpty() and hops < MAX_ROUNDS:
+    while not frontier.isEmpty():
         hops += 1
         step = (frontier.join(edges, frontier["airport"] == edges["src"])
                 .select(F.col("dst").alias("airport")).distinct()
@@ -70,30 +69,12 @@ def reachability(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Undirected components, labelled by their smallest code (code-point order).
-
-    Minimum-label propagation: each round a node whose label dropped sends it
-    to its neighbours; nodes keep the smallest label seen.  Rounds stop when
-    no label changes, after at most the component diameter.
-    """
-    undirected = _checkpoint(edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = _checkpoint(nodes.select("airport", F.col("airport").alias("component")))
-    changed = labels
-    rounds = 0
-    while not changed.isEmpty() and rounds < MAX_ROUNDS:
-        rounds += 1
-        offers = (changed.join(undirected, changed["airport"] == undirected["src"])
-                  .groupBy(F.col("dst").alias("airport"))
-                  .agg(F.min("component").alias("offer")))
-        improved = (offers.join(labels, "airport")
-                    .where(F.col("offer") < F.col("component"))
-                    .select("airport", F.col("offer").alias("component")))
-        changed = _checkpoint(improved)
-        labels = _checkpoint(
-            labels.join(changed.withColumnRenamed("component", "_new"), "airport", "left")
-            .select("airport", F.coalesce("_new", "component").alias("component")))
-    return labels
+    """Undirected components, labelled by their smallest code (code-point order)."""
+    places = components.connected_components(edges).withColumnRenamed("node", "airport")
+    placed = _checkpoint(nodes.join(places, "airport", "left")
+                         .select("airport", F.coalesce("component", "airport").alias("place")))
+    smallest = placed.groupBy("place").agg(F.min("airport").alias("component"))
+    return placed.join(smallest, "place").select("airport", "component")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -107,7 +88,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     per target, and checkpoints the new state.  The dangling total is a
     one-row aggregate joined back on a constant key (a broadcast of one
     row).  Every ``check_every`` rounds the largest relative change is read;
-    rounds stop once it is below ``tolerance``.
+    rounds stop once it is below ``tolerance``.  Ranks that have not settled
+    after ``max_rounds`` are an error.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -141,10 +123,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                       .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("c"))
                       .first()["c"])
             if change is not None and change < tolerance:
-                state = new_state
-                break
+                return new_state.select("airport", "rank")
         state = new_state
-    return state.select("airport", "rank")
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {max_rounds} rounds")
 
 
 def shortest_paths(weighted_edges: DataFrame, origin: str) -> DataFrame:
@@ -164,9 +145,7 @@ def shortest_paths(weighted_edges: DataFrame, origin: str) -> DataFrame:
     if best.isEmpty():
         return spark.createDataFrame([], "airport string, km double, hops int")
     frontier = best
-    rounds = 0
-    while not frontier.isEmpty() and rounds < MAX_ROUNDS:
-        rounds += 1
+    while not frontier.isEmpty():
         offers = (frontier.join(edges, frontier["airport"] == edges["src"])
                   .select(F.col("dst").alias("airport"),
                           F.struct((F.col("km") + F.col("w")).alias("km"),

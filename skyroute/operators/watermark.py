@@ -57,6 +57,22 @@ def advance_watermark(control: DataFrame, table: str, schema: str, value) -> Dat
         for c in control.columns])
 
 
+def advance_rows(control: DataFrame, schema: str, marks: Iterable[tuple]) -> DataFrame:
+    """Status 'PR' and a new mark on each control row of ``schema`` by its own identity.
+
+    ``marks`` holds ``(table, watermark column, old mark, new mark)``; rows that
+    name the same table with another column or mark keep their own.
+    """
+    status, value = F.col("Status"), F.col("waterMarkValue")
+    for table, column, old, new in marks:
+        hit = (_matches(table, schema) & F.col("watermarkColName").eqNullSafe(F.lit(column))
+               & F.col("waterMarkValue").eqNullSafe(F.lit(old).cast("timestamp_ntz")))
+        status = F.when(hit, F.lit(PROCESSED)).otherwise(status)
+        value = F.when(hit, F.lit(new).cast("timestamp_ntz")).otherwise(value)
+    return control.select([status.alias(c) if c == "Status" else value.alias(c) if c == "waterMarkValue" else F.col(c)
+                           for c in control.columns])
+
+
 def stored_mark(control: DataFrame, table: str, schema: str) -> dt.datetime | None:
     """The mark of the single control row for ``table`` in ``schema``.
 

@@ -38,8 +38,7 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
     registered = (control.where((F.col("schemaName") == schema) & F.col("tableName").isin(*tables))
                   .select("tableName", "watermarkColName", "waterMarkValue").collect())
     stamp = (run_time or dt.datetime.now()).strftime("%Y%m%dT%H%M%S")
-    results = []
-    updated = control
+    results, marks = [], []
     for number, row in enumerate(registered):
         df = tables[row["tableName"]]
         column = row["watermarkColName"] if row["watermarkColName"] in df.columns else watermark.DEFAULT_WATERMARK
@@ -57,7 +56,8 @@ def watermark_extract_load(spark: SparkSession, control_root: str, tables: dict[
             landing.place_staged(spark, staging, landing_dir, row["tableName"], tag=f"extract-{stamp}-{number}")
         new_mark = metrics.get("mx") if n > 0 else mark
         results.append((row["tableName"], n, new_mark))
-        updated = watermark.advance_watermark(updated, row["tableName"], schema, new_mark)
+        marks.append((row["tableName"], row["watermarkColName"], mark, new_mark))
+    updated = watermark.advance_rows(control, schema, marks)
     watermark.save_control(updated, control_root)
     return spark.createDataFrame(results, RESULT_SCHEMA)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyroute.operators import cleansing, reports, resolution
 from skyroute.plans import parallel
 from skyroute.schemas import PARTITION_COLUMN
-from skyroute.sources import catalog, landing
+from skyroute.sources import catalog, files, landing
 
 SOURCE_TABLES = ("airlines", "airplanes", "airports", "routes")
 # Silver tables the gold reports read.
@@ -53,6 +53,9 @@ class Zones:
     def gold(self, table: str) -> str:
         return self._path("gold", table)
 
+    def progress(self, stage: str) -> str:
+        return self._path("progress", stage)
+
     def quarantine(self, table: str) -> str:
         return self._path("quarantine", table)
 
@@ -77,9 +80,28 @@ def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = T
     silver = cleansing.sanitize_headers(cleansing.sanitize_values(kept) if clean_values else kept)
     catalog.write_table(silver, zones.silver_db, table, zones.silver(table), fmt=zones.fmt,
                         partition_by=[PARTITION_COLUMN], replace_partitions=True, rebalance=False)
+    clear_dates_without_rows(df, table, silver, zones)
     return observed
 
 
+def clear_dates_without_rows(df: DataFrame, table: str, silver: DataFrame, zones: Zones) -> None:
+    """Empty the silver partitions of dates whose bronze rows are all invalid by now.
+
+    Overwriting by partition leaves dates alone that receive no row.
+    """
+    spark = df.sparkSession
+    valid = F.coalesce(cleansing.valid_rule(table), F.lit(False))
+    stale = (cleansing.fill_missing_strings(df).groupBy(PARTITION_COLUMN).agg(F.max(valid).alias("any"))
+             .where(~F.col("any") & F.col(PARTITION_COLUMN).isNotNull()).collect())
+    if not stale:
+        return
+    columns = [c for c in silver.columns if c != PARTITION_COLUMN]
+    spark.createDataFrame([], silver.select(*columns).schema).createOrReplaceTempView(f"no_{table}")
+    for row in stale:
+        spark.sql(f"INSERT OVERWRITE {zones.silver_db}.{table} "
+                  f"PARTITION ({PARTITION_COLUMN} = DATE'{row[PARTITION_COLUMN]}') SELECT * FROM no_{table}")
+
+
 def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones,
                      clean_values: bool = True) -> DataFrame:
     """Cleanse every bronze table into silver; report rows before and after.
@@ -190,21 +212,49 @@ def daily_refresh(spark: SparkSession, zones: Zones, run_date: dt.date,
     """Landing -> bronze -> silver -> gold for one day's landing files.
 
     Stages run in order and an exception stops the run before later stages
-    write.  Silver is rebuilt for the run date's bronze partitions only;
-    gold is published from all of silver.  With no new landing files nothing
-    is written and the current gold counts are returned.
+    write.  What silver and gold have taken in is recorded per table and load
+    date, so a run after a stop also catches up on dates that an earlier run
+    brought to bronze or silver only.  With nothing to catch up, nothing is
+    written and the current gold counts are returned; before the first landing
+    file there are none.
     """
     if load_type not in catalog.LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
-    loaded = landing.ingest_landing(spark, zones.landing, zones.bronze, run_date, zones.fmt)
-    tables = sorted({r["table_name"] for r in loaded.select("table_name").distinct().collect()})
-    if not tables:
+    landing.ingest_landing(spark, zones.landing, zones.bronze, run_date, zones.fmt)
+    stored = [t for t in SOURCE_TABLES if files.exists(spark, f"{zones.bronze}/{t}")]
+    if not stored:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    bronze = {t: landing.read_bronze(spark, zones.bronze, t, zones.fmt) for t in stored}
+    rows = {(t, r[0]): r["count"] for t in stored
+            for r in bronze[t].groupBy(PARTITION_COLUMN).count().collect()}
+    waiting = {k: n for k, n in rows.items() if _progress(spark, zones, "silver").get(k) != n}
+    if waiting:
+        dates = {t: [d for name, d in waiting if name == t] for t in stored}
+        bronze_to_silver(spark, {t: bronze[t].where(F.col(PARTITION_COLUMN).isin(d)) for t, d in dates.items() if d}, zones)
+        _record(spark, zones, "silver", waiting)
+    unpublished = {k: n for k, n in rows.items() if _progress(spark, zones, "gold").get(k) != n}
+    if not unpublished:
         return gold_counts(spark, zones)
-    today = F.col(PARTITION_COLUMN) == F.lit(run_date)
-    bronze = {t: landing.read_bronze(spark, zones.bronze, t, zones.fmt).where(today)
-              for t in tables if t in SOURCE_TABLES}
-    bronze_to_silver(spark, bronze, zones)
-    return publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, load_type)
+    counts = publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, load_type)
+    _record(spark, zones, "gold", unpublished)
+    return counts
+
+
+PROGRESS = "table_name string, load_date date, bronze_rows bigint"
+
+
+def _progress(spark: SparkSession, zones: Zones, stage: str) -> dict[tuple[str, dt.date], int]:
+    """Bronze rows that a stage has taken in, per table and load date (one record per day of loads)."""
+    path = zones.progress(stage)
+    if not files.exists(spark, path):
+        return {}
+    latest = spark.read.schema(PROGRESS).parquet(path).groupBy("table_name", "load_date").agg(F.max("bronze_rows").alias("n"))
+    return {(r["table_name"], r["load_date"]): r["n"] for r in latest.collect()}
+
+
+def _record(spark: SparkSession, zones: Zones, stage: str, rows: dict[tuple[str, dt.date], int]) -> None:
+    (spark.createDataFrame([(t, d, n) for (t, d), n in rows.items()], PROGRESS)
+     .coalesce(1).write.mode("append").parquet(zones.progress(stage)))
 
 
 # --- reference SQL ----------------------------------------------------------

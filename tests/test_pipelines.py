@@ -261,3 +261,41 @@ def test_read_csv_declared_schema_keeps_codes_as_text(spark, tmp_path):
     typed = read_csv(spark, str(tmp_path / "airplanes.csv"), schema).collect()
     assert [r["iata_code"] for r in typed] == ["007", "320"]
     assert typed[1]["icao_code"] is None
+
+
+def test_refresh_catches_up_after_a_stop(spark, source_dir):
+    z = jobs.run_zones(spark, "test_catch_up")
+    assert zones.daily_refresh(spark, z, RUN).count() == 0
+    for table in ("airlines", "airports", "routes"):
+        landing.export_csv(jobs.bronze(spark, source_dir, table), z.landing, table, split_by="processDate")
+    landing.ingest_landing(spark, z.landing, z.bronze, RUN)  # the run stops here
+    later = {r["table_name"]: r["row_count"] for r in zones.daily_refresh(spark, z, RUN + dt.timedelta(days=1), "IL").collect()}
+    assert later["num_flights"] == 1 and later["active_airlines"] > 0
+    assert catalog.read_table(spark, z.gold_db, "num_flights").first()[0] > 0
+    again = {r["table_name"]: r["row_count"] for r in zones.daily_refresh(spark, z, RUN + dt.timedelta(days=2), "IL").collect()}
+    assert again == later
+
+
+def test_dates_without_valid_rows_are_cleared(spark):
+    z = jobs.run_zones(spark, "test_cleared")
+    df = _routes_df(spark)
+    zones.bronze_to_silver(spark, {"routes": df}, z)
+    day = df.select(F.min("processDate")).first()[0]
+    kept = catalog.read_table(spark, z.silver_db, "routes").where(F.col("processDate") != day).count()
+    gone = df.where(F.col("processDate") == day)
+    for c in ("source_airport", "destination_airport", "airline"):
+        gone = gone.withColumn(c, F.lit(None).cast("string"))
+    assert cleansing.rejected(gone, "routes").count() > 0
+    zones.silver_date_backfill(spark, {"routes": gone}, z, day, day)
+    left = catalog.read_table(spark, z.silver_db, "routes")
+    assert (left.where(F.col("processDate") == day).count(), left.count()) == (0, kept)
+
+
+def test_control_rows_keep_their_own_marks(spark):
+    from skyroute.operators import watermark
+    from skyroute.schemas import LOAD_CONTROL
+    old = dt.datetime(2023, 1, 1)
+    rows = [(None, "db", "dbo", "routes", None, None, c, m) for c, m in (("modifiedDate", old), ("createdDate", None))]
+    new = [("routes", "modifiedDate", old, dt.datetime(2024, 1, 1)), ("routes", "createdDate", None, dt.datetime(2030, 1, 1))]
+    got = watermark.advance_rows(spark.createDataFrame(rows, LOAD_CONTROL), "dbo", new).collect()
+    assert {r["watermarkColName"]: (r["Status"], r["waterMarkValue"].year) for r in got} == {"modifiedDate": ("PR", 2024), "createdDate": ("PR", 2030)}
