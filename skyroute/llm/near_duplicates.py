@@ -8,8 +8,7 @@ some class holds the same shingles in both.  A region is all sets that agree in
 one class.  Bounds on set sizes are windows around the empty set: a set near the
 edge of a size range also enters the neighbouring range.
 
-Inside a region one set is the pivot and every member's distance to it is worked
-out.  Members within reach of the pivot are one component, which settles a region
+Inside a region one set is the pivot, and members measure their distance to it.  Members within reach of the pivot are one component, which settles a region
 of near copies at once, however large.  Regions that still hold several components
 are joined again with ever more pivots, until every member has been one.  A new pivot
 meets only members of other components whose distance to the first pivot differs
@@ -39,6 +38,7 @@ RANGE = 1.5
 RANGE_BITS = np.uint64(127)
 HALF = np.uint64((1 << 32) - 1)
 FIRST_PIVOTS = 32
+MARKS = 256
 FILTER_BITS = 1 << 26
 SKETCH = "struct<n:long,digest:binary,id:long,regions:array<long>>"
 
@@ -99,6 +99,26 @@ def _sketches(size: int, similarity: int) -> Callable:
     return sketch
 
 
+def set_marks(shingles: np.ndarray) -> bytes:
+    """One byte for each of ``MARKS`` classes of shingles; two sets differ in at least as many shingles as marks."""
+    values = mix(shingles * STEP + np.uint64(1))
+    dealt = ((values >> np.uint64(17)) % np.uint64(MARKS)).astype(np.int64)
+    return (mix(np.bincount(dealt, values & HALF, MARKS).astype(np.uint64)) & np.uint64(255)).astype(np.uint8).tobytes()
+
+
+def _marks(size: int) -> Callable:
+    return F.arrow_udf(lambda texts: pa.array([set_marks(shingle_set(t.as_py(), size)) for t in texts], pa.binary()), "binary")
+
+
+@lru_cache(maxsize=1)
+def _different_marks() -> Callable:
+    def count(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, MARKS) for x in (left, right))
+        return pa.array(np.count_nonzero(a != b, axis=1))
+
+    return F.arrow_udf(count, "long")
+
+
 def _distances(size: int) -> Callable:
     @F.arrow_udf("struct<shared:long,total:long>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -155,14 +175,13 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     pivots = stored(cells.groupBy("region").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows"), "pivots")
     shared = _may_hold(pivots.select("region"))
     members = stored(cells.where(shared("region")).join(pivots, "region").distinct(), "members")
-    pairs = members.where("id <> pivot").select("id", "pivot").distinct()
-
-    needed = pairs.select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
+    needed = members.where("id <> pivot").select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
     chosen = sketches.join(needed, "id", "left_semi").groupBy("digest", "id", "n").agg(F.min("text_hash").alias("text_hash"))
     chosen = stored(chosen, "chosen")
     wanted = _may_hold(chosen.select("text_hash"))
     sources = texts.select(F.xxhash64("text").alias("text_hash"), "text").where(wanted("text_hash"))
-    sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash").select("id", "digest", "text", "n"), "sets")
+    sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash")
+                  .select("id", "digest", "text", "n", _marks(size)("text").alias("marks")), "sets")
 
     def measured(pairs: DataFrame, name: str) -> DataFrame:
         """Shared and total shingles of pairs of set ids."""
@@ -172,12 +191,14 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
                       .select("id", "pivot", "digest", "pivot_digest", "d.*"), name)
 
     links = lambda found: found.where(f"100 * shared >= {similarity} * total").select(F.col("digest").alias("src"), F.col("pivot_digest").alias("dst"))
-    first = measured(pairs, "distances")
+    # at first every set meets the one pivot that it shares most regions with
+    first = measured(members.where("id <> pivot").groupBy("id", "pivot").count()
+                     .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")), "distances")
     edges = links(first)
     places = connected_components(edges)
     reach = (100 - similarity) / 100 + 1e-9
     spread = (members.join(first.select("id", "pivot", (1 - F.col("shared") / F.col("total")).alias("away")), ["id", "pivot"], "left")
-              .select("region", "id", F.coalesce("away", F.lit(0.0)).alias("away"), F.lit(1).cast("long").alias("weight")))
+              .select("region", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")).alias("away"), F.lit(1).cast("long").alias("weight")))
     lower = F.array(*map(F.lit, BOUNDS))
     in_range = lambda n: F.size(F.filter(lower, lambda b: b <= n)) - 1
     allowed = lambda n: F.floor(n * (100 - similarity) / similarity)
@@ -208,11 +229,14 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
         # linked sets agree in at least ``least`` classes of the range of the smaller one
         smaller = lambda c: F.when(F.col("n") <= F.col("p_n"), F.col(c)).otherwise(F.col(f"p_{c}"))
         pairs = (rest.join(again, "region")
-                 .where((F.col("component") != F.col("p_component")) & (F.abs(F.col("away") - F.col("p_away")) <= reach) & (in_bits == smaller("range"))
+                 .where((F.col("component") != F.col("p_component")) & F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= reach, F.lit(True)) & (in_bits == smaller("range"))
                         & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n")))
                  .groupBy(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot"), F.when(F.col("id") < F.col("p_id"), 0).otherwise(1).alias("way"))
                  .agg(F.sum("weight").alias("agree"), F.first(smaller("least")).alias("least"))
                  .where("agree >= least").select("id", "pivot").distinct())
+        marks = sets.select("id", "n", "marks")
+        pairs = (pairs.join(marks, "id").join(marks.toDF("pivot", "p_n", "p_marks"), "pivot")
+                 .where(_different_marks()("marks", "p_marks") <= allowed(F.least("n", "p_n"))).select("id", "pivot"))
         edges = edges.unionByName(links(measured(pairs, f"distances-{turn}")))
         places = connected_components(edges)
 
