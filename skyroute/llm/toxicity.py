@@ -50,7 +50,7 @@ def fit(rows: np.ndarray, grades: np.ndarray, n_grades: int = 3) -> tuple[np.nda
     weights, first, steps = np.zeros(width), 1.0, np.zeros(n_grades - 2)
     for _ in range(STEPS):
         thresholds = first + np.concatenate(([0.0], np.cumsum(np.exp(steps))))
-        tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - (rows @ weights)[:, None], -30, 30)))
+        tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - (rows @ weights.astype(rows.dtype))[:, None], -30, 30)))
         tail = np.hstack((np.ones((n, 1)), tail, np.zeros((n, 1))))  # P(grade >= k)
         at = np.arange(n)
         chance = np.maximum(tail[at, grades] - tail[at, grades + 1], 1e-12)
@@ -58,7 +58,7 @@ def fit(rows: np.ndarray, grades: np.ndarray, n_grades: int = 3) -> tuple[np.nda
         pull = np.zeros_like(tail)
         pull[at, grades] += slope[at, grades] / chance
         pull[at, grades + 1] -= slope[at, grades + 1] / chance
-        weights += RATE * (rows.T @ pull.sum(axis=1) / n - PENALTY * weights)
+        weights += RATE * (rows.T @ pull.sum(axis=1).astype(rows.dtype) / n - PENALTY * weights)
         by_threshold = -pull[:, 1:-1].sum(axis=0) / n
         first += RATE * by_threshold.sum()
         steps += RATE * np.exp(steps) * by_threshold[::-1].cumsum()[::-1][1:]
