@@ -12,8 +12,10 @@ Inside a region one set is the pivot, and members measure their distance to it.
 of near copies at once, however large.  Regions that still hold several components
 are joined again with ever more pivots, until every member has been one.  A new pivot
 meets only members of other components whose distance to the first pivot differs
-from its own by no more than the reach (the triangle inequality), and which agree
-with it in as many classes as linked sets must.  No pair that could link is left out.
+from its own by no more than the reach (the triangle inequality), whose parity bits
+differ in no more places than linked sets may (a shingle in just one of two sets turns
+one bit), and which agree with it in as many classes as linked sets must.  No pair that
+could link is left out.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.llm.corpus import documents, whole_text
+from skyroute.llm.corpus import documents, text_batches, whole_text
 from skyroute.llm.shingles import BASE, STEP, mix, shingle_set
 from skyroute.operators.components import connected_components
 from skyroute.session import work_dir
@@ -38,9 +40,9 @@ RANGE = 1.5
 RANGE_BITS = np.uint64(127)
 HALF = np.uint64((1 << 32) - 1)
 FIRST_PIVOTS = 32
-MARKS = 256
+PARITIES = 1024
 FILTER_BITS = 1 << 26
-SKETCH = "struct<n:long,digest:binary,id:long,regions:array<long>>"
+SKETCH = "struct<n:long,digest:binary,id:long,regions:array<long>,parity:array<long>>"
 
 
 #: Lower ends of the size ranges.
@@ -81,44 +83,31 @@ def set_regions(shingles: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarr
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of ``PARITIES`` classes of shingles, set if the class is odd; two sets differ in at least as many shingles as bits."""
+    dealt = (mix(shingles * STEP + np.uint64(1)) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(dealt, minlength=PARITIES) & 1).view(np.int64)
+
+
 def _sketches(size: int, similarity: int) -> Callable:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
-        n, digests, regions = [], [], []
+        n, digests, regions, parity = [], [], [], []
         for text in texts:
             shingles = shingle_set(text.as_py(), size)
             n.append(len(shingles))
             digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
             regions.append(set_regions(shingles, size_ranges(len(shingles), similarity)).view(np.int64))
-        offsets = np.cumsum([0, *map(len, regions)]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *regions]))
+            parity.append(set_parity(shingles))
+        lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, x)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *x]))
+                 for x in (regions, parity)]
         ids = np.frombuffer(b"".join(digests), np.int64)[::2]
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(ids), lists],
-                                          names=["n", "digest", "id", "regions"])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(ids), *lists],
+                                          names=["n", "digest", "id", "regions", "parity"])
 
     return sketch
 
 
-def set_marks(shingles: np.ndarray) -> bytes:
-    """One byte for each of ``MARKS`` classes of shingles; two sets differ in at least as many shingles as marks."""
-    values = mix(shingles * STEP + np.uint64(1))
-    dealt = ((values >> np.uint64(17)) % np.uint64(MARKS)).astype(np.int64)
-    return (mix(np.bincount(dealt, values & HALF, MARKS).astype(np.uint64)) & np.uint64(255)).astype(np.uint8).tobytes()
-
-
-def _marks(size: int) -> Callable:
-    return F.arrow_udf(lambda texts: pa.array([set_marks(shingle_set(t.as_py(), size)) for t in texts], pa.binary()), "binary")
-
-
-@lru_cache(maxsize=1)
-def _different_marks() -> Callable:
-    def count(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, MARKS) for x in (left, right))
-        return pa.array(np.count_nonzero(a != b, axis=1))
-
-    return F.arrow_udf(count, "long")
-
-
 def _distances(size: int) -> Callable:
     @F.arrow_udf("struct<shared:long,total:long>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -169,26 +158,28 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    sketches = stored(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketches(size, similarity)("text").alias("s"))
-                      .select("doc_id", "text_hash", "s.*"), "sketches")
+    with text_batches(spark):
+        sketches = stored(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketches(size, similarity)("text").alias("s"))
+                          .select("doc_id", "text_hash", "s.*"), "sketches")
     cells = sketches.select("id", F.explode("regions").alias("region"))
     pivots = stored(cells.groupBy("region").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows"), "pivots")
     shared = _may_hold(pivots.select("region"))
     members = stored(cells.where(shared("region")).join(pivots, "region").distinct(), "members")
     needed = members.where("id <> pivot").select(F.explode(F.array("id", "pivot")).alias("id")).distinct()
-    chosen = sketches.join(needed, "id", "left_semi").groupBy("digest", "id", "n").agg(F.min("text_hash").alias("text_hash"))
+    chosen = sketches.join(needed, "id", "left_semi").groupBy("digest", "id", "n").agg(F.min("text_hash").alias("text_hash"), F.first("parity").alias("parity"))
     chosen = stored(chosen, "chosen")
     wanted = _may_hold(chosen.select("text_hash"))
     sources = texts.select(F.xxhash64("text").alias("text_hash"), "text").where(wanted("text_hash"))
     sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash")
-                  .select("id", "digest", "text", "n", _marks(size)("text").alias("marks")), "sets")
+                  .select("id", "digest", "text", "n", "parity"), "sets")
 
     def measured(pairs: DataFrame, name: str) -> DataFrame:
         """Shared and total shingles of pairs of set ids."""
         both = (pairs.join(sets.select("id", "digest", "text"), "id")
                 .join(sets.select(F.col("id").alias("pivot"), F.col("digest").alias("pivot_digest"), F.col("text").alias("pivot_text")), "pivot"))
-        return stored(both.select("id", "pivot", "digest", "pivot_digest", _distances(size)("text", "pivot_text").alias("d"))
-                      .select("id", "pivot", "digest", "pivot_digest", "d.*"), name)
+        with text_batches(spark):
+            return stored(both.select("id", "pivot", "digest", "pivot_digest", _distances(size)("text", "pivot_text").alias("d"))
+                          .select("id", "pivot", "digest", "pivot_digest", "d.*"), name)
 
     links = lambda found: found.where(f"100 * shared >= {similarity} * total").select(F.col("digest").alias("src"), F.col("pivot_digest").alias("dst"))
     # at first every set meets the one pivot that it shares most regions with
@@ -205,6 +196,7 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     named = sets.select("id", "digest", "n", in_range(F.col("n")).alias("range"),
                         (allowed(F.get(lower, in_range(F.col("n")) + 1) - 1) + 1 - allowed(F.col("n"))).alias("least"))
     in_bits = F.col("region").bitwiseAND(F.lit(int(RANGE_BITS)))
+    odd = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("p_parity")[i])) for i in range(PARITIES // 64)), F.lit(0))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     been, upto, turn = 0.0, 0.0, 0  # sets with a chance below these have been pivots, or are now
     while upto < 1:
@@ -220,23 +212,21 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
         most = open_regions.agg(F.max("members")).first()[0]
         if most is None:
             break
-        rest = stored(now.drop("weight").join(open_regions, "region"), f"members-{turn}")
+        rest = stored(now.drop("weight").join(open_regions, "region").join(sets.select("id", "parity"), "id"), f"members-{turn}")
         spread = rest.select("region", "id", "away", "weight")
         been, upto = upto, FIRST_PIVOTS ** turn / most
         upto = upto if upto * FIRST_PIVOTS < 1 else 1.0
         rest = rest.where(chance >= been)
-        again = rest.where(chance < upto).select("region", *[F.col(c).alias(f"p_{c}") for c in ("id", "away", "component", "n", "range", "least")])
+        again = rest.where(chance < upto).select("region", *[F.col(c).alias(f"p_{c}") for c in ("id", "away", "component", "n", "range", "least", "parity")])
         # linked sets agree in at least ``least`` classes of the range of the smaller one
         smaller = lambda c: F.when(F.col("n") <= F.col("p_n"), F.col(c)).otherwise(F.col(f"p_{c}"))
         pairs = (rest.join(again, "region")
                  .where((F.col("component") != F.col("p_component")) & F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= reach, F.lit(True)) & (in_bits == smaller("range"))
-                        & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n")))
+                        & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n"))
+                        & (odd * (100 + similarity) <= (F.col("n") + F.col("p_n")) * (100 - similarity)))
                  .groupBy(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot"), F.when(F.col("id") < F.col("p_id"), 0).otherwise(1).alias("way"))
                  .agg(F.sum("weight").alias("agree"), F.first(smaller("least")).alias("least"))
                  .where("agree >= least").select("id", "pivot").distinct())
-        marks = sets.select("id", "n", "marks")
-        pairs = (pairs.join(marks, "id").join(marks.toDF("pivot", "p_n", "p_marks"), "pivot")
-                 .where(_different_marks()("marks", "p_marks") <= allowed(F.least("n", "p_n"))).select("id", "pivot"))
         edges = edges.unionByName(links(measured(pairs, f"distances-{turn}")))
         places = connected_components(edges)
 
