@@ -142,6 +142,16 @@ def _may_hold(values: DataFrame) -> Callable:
     return passes
 
 
+def _joined(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links: only the components and new nodes that these links touch are looked at."""
+    ends = (links.join(places.toDF("src", "s"), "src", "left").join(places.toDF("dst", "d"), "dst", "left")
+            .select(F.coalesce("s", "src").alias("src"), F.coalesce("d", "dst").alias("dst")))
+    moves = connected_components(ends)
+    moved = (places.join(moves.toDF("component", "to"), "component", "left")
+             .select("node", F.coalesce("to", "component").alias("component")))
+    return moved.unionByName(moves.join(places, "node", "left_anti")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -185,8 +195,7 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     # at first every set meets the one pivot that it shares most regions with
     first = measured(members.where("id <> pivot").groupBy("id", "pivot").count()
                      .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")), "distances")
-    edges = links(first)
-    places = connected_components(edges)
+    places = connected_components(links(first))
     reach = (100 - similarity) / 100 + 1e-9
     spread = (members.join(first.select("id", "pivot", (1 - F.col("shared") / F.col("total")).alias("away")), ["id", "pivot"], "left")
               .select("region", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")).alias("away"), F.lit(1).cast("long").alias("weight")))
@@ -227,8 +236,7 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
                  .groupBy(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot"), F.when(F.col("id") < F.col("p_id"), 0).otherwise(1).alias("way"))
                  .agg(F.sum("weight").alias("agree"), F.first(smaller("least")).alias("least"))
                  .where("agree >= least").select("id", "pivot").distinct())
-        edges = edges.unionByName(links(measured(pairs, f"distances-{turn}")))
-        places = connected_components(edges)
+        places = _joined(places, links(measured(pairs, f"distances-{turn}")))
 
     grouped = sketches.select("doc_id", "n", "digest").join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
         "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))
