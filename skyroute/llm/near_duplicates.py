@@ -212,10 +212,10 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
         turn += 1
         now = (spread.join(named, "id").join(places.withColumnRenamed("node", "digest"), "digest", "left")
                .select("region", "id", "away", "n", "range", "least", F.coalesce("component", "digest").alias("component"), "weight"))
-        # regions with the same members need one look
+        # a region of two is settled if they have met; regions with the same members need one look
         open_regions = (now.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("members"),
-                                                  F.min("id").alias("first"), F.expr("bit_xor(xxhash64(id))").alias("all"), F.first("weight").alias("weight"))
-                        .where("a <> b and members > 2").groupBy("members", "first", "all", in_bits.alias("in"))
+                                                  F.bool_or(F.col("away").isNull()).alias("unmet"), F.min("id").alias("first"), F.expr("bit_xor(xxhash64(id))").alias("all"), F.first("weight").alias("weight"))
+                        .where("a <> b and (members > 2 or unmet)").groupBy("members", "first", "all", in_bits.alias("in"))
                         .agg(F.min("region").alias("region"), F.sum("weight").alias("weight")))
         open_regions = stored(open_regions.select("region", "members", "weight"), f"open-{turn}")
         most = open_regions.agg(F.max("members")).first()[0]

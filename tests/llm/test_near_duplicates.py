@@ -65,6 +65,18 @@ def test_components_match_all_pairs(spark, size, similarity):
     assert result(near_duplicates.near_duplicates(docs, size, similarity)) == expected(rows, size, similarity)
 
 
+def test_small_groups_match_all_pairs(spark):
+    # Made-up groups of three: two copies only just link to the original, and not to each other.
+    rng, rows = random.Random(7), []
+    for group in range(250):
+        text = [f"g{group}w{i}" for i in range(rng.randint(49, 56))]
+        copies = [text, text[:], text[:]]
+        copies[1][rng.randint(5, 15)] = copies[2][rng.randint(30, 40)] = "x"
+        rows += [(3 * group + i, " ".join(words)) for i, words in enumerate(copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(near_duplicates.near_duplicates(docs, 5, 80)) == expected(rows, 5, 80)
+
+
 def test_documents_match_all_pairs(spark):
     folder = data_dir("odd")
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
