@@ -2,7 +2,7 @@
 
 Documents are dealt over a fixed number of blocks per source.  A source's target
 is met by as many full passes over it as fit, and a partial pass over blocks in
-random order.  A splitting tree then decides how many blocks of each source every
+random order that leaves out what is too long for the rest.  A splitting tree then decides how many blocks of each source every
 output shard gets: each node halves its shards and draws the left half's blocks
 from a multivariate hypergeometric distribution, so quotas add up exactly and
 each shard is a fair sample of the mix.  Blocks fill the quotas in their random
@@ -17,8 +17,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from skyroute.llm.corpus import documents, whole_text, words
 
@@ -57,6 +59,28 @@ def shard_quotas(blocks: Sequence[int], shards: int, seed: int = SEED) -> np.nda
     return np.array(split(np.array(blocks, np.int64), shards))
 
 
+def drawn_blocks(sizes: Sequence[int], room: float) -> list[bool]:
+    """Which blocks a partial pass of ``room`` words takes: in turn each that still fits, then
+    the one that fills the gap best, if it brings the sum nearer to ``room``.
+
+    Blocks without a word bring no sum nearer; they are taken until a block is left out.
+    """
+    drawn, all_fit = [], True
+    for size in sizes:
+        drawn.append(size <= room and (size > 0 or all_fit))
+        all_fit = all_fit and drawn[-1]
+        room -= size * drawn[-1]
+    miss, best = min(((abs(size - room), i) for i, size in enumerate(sizes) if not drawn[i]), default=(room, 0))
+    if miss < room:
+        drawn[best] = True
+    return drawn
+
+
+@F.arrow_udf(ArrayType(BooleanType()))
+def _drawn(sizes: pa.Array, room: pa.Array) -> pa.Array:
+    return pa.array([drawn_blocks(s, r) for s, r in zip(sizes.to_pylist(), room.to_pylist(), strict=True)], pa.list_(pa.bool_()))
+
+
 def _sized(docs: DataFrame) -> DataFrame:
     """The rows as a struct, with their source, size in words, and block."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
@@ -77,16 +101,13 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = S
     rows = [(r["from"], r["size"], t, min(int(t // r["size"]), int(MOST)) if r["size"] else 0) for r, t in zip(found, targets, strict=True)]
     plan = spark.createDataFrame(rows, "`from` string, source_size long, target double, passes int")
 
-    turn = Window.partitionBy("from").orderBy(F.xxhash64("block", F.lit(SEED)), "block")
-    rest = F.col("target") - F.col("passes") * F.col("source_size")
-    drawn = (blocks.join(plan, blocks["from"].eqNullSafe(plan["from"])).drop(plan["from"])
-             .withColumn("upto", F.sum("size").over(turn)).withColumn("drawn", (F.col("upto") <= rest) & (F.col("passes") < int(MOST)))
-             .withColumn("gap", rest - F.coalesce(F.max(F.when(F.col("drawn"), F.col("upto"))).over(Window.partitionBy("from")), F.lit(0))))
-    # one more block, the one that fills the gap best, if it brings the source nearer to its target
-    miss = F.when(~F.col("drawn"), F.abs(F.col("size") - F.col("gap")))
-    best = F.min(F.struct(F.coalesce(miss, F.lit(float("inf"))).alias("miss"), "block")).over(Window.partitionBy("from"))
-    drawn = (drawn.withColumn("best", best)
-             .withColumn("copies", F.col("passes") + (F.col("drawn") | ((F.col("best.block") == F.col("block")) & (F.col("best.miss") < F.col("gap")))).cast("int")))
+    turns = F.sort_array(F.collect_list(F.struct(F.xxhash64("block", F.lit(SEED)).alias("turn"), "block", "size")))
+    room = F.when(F.col("passes") < int(MOST), F.col("target") - F.col("passes") * F.col("source_size")).otherwise(-1.0)
+    listed = blocks.groupBy("from").agg(turns.alias("turns"))
+    drawn = (listed.join(plan, listed["from"].eqNullSafe(plan["from"])).drop(plan["from"])
+             .withColumn("drawn", _drawn("turns.size", room))
+             .select("from", "source_size", "target", "passes", F.inline(F.arrays_zip(F.col("turns.block").alias("block"), "drawn")))
+             .withColumn("copies", F.col("passes") + F.col("drawn").cast("int")))
     copies = drawn.select("from", "block", "source_size", "target", F.explode_outer(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))).alias("copy"))
     counts = {r["from"]: r["n"] for r in copies.groupBy("from").agg(F.count("copy").alias("n")).collect()}
     quotas = np.cumsum(shard_quotas([counts[r["from"]] for r in found], shards), axis=0).T.tolist() if found else []

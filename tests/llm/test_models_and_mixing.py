@@ -58,18 +58,33 @@ def test_quotas_add_up():
     assert max(quotas.sum(axis=1)) - min(quotas.sum(axis=1)) <= 3
 
 
+def test_long_texts_leave_room_to_short_ones():
+    # Made-up sizes: the long text comes before the target is met, and does not fit.
+    sizes = [1] * 20 + [40] + [1] * 40
+    drawn = mixing.drawn_blocks(sizes, 35)
+    assert sum(s for s, d in zip(sizes, drawn, strict=True) if d) == 35 and not drawn[20]
+    assert mixing.drawn_blocks([0, 9, 0, 2], 6) == [True, False, False, True]
+    assert mixing.drawn_blocks([9], 6) == [True] and mixing.drawn_blocks([9], 4) == [False] and mixing.drawn_blocks([0, 1], -1.0) == [False, False]
+
+
 @pytest.mark.parametrize("scale", [None, "sf0.01"])
 def test_mixture_meets_targets(spark, scale):
     docs = spark.createDataFrame(ODD, "doc_id long, text string, source string") if scale is None else spark.read.parquet(data_dir(scale) + "/documents.parquet")
     rows = mixing.mixture(docs).collect()
     assert len(rows) == docs.count()
-    taken, target, largest = defaultdict(int), {}, defaultdict(int)
+    block = {str(r["row"]): (r["from"], r["block"]) for r in mixing._sized(docs).collect()}
+    taken, target, left_out, largest = defaultdict(int), {}, defaultdict(int), defaultdict(int)
     for r in rows:
         assert len(r.shards) <= 2 and r["size"] == len((r["row"]["text"] or "").split())
         source = r["row"]["source"]
         taken[source] += r["size"] * len(r.shards)
         target[source], largest[source] = r.target, max(largest[source], r["size"])
-    assert all(abs(taken[s] - t) <= largest[s] / 2 + 1 for s, t in target.items())
+        if r["size"] and len(r.shards) <= r.target // r.source_size:
+            left_out[block[str(r["row"])]] += r["size"]
+    # no source misses its target by more than half of the smallest block left out, or of the largest if none is
+    for source, wanted in target.items():
+        spare = [n for (s, _), n in left_out.items() if s == source] or [largest[source]]
+        assert abs(taken[source] - wanted) <= min(spare) / 2 + 1e-6
     again = {(str(r["row"]), tuple(r.shards)) for r in mixing.mixture(docs.repartition(3)).collect()}
     assert again == {(str(r["row"]), tuple(r.shards)) for r in rows}
     mixed = mixing.mix_documents(docs)
