@@ -242,9 +242,9 @@ def unresolved_routes(routes: DataFrame, airports: DataFrame) -> DataFrame:
 def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Route ends whose code and ID name different airports.
 
-    C is the set of airport IDs carrying the end's code; the end is ambiguous
-    when C is not empty, its ID names an existing airport, and that ID is not
-    in C.  Decided once per distinct (code, ID) pair, then joined back to the
+    The end is ambiguous when some airport carries its code, its ID names an
+    existing airport, and no airport with the code has that ID.  Airports without
+    an ID carry codes too; they add nothing to ``code_airport_ids``.  Decided once per distinct (code, ID) pair, then joined back to the
     route ends.
     """
     ends = routes.select("airline", F.explode(F.array(
@@ -253,10 +253,9 @@ def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
         F.struct(F.lit("destination").alias("end"), F.col("destination_airport").alias("airport_code"),
                  F.col("destination_airport_id").alias("airport_id")))).alias("e")
     ).select("airline", "e.end", "e.airport_code", "e.airport_id")
-    code_ids = (airports.where(present("iata") & F.col("airport_id").isNotNull())
-                .select("iata", "airport_id").distinct()
+    code_ids = (airports.where(present("iata"))
                 .groupBy(F.col("iata").alias("airport_code"))
-                .agg(F.sort_array(F.collect_list("airport_id")).alias("code_airport_ids")))
+                .agg(F.sort_array(F.collect_set("airport_id")).alias("code_airport_ids")))
     known = airports.select(F.col("airport_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     pairs = ends.select("airport_code", "airport_id").distinct().where(present("airport_code"))
     amb = materialize(pairs.join(code_ids, "airport_code")
@@ -355,8 +354,8 @@ AMBIGUOUS_ROUTE_ENDS_SQL = _W("routes", "airports") + (
     ", ends AS (SELECT airline, 'source' AS \"end\", source_airport AS airport_code, "
     "source_airport_id AS airport_id FROM silver_routes UNION ALL SELECT airline, 'destination', "
     "destination_airport, destination_airport_id FROM silver_routes), "
-    f"c AS (SELECT iata, list_sort(list(DISTINCT airport_id)) AS ids FROM silver_airports "
-    f"WHERE {_P('iata')} AND airport_id IS NOT NULL GROUP BY iata) "
+    f"c AS (SELECT iata, coalesce(list_sort(list(DISTINCT airport_id) FILTER (WHERE airport_id IS NOT NULL)), []) AS ids "
+    f"FROM silver_airports WHERE {_P('iata')} GROUP BY iata) "
     "SELECT e.airline, e.\"end\", e.airport_code, e.airport_id, c.ids AS code_airport_ids "
     f"FROM ends e JOIN c ON {_P('e.airport_code')} AND e.airport_code = c.iata "
     f"WHERE {sqlref.as_integer('e.airport_id')} IN (SELECT airport_id FROM silver_airports) "

@@ -74,14 +74,17 @@ def advance_rows(control: DataFrame, schema: str, marks: Iterable[tuple]) -> Dat
 
 
 def stored_mark(control: DataFrame, table: str, schema: str) -> dt.datetime | None:
-    """The mark of the single control row for ``table`` in ``schema``.
+    """The mark that ``table`` of ``schema`` is extracted from.
 
-    No row or several rows is an error.
+    A table registered more than once has several marks: the earliest holds, and
+    None (everything) if any of them is absent, so that no registration misses a
+    change.  An unregistered table is an error.
     """
-    rows = control.where(_matches(table, schema)).select("waterMarkValue").limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one control row for {schema}.{table}, found {len(rows)}")
-    return rows[0][0]
+    marks = control.where(_matches(table, schema)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("waterMarkValue").alias("set"), F.min("waterMarkValue").alias("first")).first()
+    if not marks["rows"]:
+        raise ValueError(f"{schema}.{table} is not registered")
+    return marks["first"] if marks["set"] == marks["rows"] else None
 
 
 def changed_since(df: DataFrame, mark: dt.datetime | None, column: str = DEFAULT_WATERMARK) -> DataFrame:
@@ -164,8 +167,8 @@ ADVANCE_LOAD_WATERMARK_SQL = (
     "AS waterMarkValue FROM load_control")
 
 INCREMENTAL_EXTRACT_SQL = (
-    f"SELECT * FROM routes WHERE (SELECT waterMarkValue FROM load_control WHERE {_ROUTES_DBO}) IS NULL "
-    f"OR modifiedDate > (SELECT waterMarkValue FROM load_control WHERE {_ROUTES_DBO})")
+    f"SELECT * FROM routes WHERE EXISTS (SELECT * FROM load_control WHERE {_ROUTES_DBO} AND waterMarkValue IS NULL) "
+    f"OR modifiedDate > (SELECT min(waterMarkValue) FROM load_control WHERE {_ROUTES_DBO})")
 
 MISSED_BY_WATERMARK_SQL = (
     "WITH d AS (SELECT processDate, count(*) AS n, max(modifiedDate) AS m FROM routes GROUP BY processDate), "

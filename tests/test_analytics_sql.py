@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyroute.operators import analytics, history
+from skyroute.operators import analytics, history, watermark
 from skyroute.plans import jobs
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -22,6 +22,7 @@ CASES = [
     (jobs.airport_connectivity, analytics.AIRPORT_CONNECTIVITY_SQL),
     (jobs.unresolved_routes, analytics.UNRESOLVED_ROUTES_SQL),
     (jobs.ambiguous_route_ends, analytics.AMBIGUOUS_ROUTE_ENDS_SQL),
+    (jobs.incremental_extract, watermark.INCREMENTAL_EXTRACT_SQL),
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
     (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),

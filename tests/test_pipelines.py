@@ -189,11 +189,6 @@ def test_plans_have_no_nested_loop_or_python(spark, source_dir):
 
 
 def test_mark_reaches_the_scan(spark, source_dir):
-    control = jobs.bronze(spark, source_dir, "load_control")
-    if control.where("tableName = 'routes' AND schemaName = 'dbo'").count() != 1:
-        with pytest.raises(ValueError):
-            jobs.incremental_extract(spark, source_dir)
-        return
     df = jobs.incremental_extract(spark, source_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "modifiedDate" in plan.split("PushedFilters")[1][:300]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyroute.functions import as_integer, equipment_tokens, haversine_km, present, sanitize_text
-from skyroute.operators import audit, cleansing, reports, resolution, watermark
+from skyroute.operators import analytics, audit, cleansing, reports, resolution, watermark
 from skyroute.schemas import AIRLINES, AIRPORTS, LOAD_CONTROL, ROUTES
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -241,9 +241,18 @@ def test_incremental_extract(spark):
     assert watermark.changed_since(routes, None).count() == 3
     with pytest.raises(ValueError):
         watermark.incremental_extract(routes, control, "airports", "dbo")
-    doubled = control.unionByName(control)
-    with pytest.raises(ValueError):
-        watermark.incremental_extract(routes, doubled, "routes", "dbo")
+    earlier = control.withColumn("waterMarkValue", F.lit(mark - dt.timedelta(days=1)).cast("timestamp_ntz"))
+    assert watermark.incremental_extract(routes, control.unionByName(earlier), "routes", "dbo").count() == 2
+    unset = control.withColumn("waterMarkValue", F.lit(None).cast("timestamp_ntz"))
+    assert watermark.incremental_extract(routes, control.unionByName(unset), "routes", "dbo").count() == 3
+
+
+def test_code_of_an_airport_without_id_is_ambiguous(spark):
+    # made-up airports: XXX is carried only by one without an ID
+    airports = spark.createDataFrame([(None, "XXX"), (7, "YYY")], "airport_id bigint, iata string")
+    route = ("A", "1", "XXX", "7", "YYY", "7", None, 0, "E", TS, TS, D1)
+    got = analytics.ambiguous_route_ends(spark.createDataFrame([route], ROUTES), airports).collect()
+    assert [tuple(r) for r in got] == [("A", "source", "XXX", "7", [])]
 
 
 def test_register_sources(spark):
