@@ -156,6 +156,9 @@ def document_proofs(docs: DataFrame, shown: Column, tree: str = "lang", fields:
     named = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit(""))
     leaves = docs.select(named.alias("tree"), F.col("doc_id").cast("bigint").alias("key"),
                          record_digest(fields).alias("digest"), shown.alias("shown"))
+    path = work_dir(docs.sparkSession, "leaves")
+    leaves.write.parquet(path)  # texts are read and hashed once, then only digests are moved
+    leaves = docs.sparkSession.read.parquet(path)
     found, roots = prove(_placed(leaves, [F.col("key").asc(), F.col("digest").asc()]))
     trees = roots.select(F.lit("").alias("tree"), F.lit(None).cast("bigint").alias("key"), F.col("root").alias("digest"), F.col("tree").alias("shown"))
     above, top = prove(_placed(trees, [F.col("shown").asc()]))
