@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.operators import analytics, audit, cleansing, history, network, reports, resolution, watermark
-from skyroute.plans import extract, parallel, zones
+from skyroute.plans import date_counts, extract, parallel, zones
+from skyroute.schemas import PARTITION_COLUMN
 from skyroute.session import checkpoint_root, work_dir
 from skyroute.sources.tables import read_source
 
@@ -59,7 +60,7 @@ def run_zones(spark: SparkSession, name: str) -> zones.Zones:
     """Fresh zones (folders and catalog databases) for one run of a job."""
     root = work_dir(spark, name)
     tag = uuid.uuid4().hex[:8]
-    return zones.Zones(root, silver_db=f"silver_{tag}", gold_db=f"gold_{tag}",
+    return zones.Zones(root, bronze_db=f"bronze_{tag}", silver_db=f"silver_{tag}", gold_db=f"gold_{tag}",
                        quarantine_db=f"quarantine_{tag}")
 
 
@@ -302,6 +303,21 @@ def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_then_gold(spark, source_dir, "gold_incremental_load", ["IL", "IL"])
 
 
+COUNTED_LATER = dt.date(2024, 3, 1)
+
+
+def count_reports_by_load_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count reports from counts per load date, taken in two runs: dates before March, then the rest."""
+    z = run_zones(spark, "count_reports_by_load_date")
+    day = F.col(PARTITION_COLUMN)
+    for dates in (day < F.lit(COUNTED_LATER), day >= F.lit(COUNTED_LATER)):
+        arrived = {t: bronze(spark, source_dir, t).where(dates) for t in zones.GOLD_SOURCES}
+        loaded = {r[0] for df in arrived.values() for r in df.select(day).distinct().collect()}
+        date_counts.count_dates(spark, {t: cleansing.cleanse(df, t) for t, df in arrived.items()}, loaded, z)
+        date_counts.publish_counts(spark, z)
+    return date_counts.count_growth(spark, z)
+
+
 # --- load control and audit columns ---------------------------------------------
 
 def register_load_sources(spark: SparkSession, source_dir: str) -> DataFrame:

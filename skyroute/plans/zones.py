@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.operators import cleansing, reports, resolution
+from skyroute.operators.profiling import column_profile
 from skyroute.plans import parallel
 from skyroute.schemas import PARTITION_COLUMN
 from skyroute.sources import catalog, files, landing
@@ -31,6 +33,7 @@ class Zones:
     """Locations of the zones under one root folder, and their databases."""
 
     root: str
+    bronze_db: str = "skyroute_bronze"
     silver_db: str = "skyroute_silver"
     gold_db: str = "skyroute_gold"
     quarantine_db: str = "skyroute_quarantine"
@@ -80,26 +83,19 @@ def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = T
     silver = cleansing.sanitize_headers(cleansing.sanitize_values(kept) if clean_values else kept)
     catalog.write_table(silver, zones.silver_db, table, zones.silver(table), fmt=zones.fmt,
                         partition_by=[PARTITION_COLUMN], replace_partitions=True, rebalance=False)
-    clear_dates_without_rows(df, table, silver, zones)
+    clear_dates_without_rows(df, table, zones)
     return observed
 
 
-def clear_dates_without_rows(df: DataFrame, table: str, silver: DataFrame, zones: Zones) -> None:
+def clear_dates_without_rows(df: DataFrame, table: str, zones: Zones) -> None:
     """Empty the silver partitions of dates whose bronze rows are all invalid by now.
 
     Overwriting by partition leaves dates alone that receive no row.
     """
-    spark = df.sparkSession
     valid = F.coalesce(cleansing.valid_rule(table), F.lit(False))
     stale = (cleansing.fill_missing_strings(df).groupBy(PARTITION_COLUMN).agg(F.max(valid).alias("any"))
              .where(~F.col("any") & F.col(PARTITION_COLUMN).isNotNull()).collect())
-    if not stale:
-        return
-    columns = [c for c in silver.columns if c != PARTITION_COLUMN]
-    spark.createDataFrame([], silver.select(*columns).schema).createOrReplaceTempView(f"no_{table}")
-    for row in stale:
-        spark.sql(f"INSERT OVERWRITE {zones.silver_db}.{table} "
-                  f"PARTITION ({PARTITION_COLUMN} = DATE'{row[PARTITION_COLUMN]}') SELECT * FROM no_{table}")
+    catalog.empty_partitions(df.sparkSession, zones.silver_db, table, PARTITION_COLUMN, [r[PARTITION_COLUMN] for r in stale])
 
 
 def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones,
@@ -126,6 +122,36 @@ def read_silver(spark: SparkSession, zones: Zones, tables=SOURCE_TABLES) -> dict
     return {t: catalog.read_table(spark, zones.silver_db, t) for t in tables}
 
 
+def read_stored_bronze(spark: SparkSession, zones: Zones) -> dict[str, DataFrame]:
+    """The bronze tables that hold anything yet, registered in the catalog as well."""
+    stored = [t for t in SOURCE_TABLES if files.exists(spark, f"{zones.bronze}/{t}")]
+    for table in stored:
+        register_bronze(spark, zones, table)
+    return {t: landing.read_bronze(spark, zones.bronze, t, zones.fmt) for t in stored}
+
+
+def register_bronze(spark: SparkSession, zones: Zones, table: str) -> None:
+    path = f"{zones.bronze}/{table}"
+    schema = spark.read.format(zones.fmt).option("mergeSchema", "true").load(path).schema
+    catalog.register_table(spark, zones.bronze_db, table, path, zones.fmt, [PARTITION_COLUMN, landing.LOAD_ID], schema)
+
+
+def load_exports(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Load all waiting exports of the source, each under the date in its name, and profile the silver tables.
+
+    The source's own headers and columns that the tables don't know yet are
+    carried into bronze and silver.  Returns one row per silver table and column:
+    table_name, column_name (in lower case), silver_rows, filled, distinct_values.
+    """
+    landing.ingest_landing(spark, zones.landing, zones.bronze, landing.date_in_name, zones.fmt)
+    bronze = read_stored_bronze(spark, zones)
+    bronze_to_silver(spark, bronze, zones)
+    profiles = [column_profile(df).select(F.lit(table).alias("table_name"), F.lower("column_name").alias("column_name"),
+                                          F.col("rows").alias("silver_rows"), "filled", "distinct_values")
+                for table, df in read_silver(spark, zones, tuple(bronze)).items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def silver_date_backfill(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones,
                          first: dt.date, last: dt.date) -> DataFrame:
     """Recompute silver for load dates ``first``..``last`` only.
@@ -221,15 +247,14 @@ def daily_refresh(spark: SparkSession, zones: Zones, run_date: dt.date,
     if load_type not in catalog.LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
     landing.ingest_landing(spark, zones.landing, zones.bronze, run_date, zones.fmt)
-    stored = [t for t in SOURCE_TABLES if files.exists(spark, f"{zones.bronze}/{t}")]
-    if not stored:
+    bronze = read_stored_bronze(spark, zones)
+    if not bronze:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    bronze = {t: landing.read_bronze(spark, zones.bronze, t, zones.fmt) for t in stored}
-    rows = {(t, r[0]): r["count"] for t in stored
+    rows = {(t, r[0]): r["count"] for t in bronze
             for r in bronze[t].groupBy(PARTITION_COLUMN).count().collect()}
     waiting = {k: n for k, n in rows.items() if _progress(spark, zones, "silver").get(k) != n}
     if waiting:
-        dates = {t: [d for name, d in waiting if name == t] for t in stored}
+        dates = {t: [d for name, d in waiting if name == t] for t in bronze}
         bronze_to_silver(spark, {t: bronze[t].where(F.col(PARTITION_COLUMN).isin(d)) for t, d in dates.items() if d}, zones)
         _record(spark, zones, "silver", waiting)
     unpublished = {k: n for k, n in rows.items() if _progress(spark, zones, "gold").get(k) != n}

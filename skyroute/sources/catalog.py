@@ -9,7 +9,8 @@ replaces only the partitions present in the written data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,13 +43,22 @@ def register_table(spark: SparkSession, db: str, name: str, path: str,
     """Register (or re-point) ``db.name`` as an external table over ``path``.
 
     With ``schema`` the table is declared rather than inferred, so an empty
-    folder registers too.
+    folder registers too.  Columns that a registered table doesn't have yet are
+    added to it; its older rows hold NULL there.
     """
     ensure_database(spark, db)
     current = _location(spark, db, name)
-    if current is not None and not _same_location(current, path):
-        spark.sql(f"DROP TABLE `{db}`.`{name}`")  # external: the data stays
-        current = None
+    if current is not None:
+        before = spark.table(f"`{db}`.`{name}`").schema
+        same = _same_location(current, path)
+        known = {c.lower() for c in before.names}
+        new = [f for f in schema or [] if f.name.lower() not in known]
+        if new or not same:
+            spark.sql(f"DROP TABLE `{db}`.`{name}`")  # external: the data stays
+            current = None
+        if new and same:
+            parts = {c.lower() for c in partition_by}
+            schema = T.StructType([*(f for f in before if f.name.lower() not in parts), *new, *(f for f in before if f.name.lower() in parts)])
     if current is None:
         columns = f"({schema.toDDL()}) " if schema is not None else ""
         parts = (f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) "
@@ -97,6 +107,20 @@ def write_table(df: DataFrame, db: str, name: str, path: str, mode: str = "appen
     register_table(df.sparkSession, db, name, path, fmt, partition_by, df.schema)
 
 
+def empty_partitions(spark: SparkSession, db: str, name: str, column: str, dates: Iterable[dt.date]) -> None:
+    """Overwrite the partitions of some dates in ``column`` with no rows; dates without a partition are passed over."""
+    if not (wanted := {f"{column}={date}": date for date in dates}):
+        return
+    stored = {part.split("/")[0] for (part,) in spark.sql(f"SHOW PARTITIONS `{db}`.`{name}`").collect()}
+    dates = [date for part, date in wanted.items() if part in stored]
+    deeper = [c.name for c in spark.catalog.listColumns(f"`{db}`.`{name}`") if c.isPartition and c.name != column]
+    kept = T.StructType([f for f in spark.table(f"`{db}`.`{name}`").schema if f.name != column])
+    spark.createDataFrame([], kept).createOrReplaceTempView(f"no_{name}")
+    for date in dates:
+        target = ", ".join([f"`{column}` = DATE'{date}'", *(f"`{c}`" for c in deeper)])
+        spark.sql(f"INSERT OVERWRITE `{db}`.`{name}` PARTITION ({target}) SELECT * FROM no_{name}")
+
+
 def read_table(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"`{db}`.`{name}`")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.schemas import LOAD_CONTROL, SOURCE_TABLES
+from skyroute.schemas import LOAD_CONTROL, PARTITION_COLUMN, SOURCE_TABLES
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -23,10 +23,20 @@ def conform(df: DataFrame, table: str) -> DataFrame:
         if target is not None and field.dataType != target:
             out.append(F.col(field.name).cast(target).alias(field.name))
         else:
-            out.append(F.col(field.name))
+            out.append(F.col(f"`{field.name}`"))
     return df.select(out)
 
 
+def completed(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with all known columns of ``table`` first (NULL where absent), then unknown ones, then ``processDate``."""
+    declared = SOURCE_TABLES[table]
+    there = {c.lower() for c in df.columns}
+    known = [c for c in declared.names if c != PARTITION_COLUMN]
+    added = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in declared if f.name.lower() not in there})
+    others = [c for c in df.columns if c.lower() not in {n.lower() for n in declared.names}]
+    return conform(added.select(*known, *(F.col(f"`{c}`") for c in others), PARTITION_COLUMN), table)
+
+
 def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 

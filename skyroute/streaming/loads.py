@@ -3,13 +3,18 @@ running reports kept current as routes arrive."""
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyroute.operators import cleansing, reports
+from skyroute.plans import current, date_counts
+from skyroute.plans.zones import Zones
 from skyroute.schemas import PARTITION_COLUMN, ROUTES
-from skyroute.sources import files, landing
+from skyroute.sources import catalog, files, landing
 
 DATE_IN_NAME = r"^[^.]+\.(\d{4}-\d{2}-\d{2})\."
 
@@ -39,38 +44,29 @@ def landing_file_stream(spark: SparkSession, landing_dir: str, table: str = "rou
     return stream.withColumn(PARTITION_COLUMN, day)
 
 
-def landing_stream_to_bronze(spark: SparkSession, landing_dir: str, bronze_path: str,
+def _load_id(checkpoint: str, batch_id: int) -> str:
+    """Names a stream's batch in bronze; the same batch has the same name after a restart."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id:09d}"
+
+
+def landing_stream_to_bronze(spark: SparkSession, landing_dir: str, bronze_root: str,
                              checkpoint: str, table: str = "routes", available_now: bool = True,
                              processing_time: str = "1 minute") -> StreamingQuery:
     """Append each batch of new landing files to the bronze table, partitioned by date.
 
-    The file source records which files each batch read, and the file sink
-    commits each batch once (its metadata log), so restarts neither skip
-    nor repeat a file.
+    The checkpoint records which files each batch read.  A batch is a part of its own
+    in bronze, which it replaces if it runs again, so restarts neither skip nor
+    repeat a file, and batch jobs can write the same table.
     """
-    writer = (landing_file_stream(spark, landing_dir, table).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).partitionBy(PARTITION_COLUMN)
-              .outputMode("append"))
-    return _run(writer, available_now, processing_time, bronze_path)
-
+    def add(batch: DataFrame, batch_id: int) -> None:
+        landing.write_bronze(batch.withColumn(landing.LOAD_ID, F.lit(_load_id(checkpoint, batch_id))), bronze_root, table)
 
-# --- bronze routes -> silver ----------------------------------------------------
-
-def cleanse_stream(stream: DataFrame, table: str, lateness: str = "1 day") -> DataFrame:
-    """The silver chain on a stream of bronze rows.
+    writer = (landing_file_stream(spark, landing_dir, table).writeStream.foreachBatch(add)
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now, processing_time)
 
-    Rows are filled and validated, then a row equal in all columns to one
-    already accepted is dropped.  Equal rows share their ``processDate``, so
-    deduplication state is kept per load date and evicted once the
-    watermark on ``processDate`` (minus ``lateness``) passes that date; the
-    input must arrive in load-date order within that lateness.
-    """
-    filled = cleansing.fill_missing_strings(stream).where(cleansing.valid_rule(table))
-    columns = filled.columns
-    keyed = filled.withColumn("_day", F.col(PARTITION_COLUMN).cast("timestamp"))
-    accepted = keyed.withWatermark("_day", lateness).dropDuplicates([*columns, "_day"]).select(*columns)
-    return cleansing.sanitize_headers(cleansing.sanitize_values(accepted))
 
+# --- routes -> bronze and silver ---------------------------------------------------
 
 def bronze_routes_stream(spark: SparkSession, source_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,14 +77,22 @@ def bronze_routes_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
-def routes_stream_to_silver(spark: SparkSession, source_dir: str, silver_path: str, checkpoint: str,
+def routes_stream_to_silver(spark: SparkSession, source_dir: str, zones: Zones, checkpoint: str,
                             available_now: bool = True, processing_time: str = "1 minute",
-                            lateness: str = "1 day") -> StreamingQuery:
-    """Keep silver routes current from a stream of bronze route files."""
-    silver = cleanse_stream(bronze_routes_stream(spark, source_dir), "routes", lateness)
-    writer = (silver.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy(PARTITION_COLUMN).outputMode("append"))
-    return _run(writer, available_now, processing_time, silver_path)
+                            then: Callable[[list[dt.date]], None] | None = None) -> StreamingQuery:
+    """Keep the bronze and silver routes tables current from a stream of route files.
+
+    Rows may arrive in any order of dates and at any time, also next to batch loads
+    (see ``skyroute.plans.current``).  ``then`` is called with the load dates that each
+    batch touched.
+    """
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        dates = current.add_rows(spark, batch, "routes", zones, _load_id(checkpoint, batch_id))
+        if then is not None and dates:
+            then(dates)
+
+    writer = bronze_routes_stream(spark, source_dir).writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, processing_time)
 
 
 # --- running reports --------------------------------------------------------------
@@ -103,28 +107,27 @@ def _snapshot_writer(root: str):
     return write
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version written by a snapshot sink."""
+def read_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The newest committed version written by a snapshot sink, or the newest of a batch earlier than ``before``."""
     versions = [p for p in files.list_dirs(spark, root) if "/batch=" in p
-                and files.exists(spark, f"{p}/_SUCCESS")]
+                and files.exists(spark, f"{p}/_SUCCESS") and (before is None or int(p.rsplit("=", 1)[-1]) < before)]
     if not versions:
         raise FileNotFoundError(f"no committed snapshot under {root}")
     return spark.read.parquet(max(versions))
 
 
-def routes_per_airport_stream(spark: SparkSession, source_dir: str, result_root: str, checkpoint: str,
-                              available_now: bool = True, processing_time: str = "1 minute",
-                              lateness: str = "1 day") -> StreamingQuery:
+def routes_per_airport_stream(spark: SparkSession, source_dir: str, zones: Zones, checkpoint: str,
+                              available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
     """Departure-plus-arrival counts per airport code, kept current per batch.
 
-    The counts live in the streaming state (one row per airport code); each
-    batch stores the complete, current table as a new snapshot version.
+    Each batch recounts the load dates it touched; ``date_counts.full_report`` adds
+    the dates up.
     """
-    silver = cleanse_stream(bronze_routes_stream(spark, source_dir), "routes", lateness)
-    counts = reports.routes_per_airport(silver)
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(result_root))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now, processing_time)
+    def recount(dates: list[dt.date]) -> None:
+        silver = catalog.read_table(spark, zones.silver_db, "routes").where(F.col(PARTITION_COLUMN).isin(dates))
+        date_counts.count_dates(spark, {"routes": silver}, dates, zones)
+
+    return routes_stream_to_silver(spark, source_dir, zones, checkpoint, available_now, processing_time, recount)
 
 
 def daily_changes_stream(spark: SparkSession, source_dir: str, result_root: str, checkpoint: str,
@@ -147,8 +150,7 @@ def daily_changes_stream(spark: SparkSession, source_dir: str, result_root: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         try:
-            previous = read_snapshot(spark_, result_root).where(
-                F.col("_batch") < batch_id)
+            previous = read_snapshot(spark_, result_root, before=batch_id)
         except FileNotFoundError:
             previous = None
         current = batch.withColumn("_batch", F.lit(batch_id))

@@ -6,12 +6,14 @@ Every test writes under a fresh folder of the session's checkpoint root.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.operators import cleansing, reports
-from skyroute.plans import extract, jobs, zones
+from skyroute.plans import current, date_counts, extract, jobs, zones
 from skyroute.schemas import AIRLINES, ROUTES
 from skyroute.sources import catalog, files, landing
 from skyroute.streaming import loads
@@ -106,7 +108,7 @@ def test_landing_restart_reuses_claim_date(spark):
     out = landing.ingest_landing(spark, z.landing, z.bronze, RUN).collect()
     assert {r["processDate"] for r in out} == {first_day}
     # a load repeated after its rows were written does not duplicate them
-    landing.load_claimed(spark, claimed, z.landing, z.bronze)
+    landing.load_claimed(spark, claimed, z.bronze)
     assert landing.read_bronze(spark, z.bronze, "routes").count() == 3
 
 
@@ -136,29 +138,90 @@ def test_watermark_extract_load_then_rerun(spark, source_dir):
     assert sum(r["rows_loaded"] for r in landed) == extracted
 
 
-def test_stream_to_silver_with_restarts(spark, source_dir):
+def _in_parts(df, n):
+    """The rows of ``df`` in ``n`` groups of load dates, the latest dates first."""
+    days = sorted((r[0] for r in df.select("processDate").distinct().collect()), reverse=True)
+    size = -(-len(days) // n)
+    return [df.where(F.col("processDate").isin(days[i:i + size])) for i in range(0, len(days), size)]
+
+
+def test_stream_and_batch_share_tables(spark, source_dir):
     z = jobs.run_zones(spark, "test_stream")
     routes = jobs.bronze(spark, source_dir, "routes")
-    days = sorted(r[0] for r in routes.select("processDate").distinct().collect())
     source, ckpt = f"{z.root}/source", f"{z.root}/ckpt"
-    for i in range(0, len(days), max(1, len(days) // 3)):
-        routes.where(F.col("processDate").isin(*days[i:i + max(1, len(days) // 3)])).write.mode("append").parquet(source)
-        loads.routes_stream_to_silver(spark, source, z.silver("routes"), ckpt)
-    loads.routes_stream_to_silver(spark, source, z.silver("routes"), ckpt)
-    assert _bag(spark.read.parquet(z.silver("routes"))) == _bag(jobs.silver(spark, source_dir, "routes"))
+    streamed_first, batched, streamed_last = _in_parts(routes, 3)
+    so_far = []
+    for part in (streamed_first, batched, streamed_last):
+        if part is batched:
+            current.add_rows(spark, part, "routes", z, "batch")
+            current.add_rows(spark, part, "routes", z, "batch")  # runs again after a stop
+        else:
+            part.write.mode("append").parquet(source)
+            loads.routes_stream_to_silver(spark, source, z, ckpt)
+        so_far.append(part)
+        arrived = reduce(DataFrame.unionByName, so_far)
+        assert _bag(landing.read_bronze(spark, z.bronze, "routes")) == _bag(arrived)
+        assert catalog.read_table(spark, z.bronze_db, "routes").count() == arrived.count()
+        silver = _bag(cleansing.cleanse(arrived, "routes"))
+        assert _bag(catalog.read_table(spark, z.silver_db, "routes")) == silver
+        assert _bag(spark.read.parquet(z.silver("routes"))) == silver
+
+
+def test_repeated_rows_far_apart_stay_one_silver_row(spark):
+    z = jobs.run_zones(spark, "test_repeats")
+    df = _routes_df(spark)
+    for load in ("first", "second", "third"):
+        current.add_rows(spark, df, "routes", z, load)
+    assert landing.read_bronze(spark, z.bronze, "routes").count() == 3 * df.count()
+    assert _bag(catalog.read_table(spark, z.silver_db, "routes")) == _bag(cleansing.cleanse(df, "routes"))
 
 
 def test_stream_counts_with_restarts(spark, source_dir):
     z = jobs.run_zones(spark, "test_stream_counts")
     routes = jobs.bronze(spark, source_dir, "routes")
-    days = sorted(r[0] for r in routes.select("processDate").distinct().collect())
-    source, result, ckpt = f"{z.root}/source", f"{z.root}/result", f"{z.root}/ckpt"
-    half = len(days) // 2
-    for chunk in (days[:half], days[half:]):
-        routes.where(F.col("processDate").isin(*chunk)).write.mode("append").parquet(source)
-        loads.routes_per_airport_stream(spark, source, result, ckpt)
+    for part in _in_parts(routes, 2):
+        part.write.mode("append").parquet(f"{z.root}/source")
+        loads.routes_per_airport_stream(spark, f"{z.root}/source", z, f"{z.root}/ckpt")
     want = reports.routes_per_airport(jobs.silver(spark, source_dir, "routes"))
-    assert _bag(loads.read_snapshot(spark, result)) == _bag(want)
+    assert _bag(date_counts.full_report(spark, "routes_per_airport", z)) == _bag(want)
+
+
+def test_counts_of_a_date_loaded_again_are_replaced(spark):
+    z = jobs.run_zones(spark, "test_date_counts")
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def airports(*rows):
+        return {"airports": spark.createDataFrame(rows, "country string, processDate date")}
+
+    date_counts.count_dates(spark, airports(("A", day), ("A", day), ("B", other)), [day, other], z)
+    date_counts.count_dates(spark, airports(("A", day), ("C", day)), [day], z)
+    full = {tuple(r) for r in date_counts.full_report(spark, "airports_per_country", z).collect()}
+    assert full == {("A", 1), ("B", 1), ("C", 1)}
+    date_counts.count_dates(spark, {"airports": airports(("A", day))["airports"].limit(0)}, [day], z)
+    assert [tuple(r) for r in date_counts.full_report(spark, "airports_per_country", z).collect()] == [("B", 1)]
+
+
+def test_exports_with_the_sources_headers(spark):
+    z = jobs.run_zones(spark, "test_exports")
+    # made-up exports: the source's own header, then one with a column that isn't known yet
+    first = [("Jet (wide)", "007", "J007", dt.date(2024, 1, 1)), ("Prop", None, "P1", dt.date(2024, 1, 1))]
+    second = [("Glider", "GLI", None, "new, (type)", dt.date(2024, 2, 1))]
+    header = "`Name` string, `IATA code` string, `ICAO code` string"
+    landing.export_csv(spark.createDataFrame(first, f"{header}, processDate date"), z.landing, "airplanes", "processDate")
+    before = {r["column_name"]: tuple(r)[2:] for r in zones.load_exports(spark, z).collect()}
+    assert before == {"name": (2, 2, 2), "iata_code": (2, 1, 1), "icao_code": (2, 2, 2), "createddate": (2, 0, 0),
+                      "modifieddate": (2, 0, 0), "processdate": (2, 2, 1)}
+    landing.export_csv(spark.createDataFrame(second, f"{header}, `Load note` string, processDate date"), z.landing, "airplanes", "processDate")
+    after = {r["column_name"]: tuple(r)[2:] for r in zones.load_exports(spark, z).collect()}
+    assert after["load_note"] == (3, 1, 1) and after["iata_code"] == (3, 2, 2)
+    silver = {r["name"]: r for r in catalog.read_table(spark, z.silver_db, "airplanes").collect()}
+    assert silver["Jet__wide_"]["iata_code"] == "007"
+    assert silver["Glider"]["Load_note"] == "new___type_"
+
+
+def test_header_with_a_column_twice_is_refused():
+    with pytest.raises(ValueError):
+        landing.header_schema("airplanes", ["Name", "IATA code", "iata_code"])
 
 
 def test_daily_changes_drop_late_rows(spark):
@@ -218,6 +281,8 @@ def test_two_landing_batches_then_rerun(spark):
     landing.export_csv(df.where("processDate = '2024-01-01'"), z.landing, "routes", split_by="processDate")
     first = landing.ingest_landing(spark, z.landing, z.bronze, day1).collect()
     landing.export_csv(df.where("processDate = '2024-01-02'"), z.landing, "routes", split_by="processDate")
+    waiting = landing.list_landing_files(spark, z.landing, z.bronze).collect()
+    assert [(r["name"], r["table_name"]) for r in waiting] == [("routes.2024-01-02.csv", "routes")]
     second = landing.ingest_landing(spark, z.landing, z.bronze, day2).collect()
     assert [(r["file_name"], r["processDate"]) for r in first] == [("routes.2024-01-01.csv", day1)]
     assert [(r["file_name"], r["processDate"]) for r in second] == [("routes.2024-01-02.csv", day2)]
@@ -225,9 +290,7 @@ def test_two_landing_batches_then_rerun(spark):
     per_day = {r[0]: r[1] for r in landing.read_bronze(spark, z.bronze, "routes")
                .groupBy("processDate").count().collect()}
     assert per_day == {day1: 2, day2: 1}
-    listed = landing.list_landing_files(spark, z.landing).collect()
-    assert sorted(r["name"] for r in listed) == ["routes.2024-01-01.csv", "routes.2024-01-02.csv"]
-    assert {r["table_name"] for r in listed} == {"routes"}
+    assert landing.list_landing_files(spark, z.landing, z.bronze).count() == 0
 
 
 def test_command_line_daily_refresh(spark, source_dir):
