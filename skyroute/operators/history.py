@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyroute.functions.columns import equipment_tokens
-from skyroute.schemas import PARTITION_COLUMN
+from skyroute.functions.columns import as_integer, equipment_tokens
+from skyroute.schemas import MISSING, PARTITION_COLUMN
 
 
 def latest_records(df: DataFrame, key: str, order_by: Sequence[str] = ("modifiedDate", PARTITION_COLUMN)) -> DataFrame:
@@ -30,6 +30,40 @@ def latest_records(df: DataFrame, key: str, order_by: Sequence[str] = ("modified
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
+def current_from_date(df: DataFrame, key: str, order_by: Sequence[str] = ("modifiedDate", PARTITION_COLUMN)) -> DataFrame:
+    """Which record of each ``key`` was current from which load date on.
+
+    One row per key and date on which another record became the greatest in
+    ``order_by`` (then in its remaining columns) of those loaded so far: the record's
+    columns, ``current_from``, and ``current_until``, the next such date or NULL.
+    """
+    rest = [c for c in df.columns if c != key and c not in order_by]
+    per_date = (df.where(F.col(key).isNotNull()).groupBy(key, F.col(PARTITION_COLUMN).alias("current_from"))
+                .agg(F.max(F.struct(*order_by, *rest)).alias("_best")))
+    dates = Window.partitionBy(key).orderBy("current_from")
+    best = per_date.withColumn("_best", F.max("_best").over(dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    changed = best.withColumn("_last", F.lag("_best").over(dates)).where(~F.col("_best").eqNullSafe(F.col("_last")))
+    return changed.withColumn("current_until", F.lead("current_from").over(dates)).select(
+        key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key], "current_from", "current_until")
+
+
+AS_LOADED = ("name", "callsign", "country", "active")
+
+
+def routes_as_loaded(routes: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Every route row with the airline record that was current on its load date ('NA' where there is none).
+
+    A record is current from one load date up to the next, so a route row meets one
+    record at most, and airline rows loaded later never change it.
+    """
+    records = current_from_date(airlines, "airline_id").select(
+        F.col("airline_id").alias("_id"), "current_from", "current_until", *[F.col(c).alias(f"airline_{c}") for c in AS_LOADED])
+    loaded = F.col(PARTITION_COLUMN)
+    joined = routes.join(records, (as_integer(routes["airline_id"]) == F.col("_id")) & (loaded >= F.col("current_from"))
+                         & (F.col("current_until").isNull() | (loaded < F.col("current_until"))), "left")
+    return joined.select(*routes.columns, *[F.coalesce(f"airline_{c}", F.lit(MISSING)).alias(f"airline_{c}") for c in AS_LOADED])
+
+
 def current_airports(airports: DataFrame) -> DataFrame:
     """Each airport's latest exported record (by modifiedDate, then load date)."""
     return latest_records(airports, "airport_id")
@@ -107,3 +141,17 @@ def _route_equipment_changes_sql() -> str:
 
 
 ROUTE_EQUIPMENT_CHANGES_SQL = _route_equipment_changes_sql()
+
+
+def _routes_as_loaded_sql() -> str:
+    from skyroute.operators import sqlref
+    newest = ", ".join(f"l.{c} DESC NULLS LAST" for c in _AIRLINE_ORDER)
+    return sqlref.with_silver("routes", "airlines") + (
+        f", loads AS (SELECT DISTINCT airline_id AS t, {sqlref.as_integer('airline_id')} AS v, processDate AS d FROM silver_routes), "
+        f"best AS (SELECT t, d, l.* FROM loads JOIN silver_airlines l ON l.airline_id = v AND l.processDate <= d "
+        f"QUALIFY row_number() OVER (PARTITION BY t, d ORDER BY {newest}) = 1) "
+        "SELECT r.*, " + ", ".join(f"coalesce(b.{c}, 'NA') AS airline_{c}" for c in AS_LOADED)
+        + " FROM silver_routes r LEFT JOIN best b ON r.airline_id = b.t AND r.processDate = b.d")
+
+
+ROUTES_AS_LOADED_SQL = _routes_as_loaded_sql()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skyroute.functions.columns import present
 from skyroute.operators import components
+from skyroute.operators.analytics import airline_hub_airports
 from skyroute.plans.strategy import broadcast_max_rows
 from skyroute.session import checkpoint_root
 
@@ -182,6 +183,30 @@ def route_network_components(routes: DataFrame) -> DataFrame:
     return connected_components(*network_graph(routes))
 
 
+def hub_closure_impact(routes: DataFrame) -> DataFrame:
+    """Per airline: its busiest airport, and into how many groups its network falls before and after that one closes.
+
+    Directions don't matter.  A code that nothing links is a group of its own.  The
+    networks of all airlines, with and without their hubs, are parted in one run: a node is
+    an airport code of one airline in one of the two states.
+    """
+    hubs = airline_hub_airports(routes).select("airline", "hub_airport")
+    ends = [F.when(present(c), F.col(c)) for c in ("source_airport", "destination_airport")]
+    links = routes.select("airline", F.coalesce(*ends).alias("a"), F.coalesce(*reversed(ends)).alias("b")).where("a is not null").distinct()
+    # both ends stay nodes, also where only the other one closes
+    alone = links.select("airline", F.explode(F.array("a", "b")).alias("a")).select("airline", "a", F.col("a").alias("b"))
+    open_ = (F.col("a") != F.col("hub_airport")) & (F.col("b") != F.col("hub_airport"))
+    states = F.explode(F.when(open_, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before"))))
+    graph = links.unionByName(alone).distinct().join(hubs, "airline").select("airline", "a", "b", states.alias("state"))
+    edges = graph.select(*[F.struct("state", "airline", F.col(end).alias("code")).alias(name) for end, name in (("a", "src"), ("b", "dst"))])
+    groups = components.connected_components(edges).groupBy("component").agg(F.count(F.lit(1)).alias("codes"))
+    before, codes = F.col("component.state") == "before", F.col("codes")
+    impact = groups.groupBy(F.col("component.airline").alias("airline")).agg(
+        F.sum(F.when(before, codes)).alias("airports"), F.count_if(before).alias("groups_before"),
+        F.count_if(~before).alias("groups_after"), F.coalesce(F.max(F.when(~before, codes)), F.lit(0)).cast("bigint").alias("largest_after"))
+    return hubs.join(impact, "airline")
+
+
 def airport_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airport codes over the directed route graph."""
     return pagerank(*network_graph(routes), damping)

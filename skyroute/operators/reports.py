@@ -2,17 +2,22 @@
 
 ``airlines``, ``airports`` and ``routes`` below are silver tables: cleansed,
 deduplicated per load date and sanitized.  String comparisons are exact
-(case-sensitive, untrimmed).  Sorting is left to the caller
-(``order_report``), since gold tables are stored unordered.
+(case-sensitive, untrimmed).  Gold tables are stored unordered;
+``order_reports`` delivers them in their reading order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyroute.functions.columns import as_integer, equipment_tokens
 from skyroute.operators import sqlref
+from skyroute.operators.ordering import with_positions
 from skyroute.schemas import MISSING
 
 
@@ -167,10 +172,35 @@ def airline_fleet_size(routes: DataFrame, airlines: DataFrame) -> DataFrame:
         F.size("Airplane_IATA").cast("bigint").alias("Num_of_Airplanes"))
 
 
-def order_report(df: DataFrame, by: str, descending: bool = False) -> DataFrame:
-    """Global sort on one key with every other column as a tie-breaker."""
-    key = F.col(by).desc() if descending else F.col(by).asc()
-    return df.orderBy(key, *[c for c in df.columns if c != by])
+#: Reading order of the reports that have one: the column to sort by, and whether the largest comes first.
+READING_ORDER = {
+    "active_airlines": ("airline_id", False),
+    "airline_fleet_size": ("airline_id", False),
+    "airports_per_country": ("num_of_airports", True),
+    "airlines_per_country": ("num_of_airlines", True),
+    "aircraft_types_per_route": ("Num_of_Airplanes", False),
+    "high_altitude_airports": ("altitude", True),
+}
+
+
+def order_reports(tables: Mapping[str, DataFrame], order: Mapping[str, tuple[str, bool]] = READING_ORDER) -> DataFrame:
+    """Reports in their reading order: report, position (1, 2, ...) and fields, a row's values as text.
+
+    Numbers sort as numbers, text by code point.  Ties are ordered by the fields from
+    left to right, NULL first; identical rows take consecutive positions.  All reports are
+    sorted together by ranges, so no task has to sort a whole one.
+    """
+    def keyed(name: str, df: DataFrame) -> DataFrame:
+        by, descending = order[name]
+        text = isinstance(df.schema[by].dataType, T.StringType)
+        number = F.lit(None).cast("bigint") if text else F.col(by).cast("bigint")
+        return df.select(F.lit(name).alias("report"), (-number if descending else number).alias("number"),
+                         (F.col(by) if text else F.lit(None).cast("string")).alias("text"),
+                         F.array(*[F.col(c).cast("string") for c in df.columns]).alias("fields"))
+
+    rows = reduce(DataFrame.unionByName, [keyed(name, df) for name, df in tables.items()])
+    ordered = with_positions(rows, [F.col(c).asc() for c in ("number", "text", "fields")], "report")
+    return ordered.select("report", "position", "fields")
 
 
 # --- reference SQL ----------------------------------------------------------
@@ -227,3 +257,25 @@ _FLEET = _W("routes", "airlines") + (
 AIRLINE_FLEET_TYPES_SQL = _FLEET + "SELECT * FROM fleet"
 AIRLINE_FLEET_SIZE_SQL = _FLEET + (
     "SELECT airline_id, Airline_IATA, airline, len(Airplane_IATA)::BIGINT AS Num_of_Airplanes FROM fleet")
+
+
+def _ordered_reports_sql() -> str:
+    reports = {
+        "active_airlines": (ACTIVE_AIRLINES_SQL, "airline_id, name"),
+        "airline_fleet_size": (AIRLINE_FLEET_SIZE_SQL, "airline_id, Airline_IATA, airline, Num_of_Airplanes"),
+        "airports_per_country": (AIRPORTS_PER_COUNTRY_SQL, "country, num_of_airports"),
+        "airlines_per_country": (AIRLINES_PER_COUNTRY_SQL, "country, num_of_airlines"),
+        "aircraft_types_per_route": (AIRCRAFT_TYPES_PER_ROUTE_SQL, "source_airport_id, source_airport, destination_airport_id, "
+                                                                   "destination_airport, Num_of_Airplanes"),
+        "high_altitude_airports": (HIGH_ALTITUDE_AIRPORTS_SQL, "airport_id, name, city, country, altitude"),
+    }
+    parts = []
+    for name, (sql, columns) in reports.items():
+        by, descending = READING_ORDER[name]
+        texts = [f"{c}::VARCHAR" for c in columns.split(", ")]
+        order = ", ".join([f"{by} {'DESC' if descending else 'ASC'}", *(f"{t} ASC NULLS FIRST" for t in texts)])
+        parts.append(f"SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}) AS position, [{', '.join(texts)}] AS fields FROM ({sql})")
+    return " UNION ALL ".join(parts)
+
+
+ORDERED_REPORTS_SQL = _ordered_reports_sql()

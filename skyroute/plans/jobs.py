@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.operators import analytics, audit, cleansing, history, network, reports, resolution, watermark
+from skyroute.operators import analytics, audit, cleansing, history, neighbours, network, reports, resolution, watermark
 from skyroute.plans import date_counts, extract, parallel, zones
 from skyroute.schemas import PARTITION_COLUMN
 from skyroute.session import checkpoint_root, work_dir
@@ -303,6 +303,12 @@ def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_then_gold(spark, source_dir, "gold_incremental_load", ["IL", "IL"])
 
 
+def ordered_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold reports that have a reading order, in that order, each row with its position."""
+    jobs = (active_airlines, airline_fleet_size, airports_per_country, airlines_per_country, aircraft_types_per_route, high_altitude_airports)
+    return reports.order_reports({job.__name__: job(spark, source_dir) for job in jobs})
+
+
 COUNTED_LATER = dt.date(2024, 3, 1)
 
 
@@ -401,6 +407,21 @@ def current_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.current_airlines(bronze(spark, source_dir, "airlines"))
 
 
+def routes_as_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed routes with the airline record that was current when each was loaded."""
+    return history.routes_as_loaded(silver(spark, source_dir, "routes"), silver(spark, source_dir, "airlines"))
+
+
+def alternate_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three nearest other airports of every current airport."""
+    return neighbours.alternate_airports(cleansing.cleanse(current_airports(spark, source_dir), "airports"))
+
+
+def hub_closure_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each airline's network falls apart when its busiest airport closes."""
+    return network.hub_closure_impact(silver(spark, source_dir, "routes"))
+
+
 def route_equipment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load dates on which a cleansed route's set of aircraft codes changed."""
     return history.route_equipment_changes(silver(spark, source_dir, "routes"))

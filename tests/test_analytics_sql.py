@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyroute.operators import analytics, history, watermark
+from skyroute.operators import analytics, history, neighbours, reports, watermark
 from skyroute.plans import date_counts, jobs
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -24,6 +24,9 @@ CASES = [
     (jobs.ambiguous_route_ends, analytics.AMBIGUOUS_ROUTE_ENDS_SQL),
     (jobs.incremental_extract, watermark.INCREMENTAL_EXTRACT_SQL),
     (jobs.count_reports_by_load_date, date_counts.COUNT_GROWTH_SQL),
+    (jobs.routes_as_loaded, history.ROUTES_AS_LOADED_SQL),
+    (jobs.ordered_gold_reports, reports.ORDERED_REPORTS_SQL),
+    (jobs.alternate_airports, neighbours.ALTERNATE_AIRPORTS_SQL),
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
     (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),
