@@ -30,6 +30,11 @@ def latest_records(df: DataFrame, key: str, order_by: Sequence[str] = ("modified
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
+def current_rows(df: DataFrame, key: str) -> DataFrame:
+    """``latest_records``, and all rows without a ``key``: they have no identity to share."""
+    return latest_records(df, key).unionByName(df.where(F.col(key).isNull()))
+
+
 def current_from_date(df: DataFrame, key: str, order_by: Sequence[str] = ("modifiedDate", PARTITION_COLUMN)) -> DataFrame:
     """Which record of each ``key`` was current from which load date on.
 

@@ -15,7 +15,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyroute.plans.strategy import join_small, materialize
 from skyroute.schemas import LOAD_CONTROL, PARTITION_COLUMN
 from skyroute.sources import files
 
@@ -104,27 +103,24 @@ def incremental_extract(df: DataFrame, control: DataFrame, table: str, schema: s
     return changed_since(df, stored_mark(control, table, schema), column)
 
 
-def missed_by_watermark(routes: DataFrame) -> DataFrame:
-    """Per load date, rows a daily high-water-mark extract would never pick up.
+def with_missed_flag(routes: DataFrame) -> DataFrame:
+    """Route rows with ``missed``: whether a daily high-water-mark extract never picks the row up.
 
-    mark(D) is the largest ``modifiedDate`` loaded before date D.  A row
-    loaded on D is missed when its ``modifiedDate`` is NULL or not after
-    mark(D).  The running mark is a window over the per-date aggregate (one
-    row per load date), then joined back to the rows.
+    The mark of a load date is the largest ``modifiedDate`` loaded before it.  A row is
+    missed when its ``modifiedDate`` is NULL or not after the mark of its date.  Marks
+    come from one row per load date.
     """
-    per_day = routes.groupBy(PARTITION_COLUMN).agg(
-        F.count(F.lit(1)).alias("rows_loaded"), F.max("modifiedDate").alias("_max"))
-    earlier = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, -1)
-    marks = materialize(per_day.select(PARTITION_COLUMN, "rows_loaded",
-                                       F.max("_max").over(earlier).alias("_mark")))
-    late = F.col("_mark").isNotNull() & (F.col("modifiedDate").isNull()
-                                         | (F.col("modifiedDate") <= F.col("_mark")))
-    missed = (join_small(routes.select(PARTITION_COLUMN, "modifiedDate"),
-                         marks.select(PARTITION_COLUMN, "_mark"), [PARTITION_COLUMN])
-              .groupBy(PARTITION_COLUMN).agg(F.count_if(late).alias("rows_missed")))
-    return (marks.join(missed, PARTITION_COLUMN, "left")
-            .select(PARTITION_COLUMN, F.col("rows_loaded").cast("bigint").alias("rows_loaded"),
-                    F.coalesce("rows_missed", F.lit(0)).cast("bigint").alias("rows_missed")))
+    per_day = routes.groupBy(F.col(PARTITION_COLUMN).alias("_day")).agg(F.max("modifiedDate").alias("_max"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_day.select("_day", F.max("_max").over(earlier).alias("_mark"))
+    late = F.col("_mark").isNotNull() & (F.col("modifiedDate").isNull() | (F.col("modifiedDate") <= F.col("_mark")))
+    return routes.join(marks, F.col(PARTITION_COLUMN).eqNullSafe(F.col("_day"))).select(*routes.columns, late.alias("missed"))
+
+
+def missed_by_watermark(routes: DataFrame) -> DataFrame:
+    """Per load date, the rows loaded and those that a daily high-water-mark extract misses."""
+    return with_missed_flag(routes).groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("rows_loaded"), F.count_if("missed").alias("rows_missed"))
 
 
 # --- versioned control table ------------------------------------------------
@@ -170,6 +166,12 @@ INCREMENTAL_EXTRACT_SQL = (
     f"SELECT * FROM routes WHERE EXISTS (SELECT * FROM load_control WHERE {_ROUTES_DBO} AND waterMarkValue IS NULL) "
     f"OR modifiedDate > (SELECT min(waterMarkValue) FROM load_control WHERE {_ROUTES_DBO})")
 
+RECOVERED_ROWS_SQL = (
+    "WITH d AS (SELECT processDate, max(modifiedDate) AS m FROM routes GROUP BY processDate), "
+    "mk AS (SELECT processDate, max(m) OVER (ORDER BY processDate ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM d) "
+    "SELECT r.* REPLACE (DATE '2024-04-01' AS processDate) FROM routes r JOIN mk USING (processDate) "
+    "WHERE mark IS NOT NULL AND (modifiedDate IS NULL OR modifiedDate <= mark)")
+
 MISSED_BY_WATERMARK_SQL = (
     "WITH d AS (SELECT processDate, count(*) AS n, max(modifiedDate) AS m FROM routes GROUP BY processDate), "
     "mk AS (SELECT processDate, n, max(m) OVER (ORDER BY processDate ROWS BETWEEN UNBOUNDED PRECEDING "

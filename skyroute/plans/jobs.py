@@ -20,6 +20,7 @@ from skyroute.operators import analytics, audit, cleansing, history, neighbours,
 from skyroute.plans import date_counts, extract, parallel, zones
 from skyroute.schemas import PARTITION_COLUMN
 from skyroute.session import checkpoint_root, work_dir
+from skyroute.sources import landing
 from skyroute.sources.tables import read_source
 
 # Load time used by the audit-column jobs.
@@ -303,6 +304,29 @@ def gold_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _silver_then_gold(spark, source_dir, "gold_incremental_load", ["IL", "IL"])
 
 
+def current_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fourteen gold tables over current airlines and airports, so that an updated record counts once."""
+    z = run_zones(spark, "current_gold_reports")
+    checkpoint_root(spark)
+    current = {t: history.current_rows(bronze(spark, source_dir, t), key) for t, key in (("airlines", "airline_id"), ("airports", "airport_id"))}
+    tables = {t: cleansing.cleanse(df, t).checkpoint() for t, df in (current | {"routes": bronze(spark, source_dir, "routes")}).items()}
+    zones.publish_gold(spark, tables, z, "FL")
+    return zones.gold_totals(spark, z)
+
+
+RETRACTED = dt.date(2024, 2, 10)
+
+
+def retract_load_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all zones, then take one load date back out of them."""
+    z = run_zones(spark, "retract_load_date")
+    for table, df in sources(spark, source_dir).items():
+        landing.write_bronze(df.withColumn(landing.LOAD_ID, F.lit("all")), z.bronze, table)
+    zones.refresh_silver(spark, z)
+    zones.refresh_gold(spark, z)
+    return zones.retract_load_date(spark, z, RETRACTED)
+
+
 def ordered_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The gold reports that have a reading order, in that order, each row with its position."""
     jobs = (active_airlines, airline_fleet_size, airports_per_country, airlines_per_country, aircraft_types_per_route, high_altitude_airports)

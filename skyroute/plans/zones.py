@@ -10,6 +10,7 @@ per report, replaced (load type ``FL``) or appended to (``IL``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyroute.operators import cleansing, reports, resolution
+from skyroute.operators import cleansing, reports, resolution, sqlref
 from skyroute.operators.profiling import column_profile
 from skyroute.plans import parallel
 from skyroute.schemas import PARTITION_COLUMN
@@ -233,6 +234,18 @@ def gold_counts(spark: SparkSession, zones: Zones) -> DataFrame:
     return out
 
 
+def zone_counts(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Rows of every stored table: zone, table_name, row_count."""
+    stored = [t for t in SOURCE_TABLES if files.exists(spark, f"{zones.bronze}/{t}")]
+    if not stored:
+        return spark.createDataFrame([], "zone string, table_name string, row_count bigint")
+    tables = [("bronze", zones.bronze_db, t) for t in stored] + [("silver", zones.silver_db, t) for t in stored] + [
+        ("gold", zones.gold_db, t) for t in GOLD_REPORTS]
+    return reduce(DataFrame.unionByName, [
+        catalog.read_table(spark, db, t).agg(F.lit(zone).alias("zone"), F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for zone, db, t in tables])
+
+
 def daily_refresh(spark: SparkSession, zones: Zones, run_date: dt.date,
                   load_type: str = "FL") -> DataFrame:
     """Landing -> bronze -> silver -> gold for one day's landing files.
@@ -247,39 +260,112 @@ def daily_refresh(spark: SparkSession, zones: Zones, run_date: dt.date,
     if load_type not in catalog.LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
     landing.ingest_landing(spark, zones.landing, zones.bronze, run_date, zones.fmt)
-    bronze = read_stored_bronze(spark, zones)
-    if not bronze:
+    if not refresh_silver(spark, zones):
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    rows = {(t, r[0]): r["count"] for t in bronze
-            for r in bronze[t].groupBy(PARTITION_COLUMN).count().collect()}
-    waiting = {k: n for k, n in rows.items() if _progress(spark, zones, "silver").get(k) != n}
+    refresh_gold(spark, zones, load_type)
+    return gold_counts(spark, zones)
+
+
+#: Bronze rows per table and load date.
+DateRows = dict[tuple[str, dt.date], int]
+
+
+def _bronze_rows(bronze: dict[str, DataFrame]) -> DateRows:
+    return {(t, r[0]): r["count"] for t, df in bronze.items() for r in df.groupBy(PARTITION_COLUMN).count().collect()}
+
+
+def refresh_silver(spark: SparkSession, zones: Zones) -> bool:
+    """Recompute the silver dates whose bronze rows changed since; False while bronze holds no table."""
+    bronze = read_stored_bronze(spark, zones)
+    rows, known = _bronze_rows(bronze), _progress(spark, zones, "silver")
+    waiting = {k: n for k, n in rows.items() if known.get(k) != n}
+    dates = {t: [d for name, d in waiting if name == t] for t in bronze}
     if waiting:
-        dates = {t: [d for name, d in waiting if name == t] for t in bronze}
         bronze_to_silver(spark, {t: bronze[t].where(F.col(PARTITION_COLUMN).isin(d)) for t, d in dates.items() if d}, zones)
         _record(spark, zones, "silver", waiting)
-    unpublished = {k: n for k, n in rows.items() if _progress(spark, zones, "gold").get(k) != n}
-    if not unpublished:
-        return gold_counts(spark, zones)
-    counts = publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, load_type)
-    _record(spark, zones, "gold", unpublished)
-    return counts
+    return bool(bronze)
+
 
+def refresh_gold(spark: SparkSession, zones: Zones, load_type: str = "FL") -> None:
+    """Publish the gold reports if silver took in anything since they were last published."""
+    silver, known = _progress(spark, zones, "silver"), _progress(spark, zones, "gold")
+    unpublished = {k: n for k, n in silver.items() if known.get(k) != n}
+    if unpublished:
+        publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, load_type)
+        _record(spark, zones, "gold", unpublished)
 
-PROGRESS = "table_name string, load_date date, bronze_rows bigint"
 
+PROGRESS = "table_name string, load_date date, bronze_rows bigint, turn bigint"
 
-def _progress(spark: SparkSession, zones: Zones, stage: str) -> dict[tuple[str, dt.date], int]:
-    """Bronze rows that a stage has taken in, per table and load date (one record per day of loads)."""
+
+def _progress(spark: SparkSession, zones: Zones, stage: str) -> DateRows:
+    """The bronze rows that a stage last took in, per table and load date."""
     path = zones.progress(stage)
     if not files.exists(spark, path):
         return {}
-    latest = spark.read.schema(PROGRESS).parquet(path).groupBy("table_name", "load_date").agg(F.max("bronze_rows").alias("n"))
+    latest = spark.read.schema(PROGRESS).parquet(path).groupBy("table_name", "load_date").agg(F.max_by("bronze_rows", "turn").alias("n"))
     return {(r["table_name"], r["load_date"]): r["n"] for r in latest.collect()}
 
 
-def _record(spark: SparkSession, zones: Zones, stage: str, rows: dict[tuple[str, dt.date], int]) -> None:
-    (spark.createDataFrame([(t, d, n) for (t, d), n in rows.items()], PROGRESS)
-     .coalesce(1).write.mode("append").parquet(zones.progress(stage)))
+def _record(spark: SparkSession, zones: Zones, stage: str, rows: DateRows) -> None:
+    """Add what a stage has taken in; of several records for a date the last one counts."""
+    path = zones.progress(stage)
+    last = spark.read.schema(PROGRESS).parquet(path).agg(F.max("turn")).first()[0] if files.exists(spark, path) else None
+    (spark.createDataFrame([(t, d, n, (last or 0) + 1) for (t, d), n in rows.items()], PROGRESS)
+     .coalesce(1).write.mode("append").parquet(path))
+
+
+def retract_load_date(spark: SparkSession, zones: Zones, date: dt.date) -> DataFrame:
+    """Take a load date back out of bronze and silver and publish gold as if it had never arrived.
+
+    Silver dates depend on their own bronze rows only, so no other date is touched.
+    Returns one row per table: zone, table_name, rows_before and rows_after.  A date that
+    was never loaded changes nothing.
+    """
+    before = {(r["zone"], r["table_name"]): r["row_count"] for r in zone_counts(spark, zones).collect()}
+    stored = [(db, t) for zone, db in (("bronze", zones.bronze_db), ("silver", zones.silver_db)) for z, t in before if z == zone]
+    parallel.run_all([lambda db=db, t=t: catalog.empty_partitions(spark, db, t, PARTITION_COLUMN, [date]) for db, t in stored])
+    for stage in ("silver", "gold"):
+        known = _progress(spark, zones, stage)
+        gone = {(t, d): 0 for t, d in known if d == date}
+        if gone:  # the same number of rows may be delivered anew
+            _record(spark, zones, stage, gone)
+    publish_gold(spark, read_silver(spark, zones, GOLD_SOURCES), zones, "FL")
+    after = [(*r, before[r["zone"], r["table_name"]]) for r in zone_counts(spark, zones).collect()]
+    return spark.createDataFrame([(zone, t, was, now) for zone, t, now, was in after],
+                                 "zone string, table_name string, rows_before bigint, rows_after bigint")
+
+
+def recover_missed_rows(spark: SparkSession, source: DataFrame, table: str, zones: Zones, on: dt.date) -> DataFrame:
+    """Append to a bronze table the records of its source that it lacks, with load date ``on``; returns them.
+
+    Records compare on all columns of ``source``.  One that the source holds n times and
+    bronze m times is appended n - m times, so a second run finds nothing.
+    """
+    held = landing.read_bronze(spark, zones.bronze, table, zones.fmt).select(*source.columns)
+    load_id = f"recovered-{uuid.uuid4().hex}"
+    missing = source.exceptAll(held).withColumns({PARTITION_COLUMN: F.lit(on), landing.LOAD_ID: F.lit(load_id)})
+    landing.write_bronze(missing, zones.bronze, table, zones.fmt)
+    register_bronze(spark, zones, table)
+    return catalog.read_table(spark, zones.bronze_db, table).where(F.col(landing.LOAD_ID) == load_id).select(*source.columns, PARTITION_COLUMN)
+
+
+#: The column of a gold table that counts something, where it has one.
+COUNT_COLUMNS = {
+    "num_flights": "num_of_flights", "num_active_airlines": "Num_of_Active_Airlines", "airline_num_airplanes": "Num_of_Airplanes",
+    "num_airplanes_route": "Num_of_Airplanes", "countrywise_num_airports": "num_of_airports",
+    "countrywise_num_airlines": "num_of_airlines", "num_routes_airport": "count",
+}
+
+
+def gold_totals(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Rows of every gold table and the sum of its count column (NULL without one): table_name, row_count, total."""
+    def total(name: str):
+        return F.coalesce(F.sum(COUNT_COLUMNS[name]), F.lit(0)) if name in COUNT_COLUMNS else F.lit(None)
+    return reduce(DataFrame.unionByName, [
+        catalog.read_table(spark, zones.gold_db, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                                                           total(name).cast("bigint").alias("total"))
+        for name in GOLD_REPORTS])
 
 
 # --- reference SQL ----------------------------------------------------------
@@ -316,5 +402,34 @@ def gold_counts_sql(times: int = 1, prefix: str = "") -> str:
     return " UNION ALL ".join(parts)
 
 
+def _without_date_sql(date: str) -> str:
+    """Rows of every table before and after a load date is taken out."""
+    kept = ", ".join(f"{t} AS (SELECT * FROM {t} WHERE processDate <> DATE '{date}')" for t in SOURCE_TABLES)
+    parts = [f"SELECT 'bronze' AS zone, '{t}' AS table_name, count(*) AS rows_before, count(*) FILTER (WHERE processDate <> DATE '{date}') "
+             f"AS rows_after FROM {t}" for t in SOURCE_TABLES]
+    parts += [f"SELECT 'silver', '{t}', count(*), count(*) FILTER (WHERE processDate <> DATE '{date}') FROM "
+              f"({sqlref.with_silver(t)} SELECT * FROM silver_{t})" for t in SOURCE_TABLES]
+    parts.append(f"SELECT 'gold', table_name, b.row_count, a.row_count FROM ({gold_counts_sql()}) b JOIN ({gold_counts_sql(prefix=kept)}) a "
+                 "USING (table_name)")
+    return " UNION ALL ".join(parts)
+
+
+RETRACT_LOAD_DATE_SQL = _without_date_sql("2024-02-10")
+
+
+def _current_gold_sql() -> str:
+    """Gold tables over current airlines and airports; rows without an ID are all current."""
+    from skyroute.operators.history import CURRENT_AIRLINES_SQL, CURRENT_AIRPORTS_SQL
+    current = (f"airlines AS (({CURRENT_AIRLINES_SQL}) UNION ALL SELECT * FROM airlines WHERE airline_id IS NULL), "
+               f"airports AS (({CURRENT_AIRPORTS_SQL}) UNION ALL SELECT * FROM airports WHERE airport_id IS NULL)")
+    parts = []
+    for name, sql in GOLD_REPORT_SQL.items():
+        total = f'coalesce(sum("{COUNT_COLUMNS[name]}"), 0)' if name in COUNT_COLUMNS else "NULL"
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS row_count, {total}::BIGINT AS total "
+                     f"FROM (WITH {current}, {sql[len('WITH '):]})")
+    return " UNION ALL ".join(parts)
+
+
+CURRENT_GOLD_SQL = _current_gold_sql()
 GOLD_FULL_LOAD_SQL = gold_counts_sql(1)
 GOLD_INCREMENTAL_LOAD_SQL = gold_counts_sql(2)

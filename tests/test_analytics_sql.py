@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from skyroute.operators import analytics, history, neighbours, reports, watermark
-from skyroute.plans import date_counts, jobs
+from skyroute.plans import date_counts, jobs, zones
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -27,6 +27,8 @@ CASES = [
     (jobs.routes_as_loaded, history.ROUTES_AS_LOADED_SQL),
     (jobs.ordered_gold_reports, reports.ORDERED_REPORTS_SQL),
     (jobs.alternate_airports, neighbours.ALTERNATE_AIRPORTS_SQL),
+    (jobs.missed_by_watermark, watermark.MISSED_BY_WATERMARK_SQL),
+    (jobs.current_gold_reports, zones.CURRENT_GOLD_SQL),
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
     (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),

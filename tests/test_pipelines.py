@@ -18,7 +18,7 @@ from skyroute.schemas import AIRLINES, ROUTES
 from skyroute.sources import catalog, files, landing
 from skyroute.streaming import loads
 from tests.compare import assert_same, rows_of_spark
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 
 RUN = dt.date(2024, 4, 1)
 
@@ -357,3 +357,50 @@ def test_control_rows_keep_their_own_marks(spark):
     new = [("routes", "modifiedDate", old, dt.datetime(2024, 1, 1)), ("routes", "createdDate", None, dt.datetime(2030, 1, 1))]
     got = watermark.advance_rows(spark.createDataFrame(rows, LOAD_CONTROL), "dbo", new).collect()
     assert {r["watermarkColName"]: (r["Status"], r["waterMarkValue"].year) for r in got} == {"modifiedDate": ("PR", 2024), "createdDate": ("PR", 2030)}
+
+
+def _all_tables(spark, z):
+    return {(db, t): _bag(catalog.read_table(spark, db, t)) for db, tables in
+            ((z.silver_db, zones.SOURCE_TABLES), (z.gold_db, zones.GOLD_REPORTS)) for t in tables} | {
+        ("bronze", t): _bag(landing.read_bronze(spark, z.bronze, t)) for t in zones.SOURCE_TABLES}
+
+
+def test_retracted_date_leaves_no_trace_and_can_be_delivered_again(spark):
+    source_dir, date = data_dir("sf0.001"), dt.date(2024, 2, 10)
+    bronze = jobs.sources(spark, source_dir)
+    with_date, without = jobs.run_zones(spark, "test_retract"), jobs.run_zones(spark, "test_never_loaded")
+    for z, rows in ((with_date, bronze), (without, {t: df.where(F.col("processDate") != date) for t, df in bronze.items()})):
+        for table, df in rows.items():
+            landing.write_bronze(df.withColumn("load_id", F.lit("all")), z.bronze, table)
+        assert zones.refresh_silver(spark, z)
+        zones.refresh_gold(spark, z)
+    full = _all_tables(spark, with_date)
+    changed = zones.retract_load_date(spark, with_date, date).collect()
+    assert len(changed) == 22 and any(r["rows_before"] > r["rows_after"] for r in changed)
+    want = _all_tables(spark, without)
+    assert list(_all_tables(spark, with_date).values()) == list(want.values())
+    again = zones.retract_load_date(spark, with_date, date).collect()
+    assert all(r["rows_before"] == r["rows_after"] for r in again)
+    for table, df in bronze.items():
+        landing.write_bronze(df.where(F.col("processDate") == date).withColumn("load_id", F.lit("again")), with_date.bronze, table)
+    zones.refresh_silver(spark, with_date)
+    zones.refresh_gold(spark, with_date)
+    assert _all_tables(spark, with_date) == full
+
+
+def test_recovery_counts_repeated_records(spark):
+    z = jobs.run_zones(spark, "test_recover")
+    source = _routes_df(spark).drop("processDate")
+    source = source.union(source).union(source)
+    held = source.limit(4).withColumns({"processDate": F.lit(dt.date(2024, 1, 3)), "load_id": F.lit("a")})
+    landing.write_bronze(held, z.bronze, "routes")
+    assert zones.recover_missed_rows(spark, source, "routes", z, RUN).count() == source.count() - 4
+    assert _bag(landing.read_bronze(spark, z.bronze, "routes").drop("processDate")) == _bag(source)
+    assert zones.recover_missed_rows(spark, source, "routes", z, RUN).count() == 0
+
+
+def test_progress_follows_the_last_record(spark):
+    z, key = jobs.run_zones(spark, "test_progress"), ("routes", dt.date(2024, 1, 1))
+    for rows in (100, 90):
+        zones._record(spark, z, "silver", {key: rows})
+    assert zones._progress(spark, z, "silver") == {key: 90}
