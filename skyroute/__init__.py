@@ -15,8 +15,7 @@ Subpackages:
   resolution, reports, network measures, audits, watermarks).
 * ``sources`` - readers and writers (bronze tables, landing CSV files,
   external catalog tables, versioned control tables).
-* ``plans`` - multi-stage jobs (landing -> bronze -> silver -> gold) and
-  join strategy helpers.
+* ``plans`` - multi-stage jobs (landing -> bronze -> silver -> gold).
 * ``streaming`` - Structured Streaming jobs for the same loads.
 """
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from skyroute.functions.columns import as_integer, equipment_tokens, haversine_km, present
 from skyroute.operators import sqlref
 from skyroute.operators.resolution import ENDS, code_key, id_key, airport_lookup, resolve_both_ends
-from skyroute.plans.strategy import join_small, materialize
 
 END_COLUMNS = ["source_airport", "source_airport_id", "destination_airport", "destination_airport_id"]
 
@@ -152,8 +151,7 @@ def routes_per_airline(routes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"))
     per = pairs.groupBy("airline").agg(F.sum("_n").cast("bigint").alias("route_rows"),
                                        F.count(F.lit(1)).alias("distinct_pairs"))
-    # one row per airline code: the global total is a small single-partition window
-    total = F.sum("route_rows").over(Window.partitionBy())
+    total = per.agg(F.sum("route_rows")).scalar()
     return per.withColumn("share", F.col("route_rows") / total)
 
 
@@ -215,15 +213,14 @@ def approx_aircraft_types_per_route(routes: DataFrame) -> DataFrame:
 def end_resolution_flags(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct end combinations of ``routes`` with ``source_ok``/``destination_ok``
     telling whether each end matches at least one airport row."""
-    # distinct end combinations, computed once: both ends and the final join read them
-    combos = materialize(routes.select(*END_COLUMNS).distinct())
+    combos = routes.select(*END_COLUMNS).distinct()
     keys = airport_lookup(airports, {}).select("_key").distinct()
     out = combos
     for end, (code_col, id_col) in ENDS.items():
         exploded = (combos.select(*END_COLUMNS, F.explode(F.array(
             code_key(F.col(code_col)), id_key(as_integer(F.col(id_col))))).alias("_key"))
             .where(F.col("_key").isNotNull()))
-        matched = (join_small(exploded, keys, ["_key"], "inner").select(*END_COLUMNS).distinct()
+        matched = (exploded.join(keys, "_key").select(*END_COLUMNS).distinct()
                    .withColumn(f"{end}_ok", F.lit(True)))
         out = out.join(matched, END_COLUMNS, "left")
     return out.select(*END_COLUMNS, *[F.coalesce(f"{e}_ok", F.lit(False)).alias(f"{e}_ok") for e in ENDS])
@@ -232,11 +229,10 @@ def end_resolution_flags(routes: DataFrame, airports: DataFrame) -> DataFrame:
 def unresolved_routes(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """Route rows with at least one end matching no airport, and which end."""
     flags = end_resolution_flags(routes, airports).where(~(F.col("source_ok") & F.col("destination_ok")))
-    flags = materialize(flags.select(
+    flags = flags.select(
         *END_COLUMNS, F.when(~F.col("source_ok") & ~F.col("destination_ok"), "both")
-        .when(~F.col("source_ok"), "source").otherwise("destination").alias("unresolved_end")))
-    joined = join_small(routes, flags, END_COLUMNS, "inner")
-    return joined.select(*routes.columns, "unresolved_end")
+        .when(~F.col("source_ok"), "source").otherwise("destination").alias("unresolved_end"))
+    return routes.join(flags, END_COLUMNS).select(*routes.columns, "unresolved_end")
 
 
 def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
@@ -244,8 +240,8 @@ def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
 
     The end is ambiguous when some airport carries its code, its ID names an
     existing airport, and no airport with the code has that ID.  Airports without
-    an ID carry codes too; they add nothing to ``code_airport_ids``.  Decided once per distinct (code, ID) pair, then joined back to the
-    route ends.
+    an ID carry codes too; they add nothing to ``code_airport_ids``.  Decided once
+    per distinct (code, ID) pair, then joined back to the route ends.
     """
     ends = routes.select("airline", F.explode(F.array(
         F.struct(F.lit("source").alias("end"), F.col("source_airport").alias("airport_code"),
@@ -258,12 +254,11 @@ def ambiguous_route_ends(routes: DataFrame, airports: DataFrame) -> DataFrame:
                 .agg(F.sort_array(F.collect_set("airport_id")).alias("code_airport_ids")))
     known = airports.select(F.col("airport_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     pairs = ends.select("airport_code", "airport_id").distinct().where(present("airport_code"))
-    amb = materialize(pairs.join(code_ids, "airport_code")
-                      .join(known, as_integer(F.col("airport_id")) == F.col("_id"))
-                      .where(~F.array_contains("code_airport_ids", F.col("_id")))
-                      .select("airport_code", "airport_id", "code_airport_ids"))
-    joined = join_small(ends, amb, ["airport_code", "airport_id"], "inner")
-    return joined.select("airline", "end", "airport_code", "airport_id", "code_airport_ids")
+    ambiguous = (pairs.join(code_ids, "airport_code")
+                 .join(known, as_integer(F.col("airport_id")) == F.col("_id"))
+                 .where(~F.array_contains("code_airport_ids", F.col("_id")))
+                 .select("airport_code", "airport_id", "code_airport_ids"))
+    return ends.join(ambiguous, ["airport_code", "airport_id"]).select("airline", "end", "airport_code", "airport_id", "code_airport_ids")
 
 
 # --- reference SQL ----------------------------------------------------------

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from skyroute.functions.columns import present
 from skyroute.operators import components
 from skyroute.operators.analytics import airline_hub_airports
-from skyroute.plans.strategy import broadcast_max_rows
 from skyroute.session import checkpoint_root
 
 
@@ -96,7 +95,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "airport string, rank double")
-    small_state = n <= broadcast_max_rows(spark)
     out_deg = edges.groupBy(F.col("src").alias("airport")).agg(F.count(F.lit(1)).alias("_deg"))
     links = _checkpoint(edges.join(out_deg.withColumnRenamed("airport", "src"), "src")
                         .select("src", "dst", "_deg"))
@@ -106,8 +104,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                                 F.lit(1.0 / n).alias("rank")))
     for done in range(1, max_rounds + 1):
         senders = state.select(F.col("airport").alias("src"), "rank")
-        if small_state:
-            senders = F.broadcast(senders)
         inflow = (links.join(senders, "src")
                   .groupBy(F.col("dst").alias("airport"))
                   .agg(F.sum(F.col("rank") / F.col("_deg")).alias("_in")))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from skyroute.functions.columns import as_integer, haversine_km, present
 from skyroute.operators import sqlref
-from skyroute.plans.strategy import fits_broadcast, join_small
 
 ENDS = {
     "source": ("source_airport", "source_airport_id"),
@@ -55,14 +54,14 @@ def airport_lookup(airports: DataFrame, columns: Mapping[str, str],
             .where(F.col("_key").isNotNull()))
 
 
-def _join_end(routes: DataFrame, lookup: DataFrame, end: str, lookup_fits: bool | None,
+def _join_end(routes: DataFrame, lookup: DataFrame, end: str,
               match_placeholders: bool = False) -> DataFrame:
     """Route rows joined with the lookup rows matching one end (see module docstring)."""
     code_col, id_col = ENDS[end]
     code = F.col(code_col)
     keys = F.array(code_key(code, match_placeholders), id_key(as_integer(F.col(id_col))))
     exploded = routes.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull())
-    joined = join_small(exploded, lookup, ["_key"], "inner", small_fits=lookup_fits)
+    joined = exploded.join(lookup, "_key")
     usable = code.isNotNull() if match_placeholders else present(code)
     same_airport_by_code = usable & F.coalesce(code == F.col("_iata"), F.lit(False))
     keep = F.col("_key").startswith("c:") | ~same_airport_by_code
@@ -79,7 +78,7 @@ def resolve_end(routes: DataFrame, airports: DataFrame, end: str,
     multiplies rows quadratically; by default only present codes match.
     """
     lookup = airport_lookup(airports, columns, match_placeholders)
-    return _join_end(routes, lookup, end, None, match_placeholders)
+    return _join_end(routes, lookup, end, match_placeholders)
 
 
 def resolve_both_ends(routes: DataFrame, airports: DataFrame,
@@ -88,18 +87,18 @@ def resolve_both_ends(routes: DataFrame, airports: DataFrame,
                       match_placeholders: bool = False) -> DataFrame:
     """One row per (route row, matching source airport, matching destination airport).
 
-    Both ends join the same airport lookup, so its size is checked once and
-    adaptive execution can reuse one broadcast for both joins.
+    Both ends join the same airport lookup, so one broadcast can serve both
+    joins.  Where the airports are too many for that, adaptive execution splits
+    the routes of a busy hub over several tasks.
     """
     needed = {**source_columns, **destination_columns}.values()
     generic = {f"_a{i}": src for i, src in enumerate(dict.fromkeys(needed))}
     lookup = airport_lookup(airports, generic, match_placeholders)
-    fits = fits_broadcast(lookup)
     back = {v: k for k, v in generic.items()}
-    src = _join_end(routes, lookup, "source", fits, match_placeholders)
+    src = _join_end(routes, lookup, "source", match_placeholders)
     src = src.select(*[c for c in src.columns if c not in generic],
                      *[F.col(back[a]).alias(out) for out, a in source_columns.items()])
-    dst = _join_end(src, lookup, "destination", fits, match_placeholders)
+    dst = _join_end(src, lookup, "destination", match_placeholders)
     return dst.select(*[c for c in dst.columns if c not in generic],
                       *[F.col(back[a]).alias(out) for out, a in destination_columns.items()])
 

@@ -1 +1 @@
-"""Multi-stage jobs (landing -> bronze -> silver -> gold) and join strategy."""
+"""Multi-stage jobs (landing -> bronze -> silver -> gold)."""
