@@ -160,6 +160,28 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
     links reach.  Texts without a word, absent ones included, link with nothing.
     Rows with an absent ``doc_id`` take part but name a component only if none of its rows has an id.
     """
+    grouped = similar_rows(docs, size, similarity)
+    smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (grouped.join(smallest, "component", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_similar(docs: DataFrame, size: int = WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """``docs`` with one row of every group of similar texts: that with the smallest ``doc_id``, an absent one last.
+
+    Rows are told apart by id and text, so a text that shares its id with a near copy
+    stays.  Rows equal in both count as one: all of them stay or go.  Texts without a word stay.
+    """
+    rows = similar_rows(docs, size, similarity).where("component is not null").select(
+        "component", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("row"))
+    first = rows.groupBy("component").agg(F.min("row").alias("first"))
+    later = rows.join(first, "component").where("not (row <=> first)").select("row.doc_id", "row.text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(later["doc_id"]) & (F.xxhash64(whole_text(docs["text"])) == later["text_hash"])
+    return docs.join(later, same, "left_anti")
+
+
+def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, n (shingles) and component, which rows that links connect share; NULL without a word."""
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
 
@@ -238,11 +260,8 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, similarity: int = SIMILA
                  .where("agree >= least").select("id", "pivot").distinct())
         places = _joined(places, links(measured(pairs, f"distances-{turn}")))
 
-    grouped = sketches.select("doc_id", "n", "digest").join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
-        "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))
-    smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (grouped.join(smallest, "component", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    return sketches.join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
+        "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

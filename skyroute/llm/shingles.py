@@ -36,7 +36,7 @@ INVERSE = _powers(pow(int(BASE), -1, 1 << 64), PIECE)
 
 
 def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The text in pieces of bounded size, cut at blanks (a longer word is cut by size)."""
+    """The text in pieces of bounded size, cut behind blanks; a piece without a blank is part of a longer word."""
     at = 0
     while len(data) - at > PIECE:
         blanks = np.flatnonzero(IS_BLANK[data[at:at + PIECE]])
@@ -46,17 +46,33 @@ def _pieces(data: np.ndarray) -> Iterator[np.ndarray]:
     yield data[at:]
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _word_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a piece start, their lengths, and the sum over each word of its bytes' numbers times powers of ``BASE``."""
     word = np.concatenate(([False], ~IS_BLANK[data], [False]))
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(VALUES[data] * POWERS[:len(data)], dtype=np.uint64)))
-    return mix((sums[ends] - sums[starts]) * INVERSE[np.minimum(starts, PIECE - 1)] + (ends - starts).astype(np.uint64))
+    return starts, (ends - starts).astype(np.uint64), (sums[ends] - sums[starts]) * INVERSE[np.minimum(starts, PIECE - 1)]
 
 
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word ``[^\\x20\\x09-\\x0D]+`` of a text, A-Z read as a-z."""
-    return np.concatenate([_piece_hashes(p) for p in _pieces(np.frombuffer(text.encode(), np.uint8))])
+    found, begun, length = [], 0, 0  # sum and length of a word that earlier pieces began
+    for piece in _pieces(np.frombuffer(text.encode(), np.uint8)):
+        starts, lengths, sums = _word_sums(piece)
+        if length and not (len(starts) and starts[0] == 0):
+            lengths, sums = np.insert(lengths, 0, length), np.insert(sums, 0, np.uint64(begun))
+        elif length:
+            sums[0] = (begun + int(sums[0]) * pow(int(BASE), length, 1 << 64)) % (1 << 64)
+            lengths[0] += U(length)
+        begun = length = 0
+        if len(piece) == PIECE and len(starts) == 1 and starts[0] == 0 and not IS_BLANK[piece[-1]]:
+            begun, length = int(sums[0]), int(lengths[0])
+        else:
+            found.append(mix(sums + lengths))
+    if length:
+        found.append(mix(np.array([begun], np.uint64) + U(length)))
+    return np.concatenate(found)
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:

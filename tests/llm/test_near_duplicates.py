@@ -8,6 +8,7 @@ import re
 import pytest
 
 from skyroute.llm import near_duplicates
+from skyroute.llm.shingles import word_hashes
 from skyroute.operators.components import connected_components
 from tests.conftest import data_dir
 
@@ -83,6 +84,29 @@ def test_documents_match_all_pairs(spark):
     assert result(near_duplicates.document_near_duplicates(spark, folder)) == expected(rows, 3, 90)
 
 
+def test_a_word_longer_than_a_piece_is_one_word():
+    long = "Ab" * (3 << 18)  # 1.5 MB
+    for text in (f"{long} b c", f"a {long} c", f"{long}", f"{long} {long[:-1]} x", "a" * (1 << 20) + " b"):
+        hashes = word_hashes(text)
+        assert len(hashes) == len(text.split())
+    assert list(word_hashes(f"x {long} y")) == [*word_hashes("x"), *word_hashes(long.lower()), *word_hashes("y")]
+    assert word_hashes(long)[0] != word_hashes(long[:-1])[0]
+
+
+def test_one_row_of_a_group_stays_whatever_its_id(spark):
+    # Made-up texts: near copies with their own, the same or no id; a clean text shares an id with a copy.
+    text = [f"w{i}" for i in range(100)]
+    copies = [" ".join([*text[:i], "x", *text[i + 1:]]) for i in (5, 50, 95)]
+    clean = " ".join(f"c{i}" for i in range(50))
+    rows = [(4, " ".join(text)), (7, copies[0]), (7, clean), (None, copies[1]), (4, copies[2]), (8, ""), (9, None), (None, "alone")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, component string")
+    kept = near_duplicates.keep_one_similar(docs)
+    assert kept.columns == docs.columns
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    group = [row for row in got if row[1] in (" ".join(text), copies[2])]
+    assert len(group) == 1 and sorted(map(str, got)) == sorted(map(str, [*group, (7, clean), (8, ""), (9, None), (None, "alone")]))
+
+
 def test_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
