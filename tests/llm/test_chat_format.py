@@ -35,6 +35,33 @@ def test_links_order_and_problems(spark):
     assert link_tool_calls(spark.createDataFrame([], COLUMNS), tools).count() == 0
 
 
+def test_order_puts_results_between_their_calls_and_users(spark):
+    # A made-up chat, one without an id: calls use later results, in chains and in pairs; other calls stay where they are.
+    use = lambda *ids: json.dumps({"q": [{"$result": i} for i in ids]})
+    uses = {"a": ["e"], "b": ["a", "c"], "c": [], "d": ["b"], "e": ["f"], "f": [], "g": ["c"], "h": ["b", "g"]}
+    rows = [(None, 2 * i, "assistant", "", call, "find", use(*uses[call])) for i, call in enumerate(uses)]
+    rows += [(None, 2 * i + 1, "tool", "", call, None, None) for i, call in enumerate(uses)]
+    rows += [(None, 30, "assistant", "", "x", "find", use("y")), (None, 31, "tool", "", "x", None, None), (None, 32, "assistant", "", "z", "find", use("x"))]
+    tools = spark.createDataFrame([("find", '{"properties":{"q":{"type":["array","null"]}}}')], "tool string, schema string")
+    found = link_tool_calls(spark.createDataFrame(rows, COLUMNS), tools).collect()
+    order = sorted((r for r in found if r.depth is not None), key=lambda r: (r.after_turn, r.depth, r.is_result, r.turn))
+    at = {(r.call_id, r.is_result): i for i, r in enumerate(order)}
+    assert all(at[call, False] < at[call, True] for call in uses)
+    assert all(at[used, True] < at[call, False] for call, those in uses.items() for used in those)
+    assert {r.call_id for r in found if r.problem} == {"x", "z"}
+    assert [r.after_turn for r in found if (r.call_id, r.is_result) == ("c", False)] == [4]
+
+
+def test_nested_schemas():
+    rules = json.dumps({"properties": {"mode": {"enum": ["fast", 1]}, "at": {"type": ["string", "null"]}, "to": {
+        "type": "object", "properties": {"x": {"type": "integer"}}, "required": ["x"]}, "all": {"type": "array", "items": {"type": "number"}}}})
+    good = {"mode": 1, "at": None, "to": {"x": 1}, "all": [1, 2.5, {"$result": "c"}]}
+    assert problem(json.dumps(good), rules) is None
+    for change, said in (({"mode": "slow"}, "mode is none of the allowed values"), ({"at": 3}, "at is no string or null"), ({"to": {}}, "missing to.x"),
+                         ({"to": {"x": "1"}}, "to.x is no integer"), ({"to": {"x": 1, "y": 2}}, "unexpected to.y"), ({"all": [1, "2"]}, "all[1] is no number")):
+        assert problem(json.dumps(good | change), rules) == said
+
+
 def test_checks_and_canonical_form():
     assert problem('{"q":1}', SCHEMA) == "q is no string" and problem('{"q":"a","n":true}', SCHEMA) == "n is no integer"
     assert problem("{}", SCHEMA) == "missing q" and problem('{"q":"a","z":1}', SCHEMA) == "unexpected z" and problem("[1]", SCHEMA) == "arguments are no object"
