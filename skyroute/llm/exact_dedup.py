@@ -1,63 +1,70 @@
 """Exact duplicates by an extendible-hash index in shared files.
 
-Every text becomes a posting: its 64-bit key and its SHA-256 digest.  Postings
-of equal texts collapse to one index entry before anything is grouped, so a
-text that a third of the corpus repeats is one entry like any other.  Entries
-lie in buckets that share the leading bits of their keys; the directory doubles
-(one more bit) until no bucket holds more than its capacity.  Each bucket is one
-folder of Parquet files, so a later batch of documents reads only the buckets
-of its own keys.
-
-Within a key, colliding texts are told apart by the bytes of their digests.
+Every text becomes a posting: its 64-bit key and its SHA-256 digest.  Postings lie in
+buckets that share the leading bits of their keys.  A bucket that would hold too many
+texts is split in two by one more bit, and so are its halves, while the others stay as
+they are; the directory names the bucket of every run of leading bits.  Copies are
+found and looked up within buckets only.  Each bucket is one folder of Parquet files,
+so a later batch of documents reads only the buckets of its own keys.
+
+Equal texts collapse to one entry on the way to their bucket, so a text that a third of
+the corpus repeats is one entry like any other.  Within a key, colliding texts are told
+apart by the bytes of their digests.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyroute.llm.corpus import documents, whole_text
 from skyroute.session import work_dir
 
-BUCKET_CAPACITY = 2_000_000
+BUCKET_CAPACITY = 250_000
+#: Leading bits of a key that the directory can tell apart; fuller buckets take more files.
 FINEST_DEPTH = 12
-ENTRY = "key long, digest binary, keep struct<doc_id:long,row:long>, group_size long"
+ENTRY = "key long, digest binary, keep struct<doc_id:long,row:long>, group_size long, bucket int"
 
 
-def directory_depth(sizes: dict[int, int], capacity: int) -> int:
-    """Bits of the directory: doubled until no bucket exceeds ``capacity``.
+def directory(sizes: dict[int, int], capacity: int) -> list[int]:
+    """The bucket of every run of ``FINEST_DEPTH`` leading bits, named by the first run in it.
 
-    ``sizes`` counts the entries per ``FINEST_DEPTH`` leading bits, which bounds
-    both the counts and the number of folders; fuller buckets take more files.
+    ``sizes`` counts the texts of each run.  Only buckets with more than ``capacity`` texts are split.
     """
-    finest = np.zeros(1 << FINEST_DEPTH, np.int64)
-    for slot, n in sizes.items():
-        finest[slot] = n
-    depth = 0
-    while depth < FINEST_DEPTH and finest.reshape(1 << depth, -1).sum(axis=1).max() > capacity:
-        depth += 1
-    return depth
+    owners, open_buckets = [0] * (1 << FINEST_DEPTH), [(0, 1 << FINEST_DEPTH)]
+    while open_buckets:
+        first, width = open_buckets.pop()
+        if width > 1 and sum(sizes.get(slot, 0) for slot in range(first, first + width)) > capacity:
+            open_buckets += [(first, width // 2), (first + width // 2, width // 2)]
+        else:
+            owners[first:first + width] = [first] * width
+    return owners
 
 
 def write_index(docs: DataFrame, folder: str, capacity: int = BUCKET_CAPACITY) -> None:
-    """Writes ``folder/postings`` (a row per document) and ``folder/entries`` (a row per distinct text).
+    """Writes ``folder/hashed`` (a posting per document), ``folder/directory`` and ``folder/entries`` (a row per distinct text).
 
     ``docs`` needs ``doc_id`` and ``text``; an absent text counts as empty.
     """
     spark = docs.sparkSession
+    slot = F.shiftrightunsigned("key", 64 - FINEST_DEPTH).cast("int")
     (docs.select("doc_id", whole_text().alias("text"))
      .select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("key"),
              F.unhex(F.sha2("text", 256)).alias("digest"))
-     .write.parquet(f"{folder}/postings"))
-    entries = (spark.read.parquet(f"{folder}/postings").groupBy("key", "digest")
-               .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
-    entries.write.parquet(f"{folder}/unsorted")
-    entries = spark.read.parquet(f"{folder}/unsorted")
-    slot = lambda bits: F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
-    sizes = {r["slot"]: r["count"] for r in entries.groupBy(slot(FINEST_DEPTH).alias("slot")).count().collect()}
-    bucket = slot(directory_depth(sizes, capacity))
-    entries.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/entries")
+     .withColumn("slot", slot).write.parquet(f"{folder}/hashed"))
+    hashed = spark.read.parquet(f"{folder}/hashed")
+    sizes = {r["slot"]: r["texts"] for r in hashed.groupBy("slot").agg(F.approx_count_distinct("key").alias("texts")).collect()}
+    owners = spark.createDataFrame(list(enumerate(directory(sizes, capacity))), "slot int, bucket int")
+    owners.write.parquet(f"{folder}/directory")
+    (postings(spark, folder).groupBy("bucket", "key", "digest")
+     .agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/entries"))
+
+
+def postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings of an index with their bucket, by its directory of 2 ** ``FINEST_DEPTH`` rows."""
+    owners = spark.read.parquet(f"{folder}/directory")
+    return spark.read.parquet(f"{folder}/hashed").join(F.broadcast(owners), "slot").drop("slot")
 
 
 def copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +73,8 @@ def copies(spark: SparkSession, folder: str) -> DataFrame:
     Of equal texts the one with the largest ``doc_id`` stays (any other before
     an absent one); of repeated rows with that id, exactly one.
     """
-    postings = spark.read.parquet(f"{folder}/postings")
     entries = spark.read.schema(ENTRY).parquet(f"{folder}/entries")
-    return (postings.join(entries, ["key", "digest"])
+    return (postings(spark, folder).join(entries, ["bucket", "key", "digest"])
             .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 

@@ -81,9 +81,19 @@ def test_copies_of_odd_rows(spark):
     assert exact_dedup.keep_one_copy(docs.limit(0)).count() == 0
 
 
-def test_directory_doubles_until_buckets_fit():
+def test_only_overfull_buckets_split():
     finest = 1 << exact_dedup.FINEST_DEPTH
-    assert exact_dedup.directory_depth({}, 10) == 0
-    assert exact_dedup.directory_depth({i: 1 for i in range(finest)}, finest // 8) == 3
-    assert exact_dedup.directory_depth({0: 5, finest - 1: 5}, 5) == 1
-    assert exact_dedup.directory_depth({0: 50}, 5) == exact_dedup.FINEST_DEPTH
+    assert set(exact_dedup.directory({}, 10)) == {0}
+    assert len(set(exact_dedup.directory({i: 1 for i in range(finest)}, finest // 8))) == 8
+    assert set(exact_dedup.directory({0: 5, finest - 1: 5}, 5)) == {0, finest // 2}
+    crowded = exact_dedup.directory({0: 50, finest - 1: 1}, 5)
+    assert len(set(crowded)) == exact_dedup.FINEST_DEPTH + 1 and crowded.count(finest // 2) == finest // 2
+
+
+def test_copies_are_found_in_split_buckets(spark, tmp_path):
+    rows = [(i, f"text {i % 60}") for i in range(200)]
+    exact_dedup.write_index(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "index"), capacity=3)
+    assert spark.read.parquet(str(tmp_path / "index" / "entries")).select("bucket").distinct().count() > 10
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.copies(spark, str(tmp_path / "index")).collect()}
+    last = {text: i for i, text in rows}
+    assert got == {i: (last[t], sum(t == u for _, u in rows), last[t] == i) for i, t in rows}
