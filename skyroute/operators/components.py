@@ -12,12 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``edges`` has ``src`` and ``dst``; returns every node of an edge with its
     ``component``, one node of the component that all of its nodes share.
 
-    Each round every node moves to the first of its neighbours and itself, in
-    an order drawn anew for the round, and edges follow their ends.  An edge
-    between two nodes becomes an edge (or a single node) between the places
-    they moved to, so nothing comes apart, and about half of the nodes vanish:
-    the number of rounds grows with the logarithm of the graph, not with its
-    longest path.  A run ends when no edge is left.
+    Each round every node moves to the one with the most neighbours among its
+    neighbours and itself, and edges follow their ends.  Ties are broken in an order
+    drawn anew for the round.  An edge between two nodes becomes an edge (or a
+    single node) between the places they moved to, so nothing comes apart.  A hub
+    takes in all nodes around it at once, and of a path about half of the nodes
+    vanish: the number of rounds grows with the logarithm of the graph at most, not
+    with its longest path.  A run ends when no edge is left.
     """
     checkpoint_root(edges.sparkSession)
     rest = edges.where("src <> dst").select("src", "dst").distinct().checkpoint()
@@ -26,9 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     turn = 0
     while not rest.isEmpty():
         turn += 1
-        order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("to"))
-        moves = (ends(rest).groupBy("node").agg(F.min(order("other")).alias("first"))
-                 .select("node", F.least("first", order("node"))["to"].alias("to")).checkpoint())
+        order = lambda c, size: F.struct((-F.col(size)).alias("size"), F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("to"))
+        sizes = ends(rest).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+        moves = (ends(rest).join(sizes.withColumnRenamed("node", "other"), "other")
+                 .groupBy("node").agg(F.min(order("other", "size")).alias("first"), F.count(F.lit(1)).alias("own"))
+                 .select("node", F.least("first", order("node", "own"))["to"].alias("to")).checkpoint())
         rest = (rest.join(moves.toDF("src", "s"), "src").join(moves.toDF("dst", "d"), "dst")
                 .where("s <> d").select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst")).distinct().checkpoint())
         places = (places.join(moves.toDF("component", "to"), "component", "left")
