@@ -5,17 +5,18 @@ from every pivot: pivots alone cannot part a corpus.  The first regions come fro
 the sets themselves.  Two sets within distance ``1 - similarity`` differ in a
 bounded number of shingles; when shingles are dealt over more classes than that,
 some class holds the same shingles in both.  A region is all sets that agree in
-one class.  Bounds on set sizes are windows around the empty set: a set near the
-edge of a size range also enters the neighbouring range.
+one class, and every set enters just enough regions to meet all that it links with.
+Bounds on set sizes are windows around the empty set: a set near the edge of a size
+range also enters the neighbouring range.
 
-Inside a region one set is the pivot, and members measure their distance to it.  Members within reach of the pivot are one component, which settles a region
-of near copies at once, however large.  Regions that still hold several components
+Inside a region one set is the pivot, and members measure their distance to it.
+Members within reach of the pivot are one component, which settles a region of near
+copies at once, however large.  Regions that still hold several components
 are joined again with ever more pivots, until every member has been one.  A new pivot
 meets only members of other components whose distance to the first pivot differs
 from its own by no more than the reach (the triangle inequality), whose parity bits
 differ in no more places than linked sets may (a shingle in just one of two sets turns
-one bit), and which agree with it in as many classes as linked sets must.  No pair that
-could link is left out.
+one bit).  No pair that could link is left out.
 """
 
 from __future__ import annotations
@@ -52,34 +53,35 @@ while BOUNDS[-1] < 1 << 40:
 
 
 @lru_cache(maxsize=100_000)
-def size_ranges(n: int, similarity: int) -> list[tuple[int, int]]:
-    """The ranges of a set with ``n`` shingles, each as (number, classes).
+def size_ranges(n: int, similarity: int) -> list[tuple[int, int, int]]:
+    """The ranges of a set with ``n`` shingles, each as (number, classes, most shingles that a linked set differs in).
 
     Two linked sets meet in the range of the smaller one.  If that has ``m``
     shingles, they differ in at most ``m * (100 - similarity) / similarity``.
     """
+    differ = lambda m: m * (100 - similarity) // similarity
     own = bisect_right(BOUNDS, n) - 1
     at = [own] + [j for j in range(own - 1, -1, -1) if 100 * (BOUNDS[j + 1] - 1) >= similarity * n]
-    most = [(j, (BOUNDS[j + 1] - 1) * (100 - similarity) // similarity) for j in at]
-    return [(j, differ + 2) for j, differ in most if differ]
+    tops = [(j, BOUNDS[j + 1] - 1) for j in at]
+    return [(j, differ(top) * 5 // 4 + 2, differ(min(n, top))) for j, top in tops if differ(min(n, top))]
 
 
-def set_regions(shingles: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
-    """A number per range and class, equal for sets that hold the same shingles there; its low bits name the range.
+def set_regions(shingles: np.ndarray, ranges: list[tuple[int, int, int]]) -> np.ndarray:
+    """Regions of a set: numbers of classes, equal for sets that hold the same shingles there; the low bits name the range.
 
-    Two linked sets agree in at least two classes.  Empty classes therefore
-    only count for sets that have two or more of them.
+    A shingle in just one of two linked sets spoils one class.  So if more classes hold
+    shingles than may be spoiled, the sets agree in one that does, and the smallest
+    number they share is among the first of both: one more than may be spoiled are
+    enough.  Only sets with fewer such classes also meet in empty ones.
     """
     out, values = [], mix(shingles * BASE + np.uint64(1))
-    for number, classes in ranges:
+    for number, classes, differ in ranges:
         dealt = ((values >> np.uint64(17)) % np.uint64(classes)).astype(np.int64)
-        found = np.arange(classes, dtype=np.uint64)
         # sums of 32-bit halves stay exact in doubles
         low, high = (np.bincount(dealt, half, classes).astype(np.uint64) for half in (values & HALF, values >> np.uint64(32)))
-        sums, full = low + (high << np.uint64(32)), np.bincount(dealt, minlength=classes) > 0
-        if classes - np.count_nonzero(full) < 2:
-            found, sums = found[full], sums[full]
-        out.append(mix(mix(sums) + found * STEP) & ~RANGE_BITS | np.uint64(number))
+        numbers = mix(mix(low + (high << np.uint64(32))) + np.arange(classes, dtype=np.uint64) * STEP) & ~RANGE_BITS | np.uint64(number)
+        full = numbers[np.bincount(dealt, minlength=classes) > 0]
+        out.append(np.partition(full, differ)[:differ + 1] if len(full) > differ else numbers)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -175,9 +177,12 @@ def keep_one_similar(docs: DataFrame, size: int = WORDS, similarity: int = SIMIL
     rows = similar_rows(docs, size, similarity).where("component is not null").select(
         "component", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("row"))
     first = rows.groupBy("component").agg(F.min("row").alias("first"))
-    later = rows.join(first, "component").where("not (row <=> first)").select("row.doc_id", "row.text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(later["doc_id"]) & (F.xxhash64(whole_text(docs["text"])) == later["text_hash"])
-    return docs.join(later, same, "left_anti")
+    later = rows.join(first, "component").where("not (row <=> first)").select("row.doc_id", "row.text_hash").distinct().checkpoint()
+    text_hash = F.xxhash64(whole_text(docs["text"]))
+    may_go = _may_hold(later.select("text_hash"))(text_hash)
+    same = docs["doc_id"].eqNullSafe(later["doc_id"]) & (text_hash == later["text_hash"])
+    # only texts that may go are moved to be looked up
+    return docs.where(~may_go).union(docs.where(may_go).join(later, same, "left_anti"))
 
 
 def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
@@ -205,7 +210,7 @@ def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash")
                   .select("id", "digest", "text", "n", "parity"), "sets")
 
-    def measured(pairs: DataFrame, name: str) -> DataFrame:
+    def measured(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
         """Shared and total shingles of pairs of set ids."""
         both = (pairs.join(sets.select("id", "digest", "text"), "id")
                 .join(sets.select(F.col("id").alias("pivot"), F.col("digest").alias("pivot_digest"), F.col("text").alias("pivot_text")), "pivot"))
@@ -216,49 +221,41 @@ def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     links = lambda found: found.where(f"100 * shared >= {similarity} * total").select(F.col("digest").alias("src"), F.col("pivot_digest").alias("dst"))
     # at first every set meets the one pivot that it shares most regions with
     first = measured(members.where("id <> pivot").groupBy("id", "pivot").count()
-                     .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")), "distances")
+                     .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")), sets, "distances")
     places = connected_components(links(first))
     reach = (100 - similarity) / 100 + 1e-9
     spread = (members.join(first.select("id", "pivot", (1 - F.col("shared") / F.col("total")).alias("away")), ["id", "pivot"], "left")
-              .select("region", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")).alias("away"), F.lit(1).cast("long").alias("weight")))
-    lower = F.array(*map(F.lit, BOUNDS))
-    in_range = lambda n: F.size(F.filter(lower, lambda b: b <= n)) - 1
-    allowed = lambda n: F.floor(n * (100 - similarity) / similarity)
-    named = sets.select("id", "digest", "n", in_range(F.col("n")).alias("range"),
-                        (allowed(F.get(lower, in_range(F.col("n")) + 1) - 1) + 1 - allowed(F.col("n"))).alias("least"))
-    in_bits = F.col("region").bitwiseAND(F.lit(int(RANGE_BITS)))
+              .select("region", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")).alias("away")))
+    named = sets.select("id", "digest", "n")
     odd = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("p_parity")[i])) for i in range(PARITIES // 64)), F.lit(0))
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     been, upto, turn = 0.0, 0.0, 0  # sets with a chance below these have been pivots, or are now
     while upto < 1:
         turn += 1
         now = (spread.join(named, "id").join(places.withColumnRenamed("node", "digest"), "digest", "left")
-               .select("region", "id", "away", "n", "range", "least", F.coalesce("component", "digest").alias("component"), "weight"))
+               .select("region", "id", "away", "n", F.coalesce("component", "digest").alias("component")))
         # a region of two is settled if they have met; regions with the same members need one look
         open_regions = (now.groupBy("region").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("members"),
-                                                  F.bool_or(F.col("away").isNull()).alias("unmet"), F.min("id").alias("first"), F.expr("bit_xor(xxhash64(id))").alias("all"), F.first("weight").alias("weight"))
-                        .where("a <> b and (members > 2 or unmet)").groupBy("members", "first", "all", in_bits.alias("in"))
-                        .agg(F.min("region").alias("region"), F.sum("weight").alias("weight")))
-        open_regions = stored(open_regions.select("region", "members", "weight"), f"open-{turn}")
+                                                  F.bool_or(F.col("away").isNull()).alias("unmet"), F.min("id").alias("first"), F.expr("bit_xor(xxhash64(id))").alias("all"))
+                        .where("a <> b and (members > 2 or unmet)").groupBy("members", "first", "all").agg(F.min("region").alias("region")))
+        open_regions = stored(open_regions.select("region", "members"), f"open-{turn}")
         most = open_regions.agg(F.max("members")).first()[0]
         if most is None:
             break
-        rest = stored(now.drop("weight").join(open_regions, "region").join(sets.select("id", "parity"), "id"), f"members-{turn}")
-        spread = rest.select("region", "id", "away", "weight")
+        rest = stored(now.join(open_regions, "region").join(sets.select("id", "parity"), "id"), f"members-{turn}")
+        spread = rest.select("region", "id", "away")
         been, upto = upto, FIRST_PIVOTS ** turn / most
         upto = upto if upto * FIRST_PIVOTS < 1 else 1.0
         rest = rest.where(chance >= been)
-        again = rest.where(chance < upto).select("region", *[F.col(c).alias(f"p_{c}") for c in ("id", "away", "component", "n", "range", "least", "parity")])
-        # linked sets agree in at least ``least`` classes of the range of the smaller one
-        smaller = lambda c: F.when(F.col("n") <= F.col("p_n"), F.col(c)).otherwise(F.col(f"p_{c}"))
+        again = rest.where(chance < upto).select("region", *[F.col(c).alias(f"p_{c}") for c in ("id", "away", "component", "n", "parity")])
         pairs = (rest.join(again, "region")
-                 .where((F.col("component") != F.col("p_component")) & F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= reach, F.lit(True)) & (in_bits == smaller("range"))
+                 .where((F.col("component") != F.col("p_component")) & F.coalesce(F.abs(F.col("away") - F.col("p_away")) <= reach, F.lit(True))
                         & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n"))
                         & (odd * (100 + similarity) <= (F.col("n") + F.col("p_n")) * (100 - similarity)))
-                 .groupBy(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot"), F.when(F.col("id") < F.col("p_id"), 0).otherwise(1).alias("way"))
-                 .agg(F.sum("weight").alias("agree"), F.first(smaller("least")).alias("least"))
-                 .where("agree >= least").select("id", "pivot").distinct())
-        places = _joined(places, links(measured(pairs, f"distances-{turn}")))
+                 .select(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot")).distinct())
+        pairs = stored(pairs, f"pairs-{turn}")
+        paired = _may_hold(pairs.select(F.explode(F.array("id", "pivot")).alias("id")))
+        places = _joined(places, links(measured(pairs, sets.where(paired("id")), f"distances-{turn}")))
 
     return sketches.join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
         "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))
