@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyroute.functions.columns import as_integer, equipment_tokens, haversine_km, present
 from skyroute.operators import sqlref
 from skyroute.operators.resolution import ENDS, code_key, id_key, airport_lookup, resolve_both_ends
+from skyroute.schemas import MISSING
 
 END_COLUMNS = ["source_airport", "source_airport_id", "destination_airport", "destination_airport_id"]
 
@@ -168,6 +169,27 @@ def _edge_rows(routes: DataFrame) -> DataFrame:
                         & (F.col("source_airport") != F.col("destination_airport")))
 
 
+def airline_network_overlap(routes: DataFrame) -> DataFrame:
+    """Per two airline codes that share airport pairs (either direction): the size of both networks,
+    the pairs in common, and their share of the smaller network.
+
+    Airport pairs flown by the same airlines are counted together first, so a
+    busy market costs one row however many pairs of airports look like it.
+    """
+    ends = ("source_airport", "destination_airport")
+    flown = (_edge_rows(routes).where(F.col("airline") != MISSING)
+             .select("airline", F.least(*ends).alias("end_a"), F.greatest(*ends).alias("end_b")).distinct())
+    sizes = flown.groupBy("airline").agg(F.count(F.lit(1)).alias("pairs"))
+    markets = (flown.groupBy("end_a", "end_b").agg(F.sort_array(F.collect_list("airline")).alias("airlines"))
+               .where(F.size("airlines") > 1).groupBy("airlines").agg(F.count(F.lit(1)).alias("pairs")))
+    shared = (markets.select("pairs", "airlines", F.posexplode("airlines").alias("place", "airline_a"))
+              .select("pairs", "airline_a", F.explode(F.slice("airlines", F.col("place") + 2, F.size("airlines"))).alias("airline_b"))
+              .groupBy("airline_a", "airline_b").agg(F.sum("pairs").alias("shared_pairs")))
+    return (shared.join(sizes.toDF("airline_a", "pairs_a"), "airline_a").join(sizes.toDF("airline_b", "pairs_b"), "airline_b")
+            .select("airline_a", "airline_b", "pairs_a", "pairs_b", "shared_pairs",
+                    (F.col("shared_pairs") / F.least("pairs_a", "pairs_b")).alias("overlap")))
+
+
 def airport_connectivity(routes: DataFrame) -> DataFrame:
     """Per airport code: distinct destinations, distinct origins, distinct airlines."""
     triples = routes.select("source_airport", "destination_airport", "airline").distinct()
@@ -328,6 +350,17 @@ ROUTES_PER_AIRLINE_SQL = _W("routes") + (
     "GROUP BY ALL) SELECT airline, sum(n)::BIGINT AS route_rows, count(*)::BIGINT AS distinct_pairs, "
     "sum(n) / (SELECT count(*) FROM silver_routes) AS share FROM p GROUP BY airline")
 
+AIRLINE_NETWORK_OVERLAP_SQL = _W("routes") + (
+    ", f AS (SELECT DISTINCT airline, least(source_airport, destination_airport) AS a, "
+    "greatest(source_airport, destination_airport) AS b FROM silver_routes "
+    f"WHERE {_P('source_airport')} AND {_P('destination_airport')} AND source_airport <> destination_airport "
+    "AND airline <> 'NA'), n AS (SELECT airline, count(*) AS pairs FROM f GROUP BY airline), "
+    "s AS (SELECT x.airline AS airline_a, y.airline AS airline_b, count(*) AS shared_pairs FROM f x "
+    "JOIN f y ON x.a = y.a AND x.b = y.b AND x.airline < y.airline GROUP BY ALL) "
+    "SELECT airline_a, airline_b, p.pairs::BIGINT AS pairs_a, q.pairs::BIGINT AS pairs_b, "
+    "shared_pairs::BIGINT AS shared_pairs, shared_pairs / least(p.pairs, q.pairs) AS overlap "
+    "FROM s JOIN n p ON p.airline = airline_a JOIN n q ON q.airline = airline_b")
+
 AIRPORT_CONNECTIVITY_SQL = _W("routes") + (
     f", e AS (SELECT DISTINCT source_airport AS s, destination_airport AS d FROM silver_routes "
     f"WHERE {_P('source_airport')} AND {_P('destination_airport')} AND source_airport <> destination_airport), "

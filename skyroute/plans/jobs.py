@@ -421,6 +421,11 @@ def codeshare_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.codeshare_share(silver(spark, source_dir, "routes"))
 
 
+def airline_network_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every two airlines, how far the airport pairs they fly coincide."""
+    return analytics.airline_network_overlap(silver(spark, source_dir, "routes"))
+
+
 def current_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each airport's latest exported record from the bronze load history."""
     return history.current_airports(bronze(spark, source_dir, "airports"))

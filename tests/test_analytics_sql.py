@@ -30,6 +30,7 @@ CASES = [
     (jobs.missed_by_watermark, watermark.MISSED_BY_WATERMARK_SQL),
     (jobs.current_gold_reports, zones.CURRENT_GOLD_SQL),
     (jobs.codeshare_share, analytics.CODESHARE_SHARE_SQL),
+    (jobs.airline_network_overlap, analytics.AIRLINE_NETWORK_OVERLAP_SQL),
     (jobs.current_airports, history.CURRENT_AIRPORTS_SQL),
     (jobs.current_airlines, history.CURRENT_AIRLINES_SQL),
     (jobs.route_equipment_changes, history.ROUTE_EQUIPMENT_CHANGES_SQL),
