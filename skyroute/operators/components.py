@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyroute.session import checkpoint_root
+from skyroute.session import work_dir
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,20 +20,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vanish: the number of rounds grows with the logarithm of the graph at most, not
     with its longest path.  A run ends when no edge is left.
     """
-    checkpoint_root(edges.sparkSession)
-    rest = edges.where("src <> dst").select("src", "dst").distinct().checkpoint()
+    spark, folder = edges.sparkSession, work_dir(edges.sparkSession, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    between = lambda e, a, b: e.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
     ends = lambda e: e.select("src", "dst").union(e.select("dst", "src")).toDF("node", "other")
-    places = ends(edges.select("src", "dst")).select("node", F.col("node").alias("component")).distinct().checkpoint()
-    turn = 0
+    rest, rounds = stored(between(edges, "src", "dst"), "links-0"), []
     while not rest.isEmpty():
-        turn += 1
-        order = lambda c, size: F.struct((-F.col(size)).alias("size"), F.xxhash64(F.lit(turn), c).alias("order"), F.col(c).alias("to"))
+        turn = len(rounds) + 1
+        order = lambda c, size: F.struct((-F.col(size)).alias("size"), F.hash(F.lit(turn), c).alias("order"), F.col(c).alias("to"))
         sizes = ends(rest).groupBy("node").agg(F.count(F.lit(1)).alias("size"))
-        moves = (ends(rest).join(sizes.withColumnRenamed("node", "other"), "other")
-                 .groupBy("node").agg(F.min(order("other", "size")).alias("first"), F.count(F.lit(1)).alias("own"))
-                 .select("node", F.least("first", order("node", "own"))["to"].alias("to")).checkpoint())
-        rest = (rest.join(moves.toDF("src", "s"), "src").join(moves.toDF("dst", "d"), "dst")
-                .where("s <> d").select(F.least("s", "d").alias("src"), F.greatest("s", "d").alias("dst")).distinct().checkpoint())
-        places = (places.join(moves.toDF("component", "to"), "component", "left")
-                  .select("node", F.coalesce("to", "component").alias("component")).checkpoint())
-    return places
+        moves = stored(ends(rest).join(sizes.withColumnRenamed("node", "other"), "other")
+                       .groupBy("node").agg(F.min(order("other", "size")).alias("first"), F.count(F.lit(1)).alias("own"))
+                       .select("node", F.least("first", order("node", "own"))["to"].alias("to")), f"moves-{turn}")
+        rounds.append(moves)
+        rest = stored(between(rest.join(moves.toDF("src", "s"), "src").join(moves.toDF("dst", "d"), "dst"), "s", "d"), f"links-{turn}")
+    # each round holds only the nodes that were left; read backwards, they lead every node to its last place
+    places = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component")).distinct()
+    if rounds:
+        last = rounds.pop().toDF("node", "component")
+        while rounds:
+            last = (rounds.pop().join(last.toDF("to", "component"), "to", "left")
+                    .select("node", F.coalesce("component", "to").alias("component")))
+        places = last.union(places.join(last, "node", "left_anti"))
+    return stored(places, "places")

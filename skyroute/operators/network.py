@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skyroute.functions.columns import present
 from skyroute.operators import components
 from skyroute.operators.analytics import airline_hub_airports
-from skyroute.session import checkpoint_root
+from skyroute.session import checkpoint_root, work_dir
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -182,25 +182,36 @@ def route_network_components(routes: DataFrame) -> DataFrame:
 def hub_closure_impact(routes: DataFrame) -> DataFrame:
     """Per airline: its busiest airport, and into how many groups its network falls before and after that one closes.
 
-    Directions don't matter.  A code that nothing links is a group of its own.  The
-    networks of all airlines, with and without their hubs, are parted in one run: a node is
-    an airport code of one airline in one of the two states.
+    Directions don't matter.  A code that nothing links is a group of its own.  Only the
+    networks without their hubs are parted: an open hub joins all groups that it has a link to.
+    Airport codes of an airline are numbered first, so that links are pairs of numbers.
     """
-    hubs = airline_hub_airports(routes).select("airline", "hub_airport")
+    spark, folder = routes.sparkSession, work_dir(routes.sparkSession, "hub-closure")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    flown = stored(routes.select("airline", "source_airport", "destination_airport"), "flown")
+    hubs = stored(airline_hub_airports(flown).where("airline is not null").select("airline", "hub_airport"), "hubs")
     ends = [F.when(present(c), F.col(c)) for c in ("source_airport", "destination_airport")]
-    links = routes.select("airline", F.coalesce(*ends).alias("a"), F.coalesce(*reversed(ends)).alias("b")).where("a is not null").distinct()
-    # both ends stay nodes, also where only the other one closes
-    alone = links.select("airline", F.explode(F.array("a", "b")).alias("a")).select("airline", "a", F.col("a").alias("b"))
-    open_ = (F.col("a") != F.col("hub_airport")) & (F.col("b") != F.col("hub_airport"))
-    states = F.explode(F.when(open_, F.array(F.lit("before"), F.lit("after"))).otherwise(F.array(F.lit("before"))))
-    graph = links.unionByName(alone).distinct().join(hubs, "airline").select("airline", "a", "b", states.alias("state"))
-    edges = graph.select(*[F.struct("state", "airline", F.col(end).alias("code")).alias(name) for end, name in (("a", "src"), ("b", "dst"))])
-    groups = components.connected_components(edges).groupBy("component").agg(F.count(F.lit(1)).alias("codes"))
-    before, codes = F.col("component.state") == "before", F.col("codes")
-    impact = groups.groupBy(F.col("component.airline").alias("airline")).agg(
-        F.sum(F.when(before, codes)).alias("airports"), F.count_if(before).alias("groups_before"),
-        F.count_if(~before).alias("groups_after"), F.coalesce(F.max(F.when(~before, codes)), F.lit(0)).cast("bigint").alias("largest_after"))
-    return hubs.join(impact, "airline")
+    links = stored(flown.select("airline", F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a is not null").distinct()
+                   .join(hubs, "airline"), "links")
+    at_hub = (F.col("a") == F.col("hub_airport")) | (F.col("b") == F.col("hub_airport"))
+    codes = stored(links.select("airline", "hub_airport", at_hub.alias("at_hub"), F.explode(F.array("a", "b")).alias("code"))
+                   .where("code <> hub_airport").groupBy("airline", "code").agg(F.bool_or("at_hub").alias("at_hub"))
+                   .withColumn("node", F.monotonically_increasing_id()), "codes")
+    edges = (links.where(~at_hub & (F.col("a") != F.col("b"))).select("airline", "a", "b")
+             .join(codes.select("airline", F.col("code").alias("a"), F.col("node").alias("src")), ["airline", "a"])
+             .join(codes.select("airline", F.col("code").alias("b"), F.col("node").alias("dst")), ["airline", "b"]).select("src", "dst"))
+    groups = (codes.join(components.connected_components(edges), "node", "left")
+              .groupBy("airline", F.coalesce("component", "node").alias("group")).agg(F.count(F.lit(1)).alias("codes"), F.bool_or("at_hub").alias("at_hub")))
+    impact = groups.groupBy("airline").agg(F.sum("codes").alias("others"), F.count_if(~F.col("at_hub")).alias("apart"),
+                                           F.count(F.lit(1)).alias("after"), F.max("codes").alias("largest"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return hubs.join(impact, "airline", "left").select(
+        "airline", "hub_airport", (number("others") + 1).alias("airports"), (number("apart") + 1).alias("groups_before"),
+        number("after").alias("groups_after"), number("largest").alias("largest_after"))
 
 
 def airport_rank(routes: DataFrame, damping: float = 0.85) -> DataFrame:

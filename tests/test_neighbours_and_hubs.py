@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+from pathlib import Path
 
 import pytest
 
@@ -75,6 +76,17 @@ def test_hub_closure(spark):
     assert got == want and want["ONE"] == ("X", 1, 1, 0, 0) and want["STAR"] == ("H", 4, 1, 3, 1)
 
 
+def test_hub_closure_stores_little(spark):
+    # Made-up network of 20,000 links, each of which may take 60 bytes of the shared folder over all rounds.
+    rng = random.Random(4)
+    routes = spark.createDataFrame([_route(f"L{n % 10}", f"A{rng.randrange(900)}", f"A{rng.randrange(900)}") for n in range(20_000)], ROUTES)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in shared.rglob("*") if f.is_file())
+    before = stored()
+    assert network.hub_closure_impact(routes).count() == 10
+    assert stored() - before < 60 * 20_000
+
+
 def test_later_airline_updates_leave_loaded_routes_alone(spark):
     first, second, third = (dt.date(2024, 1, day) for day in (1, 5, 9))
     changed = [dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 8)]
