@@ -94,8 +94,9 @@ def keep_one_copy(docs: DataFrame) -> DataFrame:
     spark, columns = docs.sparkSession, [F.col(f"`{c}`") for c in docs.columns]
     index = work_dir(spark, "text-index")
     write_index(docs, index)
-    kept = copies(spark, index).where("kept").select(F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"))
-    row = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("id"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
-    found = row.join(kept, (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_id")))
-    one = Window.partitionBy("digest", "id").orderBy(F.xxhash64(F.struct(*[F.col("row")[c] for c in docs.columns])))
+    # an absent id inside a struct equals another one; join and window share their keys, so that Spark moves the texts once
+    who = F.struct("doc_id").alias("who")
+    kept = copies(spark, index).where("kept").select(F.unhex("text_sha256").alias("digest"), who)
+    found = docs.select(F.struct(*columns).alias("row"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"), who).join(kept, ["digest", "who"])
+    one = Window.partitionBy("digest", "who").orderBy(F.xxhash64(F.struct(*[F.col("row")[c] for c in docs.columns])))
     return found.withColumn("place", F.row_number().over(one)).where("place = 1").select("row.*")

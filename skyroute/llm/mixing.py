@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from skyroute.llm.corpus import documents, whole_text, words
+from skyroute.session import work_dir
 
 BLOCKS, SHARDS, SEED = 4096, 64, 20240101
 WEIGHTS, SHARE, MOST = (3.0, 1.0, 2.0), 1.5, 2.0
@@ -116,6 +117,10 @@ def mixture(docs: DataFrame, weights: Sequence[float] = WEIGHTS, shards: int = S
     dealt = (copies.withColumn("place", place).join(ends, copies["from"].eqNullSafe(ends["from"])).drop(ends["from"])
              .withColumn("shard", F.when(F.col("copy").isNotNull(), F.size(F.filter("ends", lambda end: end < F.col("place")))))
              .groupBy("from", "block", "source_size", "target").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
+    # a stored plan has a known size: where it is small, Spark leaves the documents in place to look it up
+    path = work_dir(spark, "mixture")
+    dealt.write.parquet(path)
+    dealt = spark.read.parquet(path)
     return (sized.join(dealt, sized["from"].eqNullSafe(dealt["from"]) & (sized["block"] == dealt["block"]))
             .select("row", "size", "source_size", "target", "shards"))
 

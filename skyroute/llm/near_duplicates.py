@@ -210,18 +210,20 @@ def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     sets = stored(sources.dropDuplicates(["text_hash"]).join(chosen, "text_hash")
                   .select("id", "digest", "text", "n", "parity"), "sets")
 
-    def measured(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """Shared and total shingles of pairs of set ids."""
-        both = (pairs.join(sets.select("id", "digest", "text"), "id")
-                .join(sets.select(F.col("id").alias("pivot"), F.col("digest").alias("pivot_digest"), F.col("text").alias("pivot_text")), "pivot"))
+    def measured(pairs: DataFrame, name: str) -> DataFrame:
+        """Shared and total shingles of stored pairs of set ids; each side moves only the texts that stand on it."""
+        left, right = (sets.where(_may_hold(pairs.select(end))(F.col("id"))) for end in ("id", "pivot"))
+        both = (pairs.join(left.select("id", "digest", "text"), "id")
+                .join(right.select(F.col("id").alias("pivot"), F.col("digest").alias("pivot_digest"), F.col("text").alias("pivot_text")), "pivot"))
         with text_batches(spark):
             return stored(both.select("id", "pivot", "digest", "pivot_digest", _distances(size)("text", "pivot_text").alias("d"))
                           .select("id", "pivot", "digest", "pivot_digest", "d.*"), name)
 
     links = lambda found: found.where(f"100 * shared >= {similarity} * total").select(F.col("digest").alias("src"), F.col("pivot_digest").alias("dst"))
     # at first every set meets the one pivot that it shares most regions with
-    first = measured(members.where("id <> pivot").groupBy("id", "pivot").count()
-                     .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")), sets, "distances")
+    met = (members.where("id <> pivot").groupBy("id", "pivot").count()
+           .groupBy("id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")))
+    first = measured(stored(met, "pairs"), "distances")
     places = connected_components(links(first))
     reach = (100 - similarity) / 100 + 1e-9
     spread = (members.join(first.select("id", "pivot", (1 - F.col("shared") / F.col("total")).alias("away")), ["id", "pivot"], "left")
@@ -253,9 +255,7 @@ def similar_rows(docs: DataFrame, size: int, similarity: int) -> DataFrame:
                         & (100 * F.least("n", "p_n") >= similarity * F.greatest("n", "p_n"))
                         & (odd * (100 + similarity) <= (F.col("n") + F.col("p_n")) * (100 - similarity)))
                  .select(F.least("id", "p_id").alias("id"), F.greatest("id", "p_id").alias("pivot")).distinct())
-        pairs = stored(pairs, f"pairs-{turn}")
-        paired = _may_hold(pairs.select(F.explode(F.array("id", "pivot")).alias("id")))
-        places = _joined(places, links(measured(pairs, sets.where(paired("id")), f"distances-{turn}")))
+        places = _joined(places, links(measured(stored(pairs, f"pairs-{turn}"), f"distances-{turn}")))
 
     return sketches.join(places.withColumnRenamed("node", "digest"), "digest", "left").select(
         "doc_id", "text_hash", "n", F.when(F.col("n") > 0, F.coalesce("component", "digest")).alias("component"))

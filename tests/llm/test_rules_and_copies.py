@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from skyroute.llm import exact_dedup, quality_rules
+from skyroute.llm import exact_dedup, mixing, quality_rules
 from tests.conftest import data_dir
 
 # Made-up texts with blanks of all kinds, repeated lines and repeated passages.
@@ -97,3 +97,19 @@ def test_copies_are_found_in_split_buckets(spark, tmp_path):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_dedup.copies(spark, str(tmp_path / "index")).collect()}
     last = {text: i for i, text in rows}
     assert got == {i: (last[t], sum(t == u for _, u in rows), last[t] == i) for i, t in rows}
+
+
+@pytest.mark.parametrize("stage", [exact_dedup.keep_one_copy, mixing.mix_documents])
+def test_texts_move_once(spark, capsys, stage):
+    # Made-up documents, with the join of exact duplicates planned as for a corpus too large to send to every task.
+    docs = spark.createDataFrame([(i, "ab"[i % 2], f"text {i // 2}") for i in range(20)], "doc_id long, source string, text string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1" if stage is exact_dedup.keep_one_copy else "1MB")
+    try:
+        stage(docs).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    # what stands above the scan of the documents works on their texts
+    assert plan[:plan.index("Scan ExistingRDD")].count("Exchange") == 1
