@@ -12,9 +12,11 @@ The chain runs in a fixed order, and the order changes results:
 Validation runs before the marker replacement, so ``\\N`` counts as a present
 code.  Rows made identical by step 4 are all kept.
 
-The distinct is a hash aggregate with a map-side partial step, so a group of
-copies, however large, is collapsed before the shuffle.  The validity filter
-only reads grouping columns and Catalyst evaluates it below the aggregate.
+Rows are dealt out by their values before the distinct, so the hash tables of a
+task hold one shuffle partition.  Without that they would hold an input split,
+and a split of a well-compressed table unpacks to any number of rows.  A group of
+copies takes one row in them, however large it is.  The validity filter only reads
+grouping columns and Catalyst evaluates it below the aggregate and the shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ def fill_missing_strings(df: DataFrame, value: str = MISSING) -> DataFrame:
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct (bag -> set)."""
-    return df.distinct()
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
 
 
 def _not_missing(c: str) -> Column:
