@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from skyroute.functions.columns import (
-    SANITIZE_PATTERN,
+    SANITIZED,
     as_integer,
     equipment_tokens,
     haversine_km,
@@ -11,7 +11,7 @@ from skyroute.functions.columns import (
 )
 
 __all__ = [
-    "SANITIZE_PATTERN",
+    "SANITIZED",
     "as_integer",
     "equipment_tokens",
     "haversine_km",

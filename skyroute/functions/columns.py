@@ -19,8 +19,7 @@ EARTH_RADIUS_KM = 6371.0
 # six ASCII whitespace characters (tab, line feed, vertical tab, form feed,
 # carriage return, space).  Written out instead of \s so that every engine
 # reads the same set.
-SANITIZE_PATTERN = r"[(){},;=\t\n\x0B\f\r ]"
-_SANITIZE_RE = re.compile(r"[(){},;=\t\n\x0b\f\r ]", re.ASCII)
+SANITIZED = "(){},;=\t\n\x0b\f\r "
 
 
 def _col(c: str | Column) -> Column:
@@ -74,10 +73,10 @@ def equipment_tokens(c: str | Column, sep: str = "_", drop_missing: bool = False
 
 def sanitize_text(c: str | Column) -> Column:
     """Replace the sanitized characters by '_' then the marker ``\\N`` by 'NA'."""
-    replaced = F.regexp_replace(_col(c), SANITIZE_PATTERN, "_")
+    replaced = F.translate(_col(c), SANITIZED, "_" * len(SANITIZED))
     return F.replace(replaced, F.lit(NULL_MARKER), F.lit(MISSING))
 
 
 def sanitize_name(name: str) -> str:
     """The same character replacement for a column name."""
-    return _SANITIZE_RE.sub("_", name)
+    return name.translate(str.maketrans(SANITIZED, "_" * len(SANITIZED)))

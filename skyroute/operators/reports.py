@@ -97,8 +97,7 @@ def _route_tokens(routes: DataFrame, keys: list[str], drop_missing: bool,
                   drop_empty: bool) -> DataFrame:
     """Distinct (keys, token) pairs.  Equipment values are deduplicated per
     group first, so a popular value is split once per group, not once per row."""
-    values = routes.select(*keys, "equipment").distinct()
-    return (values
+    return (routes.select(*keys, "equipment").distinct()
             .select(*keys, F.explode(equipment_tokens("equipment", drop_missing=drop_missing,
                                                       drop_empty=drop_empty)).alias("token"))
             .distinct())
@@ -113,6 +112,8 @@ def aircraft_types_per_route(routes: DataFrame, count_missing: bool = True) -> D
     With ``count_missing`` the tokens 'NA' and '' count like codes; without,
     they are left out and a group may count 0.
     """
+    # dealt out by route once, rows are where each of the steps below needs them
+    routes = routes.select(*ROUTE_GROUP, "equipment").repartition(*ROUTE_GROUP)
     groups = routes.select(*ROUTE_GROUP).distinct()
     tokens = _route_tokens(routes, ROUTE_GROUP, drop_missing=not count_missing,
                            drop_empty=not count_missing)
@@ -135,17 +136,16 @@ def representative_airline_id(airline_id: Column) -> Column:
     return F.coalesce(numeric.getField("t"), F.min(airline_id))
 
 
-def _fleet(routes: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Per airline code: representative id, sorted distinct tokens, airline name(s)."""
-    ids = routes.groupBy("airline").agg(representative_airline_id(F.col("airline_id")).alias("airline_id"))
+def _fleet(routes: DataFrame, airlines: DataFrame, types: Column, none: Column) -> DataFrame:
+    """Per airline code: representative id, ``types`` over its distinct tokens (``none`` without any), airline name(s)."""
+    # the smallest of texts is found by sorting, so repeated ids go first; Spark would drop a distinct right below a minimum
+    ids = (routes.select("airline", "airline_id").distinct().repartition("airline")
+           .groupBy("airline").agg(representative_airline_id(F.col("airline_id")).alias("airline_id")))
     tokens = (_route_tokens(routes, ["airline"], drop_missing=True, drop_empty=False)
-              .groupBy("airline").agg(F.sort_array(F.collect_list("token")).alias("Airplane_IATA")))
-    groups = (ids.join(tokens, "airline", "left")
-              .withColumn("Airplane_IATA",
-                          F.coalesce("Airplane_IATA", F.array().cast("array<string>"))))
-    named = attach_airline_name(groups, airlines)
+              .groupBy("airline").agg(types.alias("_types")))
+    named = attach_airline_name(ids.join(tokens, "airline", "left"), airlines)
     return named.select(F.col("airline_id"), F.col("airline").alias("Airline_IATA"),
-                        F.col("_airline_name").alias("airline"), F.col("Airplane_IATA"))
+                        F.col("_airline_name").alias("airline"), F.coalesce("_types", none).alias("_types"))
 
 
 def attach_airline_name(df: DataFrame, airlines: DataFrame, id_col: str = "airline_id",
@@ -162,14 +162,13 @@ def attach_airline_name(df: DataFrame, airlines: DataFrame, id_col: str = "airli
 
 def airline_fleet_types(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     """Q4, list form: per airline code, its distinct aircraft codes ('NA' dropped, '' kept)."""
-    return _fleet(routes, airlines)
+    tokens = F.sort_array(F.collect_list("token"))
+    return _fleet(routes, airlines, tokens, F.array().cast("array<string>")).withColumnRenamed("_types", "Airplane_IATA")
 
 
 def airline_fleet_size(routes: DataFrame, airlines: DataFrame) -> DataFrame:
     """Q4, stored form: the number of distinct aircraft codes (types, not aircraft)."""
-    return _fleet(routes, airlines).select(
-        "airline_id", "Airline_IATA", "airline",
-        F.size("Airplane_IATA").cast("bigint").alias("Num_of_Airplanes"))
+    return _fleet(routes, airlines, F.count("token"), F.lit(0)).withColumnRenamed("_types", "Num_of_Airplanes")
 
 
 #: Reading order of the reports that have one: the column to sort by, and whether the largest comes first.

@@ -67,38 +67,41 @@ class Zones:
 COUNTS_SCHEMA = "table_name string, total_rows bigint, distinct_rows bigint, silver_rows bigint"
 
 
+#: Rows of a load date that one file of a silver table is made from, about.
+FILE_ROWS = 500_000
+
+
 def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = True) -> Observation:
     """Cleanse one bronze table into its silver table, replacing the dates it holds.
 
+    Rows move once: each load date is dealt out in as many parts as it fills files,
+    equal rows to the same part, and a part is made distinct and written where it is.
+
     Returns an observation with the distinct filled rows and the rows kept.
     They are counted in the job that writes the table, in its final stage
-    (after the rebalancing shuffle), where a task's metrics are applied once
+    (after the shuffle), where a task's metrics are applied once
     even if an earlier stage is recomputed after an executor loss.
     """
+    filled = cleansing.fill_missing_strings(df)
+    dates = filled.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cleansing.valid_rule(table)).alias("any")).collect()
+    parts = df.sparkSession.createDataFrame([(r[PARTITION_COLUMN], -(-r["rows"] // FILE_ROWS)) for r in dates], f"{PARTITION_COLUMN} date, _parts bigint")
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.coalesce("_parts", F.lit(1)))
+    dealt = (filled.join(F.broadcast(parts), PARTITION_COLUMN, "left").select(*[filled[f"`{c}`"] for c in df.columns], part.alias("_part"))
+             .repartition(PARTITION_COLUMN, "_part"))
     observed = Observation(f"silver_{table}")
-    flagged = (cleansing.distinct_filled(df).withColumn("_valid", cleansing.valid_rule(table))
-               .hint("rebalance", PARTITION_COLUMN)
+    flagged = (dealt.distinct().drop("_part").withColumn("_valid", cleansing.valid_rule(table))
                .observe(observed, F.count(F.lit(1)).alias("distinct_rows"),
                         F.count_if(F.col("_valid")).alias("silver_rows")))
     kept = flagged.where(F.col("_valid")).drop("_valid")
     silver = cleansing.sanitize_headers(cleansing.sanitize_values(kept) if clean_values else kept)
     catalog.write_table(silver, zones.silver_db, table, zones.silver(table), fmt=zones.fmt,
                         partition_by=[PARTITION_COLUMN], replace_partitions=True, rebalance=False)
-    clear_dates_without_rows(df, table, zones)
+    # overwriting by partition leaves dates alone that receive no row: those whose bronze rows are all invalid by now
+    stale = [r[PARTITION_COLUMN] for r in dates if not r["any"] and r[PARTITION_COLUMN] is not None]
+    catalog.empty_partitions(df.sparkSession, zones.silver_db, table, PARTITION_COLUMN, stale)
     return observed
 
 
-def clear_dates_without_rows(df: DataFrame, table: str, zones: Zones) -> None:
-    """Empty the silver partitions of dates whose bronze rows are all invalid by now.
-
-    Overwriting by partition leaves dates alone that receive no row.
-    """
-    valid = F.coalesce(cleansing.valid_rule(table), F.lit(False))
-    stale = (cleansing.fill_missing_strings(df).groupBy(PARTITION_COLUMN).agg(F.max(valid).alias("any"))
-             .where(~F.col("any") & F.col(PARTITION_COLUMN).isNotNull()).collect())
-    catalog.empty_partitions(df.sparkSession, zones.silver_db, table, PARTITION_COLUMN, [r[PARTITION_COLUMN] for r in stale])
-
-
 def bronze_to_silver(spark: SparkSession, bronze: dict[str, DataFrame], zones: Zones,
                      clean_values: bool = True) -> DataFrame:
     """Cleanse every bronze table into silver; report rows before and after.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from skyroute.operators import cleansing
+from skyroute.operators import cleansing, reports
+from skyroute.plans import zones
 from skyroute.schemas import AIRPORTS, ROUTES
 
 DAY = dt.date(2024, 1, 1)
@@ -26,3 +27,21 @@ def test_distinct_holds_no_input_split(spark):
 def test_negative_zero_is_zero(spark):
     rows = [(1, "A", "C", "N", "AAA", "NA", zero, 1.0, 0, 0.0, "E", "NA", None, None, DAY) for zero in (0.0, -0.0)]
     assert cleansing.distinct_filled(spark.createDataFrame(rows, AIRPORTS).repartition(2)).count() == 1
+
+
+def test_silver_rows_move_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "FILE_ROWS", 10)
+    z = zones.Zones(str(tmp_path), silver_db="silver_shuffles")
+    written, write = [], zones.catalog.write_table
+    monkeypatch.setattr(zones.catalog, "write_table", lambda df, *args, **options: (written.append((df, options)), write(df, *args, **options)))
+    rows = [("AA", str(n % 40), "JFK", "1", "LHR", "2", None, 0, "321", None, None, DAY) for n in range(80)]
+    assert zones.write_silver(spark.createDataFrame(rows, ROUTES), "routes", z).get == {"distinct_rows": 40, "silver_rows": 40}
+    (df, options), = written
+    assert _plan(df).count("Exchange hashpartitioning") == 1 and "REBALANCE" not in _plan(df) and options["rebalance"] is False
+    assert zones.read_silver(spark, z, ("routes",))["routes"].count() == 40
+
+
+def test_types_per_route_move_rows_once(spark):
+    found = reports.aircraft_types_per_route(spark.createDataFrame(ROWS, ROUTES).na.fill("NA"))
+    assert _plan(found).count("Exchange hashpartitioning") == 1
+    assert [r.Num_of_Airplanes for r in found.collect()] == [3]
