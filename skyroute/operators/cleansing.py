@@ -35,9 +35,14 @@ def fill_missing_strings(df: DataFrame, value: str = MISSING) -> DataFrame:
     return df.na.fill(value)
 
 
+def _dealt_by_value(df: DataFrame) -> DataFrame:
+    """Equal rows in one partition."""
+    return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Whole-row distinct (bag -> set)."""
-    return df.repartition(*[F.col(f"`{c}`") for c in df.columns]).distinct()
+    return _dealt_by_value(df).distinct()
 
 
 def _not_missing(c: str) -> Column:
@@ -162,13 +167,13 @@ def rejected(df: DataFrame, table: str) -> DataFrame:
 def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, and distinct rows once NULL strings are filled.
 
-    One aggregation per table: rows are grouped on every column (map-side
-    partial counts first), then the group sizes are summed and counted.
+    One aggregation per table: rows are dealt out by their values and grouped on
+    every column, then the group sizes are summed and counted.
     """
     parts = []
     for name, df in tables.items():
         filled = fill_missing_strings(df)
-        groups = filled.groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = _dealt_by_value(filled).groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),

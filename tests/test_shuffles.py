@@ -24,6 +24,13 @@ def test_distinct_holds_no_input_split(spark):
     assert sorted(r.equipment for r in found.collect()) == ["320_321", "321", "NA"]
 
 
+def test_counting_copies_holds_no_input_split(spark):
+    found = cleansing.duplicate_audit({"routes": spark.createDataFrame(ROWS, ROUTES)})
+    plan = _plan(found)
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+    assert [tuple(r) for r in found.collect()] == [("routes", 4, 3)]
+
+
 def test_negative_zero_is_zero(spark):
     rows = [(1, "A", "C", "N", "AAA", "NA", zero, 1.0, 0, 0.0, "E", "NA", None, None, DAY) for zero in (0.0, -0.0)]
     assert cleansing.distinct_filled(spark.createDataFrame(rows, AIRPORTS).repartition(2)).count() == 1
