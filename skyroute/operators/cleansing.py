@@ -14,8 +14,9 @@ code.  Rows made identical by step 4 are all kept.
 
 Rows are dealt out by their values before the distinct, so the hash tables of a
 task hold one shuffle partition.  Without that they would hold an input split,
-and a split of a well-compressed table unpacks to any number of rows.  A group of
-copies takes one row in them, however large it is.  The validity filter only reads
+and a split of a well-compressed table unpacks to any number of rows.  Callers that
+know how many rows there are pass ``rows``, and a larger table is dealt out in more
+parts.  A group of copies takes one row in them, however large it is.  The validity filter only reads
 grouping columns and Catalyst evaluates it below the aggregate and the shuffle.
 """
 
@@ -35,14 +36,22 @@ def fill_missing_strings(df: DataFrame, value: str = MISSING) -> DataFrame:
     return df.na.fill(value)
 
 
-def _dealt_by_value(df: DataFrame) -> DataFrame:
-    """Equal rows in one partition."""
-    return df.repartition(*[F.col(f"`{c}`") for c in df.columns])
+#: Rows of one partition, about, where a table of known size is dealt out by its values.
+PART_ROWS = 500_000
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+def dealt_by_value(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Equal rows in one partition; with more than the usual number of partitions if ``rows`` rows need them."""
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    parts = -(-(rows or 0) // PART_ROWS)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(parts, *columns)
+    return df.repartition(*columns)
+
+
+def drop_duplicate_rows(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Whole-row distinct (bag -> set)."""
-    return _dealt_by_value(df).distinct()
+    return dealt_by_value(df, rows).distinct()
 
 
 def _not_missing(c: str) -> Column:
@@ -142,18 +151,18 @@ def sanitize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def distinct_filled(df: DataFrame) -> DataFrame:
+def distinct_filled(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Steps 1 and 2: filled strings, then whole-row distinct."""
-    return drop_duplicate_rows(fill_missing_strings(df))
+    return drop_duplicate_rows(fill_missing_strings(df), rows)
 
 
-def cleanse(df: DataFrame, table: str, clean_values: bool = True) -> DataFrame:
-    """The full silver chain for one source table.
+def cleanse(df: DataFrame, table: str, clean_values: bool = True, rows: int | None = None) -> DataFrame:
+    """The full silver chain for one source table, of ``rows`` rows if that is known.
 
     ``clean_values=False`` skips the value sanitizing of step 4 (headers are
     still sanitized).
     """
-    kept = distinct_filled(df).where(valid_rule(table))
+    kept = distinct_filled(df, rows).where(valid_rule(table))
     if clean_values:
         kept = sanitize_values(kept)
     return sanitize_headers(kept)
@@ -161,7 +170,7 @@ def cleanse(df: DataFrame, table: str, clean_values: bool = True) -> DataFrame:
 
 def rejected(df: DataFrame, table: str) -> DataFrame:
     """Distinct filled rows that the validity rule drops, raw names and values."""
-    return distinct_filled(df).where(~valid_rule(table))
+    return distinct_filled(df, df.count()).where(~valid_rule(table))
 
 
 def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -173,7 +182,7 @@ def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         filled = fill_missing_strings(df)
-        groups = _dealt_by_value(filled).groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = dealt_by_value(filled, df.count()).groupBy(*filled.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
@@ -185,7 +194,7 @@ def validation_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: distinct filled rows before and after its validity rule."""
     parts = []
     for name, df in tables.items():
-        parts.append(distinct_filled(df).agg(
+        parts.append(distinct_filled(df, df.count()).agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("rows_before"),
             F.count_if(valid_rule(name)).alias("rows_after")))

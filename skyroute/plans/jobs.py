@@ -32,7 +32,8 @@ def bronze(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return cleansing.cleanse(bronze(spark, source_dir, table), table)
+    df = bronze(spark, source_dir, table)
+    return cleansing.cleanse(df, table, rows=df.count())
 
 
 # --- silver ---------------------------------------------------------------
@@ -309,7 +310,7 @@ def current_gold_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     z = run_zones(spark, "current_gold_reports")
     checkpoint_root(spark)
     current = {t: history.current_rows(bronze(spark, source_dir, t), key) for t, key in (("airlines", "airline_id"), ("airports", "airport_id"))}
-    tables = {t: cleansing.cleanse(df, t).checkpoint() for t, df in (current | {"routes": bronze(spark, source_dir, "routes")}).items()}
+    tables = {t: cleansing.cleanse(df, t).checkpoint() for t, df in current.items()} | {"routes": silver(spark, source_dir, "routes").checkpoint()}
     zones.publish_gold(spark, tables, z, "FL")
     return zones.gold_totals(spark, z)
 
@@ -343,7 +344,7 @@ def count_reports_by_load_date(spark: SparkSession, source_dir: str) -> DataFram
     for dates in (day < F.lit(COUNTED_LATER), day >= F.lit(COUNTED_LATER)):
         arrived = {t: bronze(spark, source_dir, t).where(dates) for t in zones.GOLD_SOURCES}
         loaded = {r[0] for df in arrived.values() for r in df.select(day).distinct().collect()}
-        date_counts.count_dates(spark, {t: cleansing.cleanse(df, t) for t, df in arrived.items()}, loaded, z)
+        date_counts.count_dates(spark, {t: cleansing.cleanse(df, t, rows=df.count()) for t, df in arrived.items()}, loaded, z)
         date_counts.publish_counts(spark, z)
     return date_counts.count_growth(spark, z)
 

@@ -31,6 +31,13 @@ def test_counting_copies_holds_no_input_split(spark):
     assert [tuple(r) for r in found.collect()] == [("routes", 4, 3)]
 
 
+def test_larger_tables_are_dealt_out_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(cleansing, "PART_ROWS", 10)
+    rows = [("AA", str(n % 80), "JFK", "1", "LHR", "2", None, 0, "321", None, None, DAY) for n in range(160)]
+    found = cleansing.cleanse(spark.createDataFrame(rows, ROUTES), "routes", rows=len(rows))
+    assert found.rdd.getNumPartitions() == 16 and found.count() == 80
+
+
 def test_negative_zero_is_zero(spark):
     rows = [(1, "A", "C", "N", "AAA", "NA", zero, 1.0, 0, 0.0, "E", "NA", None, None, DAY) for zero in (0.0, -0.0)]
     assert cleansing.distinct_filled(spark.createDataFrame(rows, AIRPORTS).repartition(2)).count() == 1
