@@ -86,8 +86,11 @@ def write_silver(df: DataFrame, table: str, zones: Zones, clean_values: bool = T
     dates = filled.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"), F.max(cleansing.valid_rule(table)).alias("any")).collect()
     parts = df.sparkSession.createDataFrame([(r[PARTITION_COLUMN], -(-r["rows"] // FILE_ROWS)) for r in dates], f"{PARTITION_COLUMN} date, _parts bigint")
     part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.coalesce("_parts", F.lit(1)))
-    dealt = (filled.join(F.broadcast(parts), PARTITION_COLUMN, "left").select(*[filled[f"`{c}`"] for c in df.columns], part.alias("_part"))
-             .repartition(PARTITION_COLUMN, "_part"))
+    parted = filled.join(F.broadcast(parts), PARTITION_COLUMN, "left").select(*[filled[f"`{c}`"] for c in df.columns], part.alias("_part"))
+    # where the usual number of tasks would get too many rows, there are four a part, so that few parts share one
+    full = 2 * sum(r["rows"] for r in dates) // FILE_ROWS > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    more = [4 * sum(-(-r["rows"] // FILE_ROWS) for r in dates)] if full else []
+    dealt = parted.repartition(*more, PARTITION_COLUMN, "_part")
     observed = Observation(f"silver_{table}")
     flagged = (dealt.distinct().drop("_part").withColumn("_valid", cleansing.valid_rule(table))
                .observe(observed, F.count(F.lit(1)).alias("distinct_rows"),

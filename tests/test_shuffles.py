@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from skyroute.operators import cleansing, reports
 from skyroute.plans import zones
 from skyroute.schemas import AIRPORTS, ROUTES
@@ -59,3 +61,13 @@ def test_types_per_route_move_rows_once(spark):
     found = reports.aircraft_types_per_route(spark.createDataFrame(ROWS, ROUTES).na.fill("NA"))
     assert _plan(found).count("Exchange hashpartitioning") == 1
     assert [r.Num_of_Airplanes for r in found.collect()] == [3]
+
+
+def test_silver_tasks_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zones, "FILE_ROWS", 10)
+    z = zones.Zones(str(tmp_path), silver_db="silver_tasks")
+    written, write = [], zones.catalog.write_table
+    monkeypatch.setattr(zones.catalog, "write_table", lambda df, *args, **options: (written.append(df), write(df, *args, **options)))
+    rows = [("AA", str(n), "JFK", "1", "LHR", "2", None, 0, "321", None, None, DAY) for n in range(80)]
+    zones.write_silver(spark.createDataFrame(rows, ROUTES), "routes", z)
+    assert "hashpartitioning(processDate" in _plan(written[0]) and ", 32), REPARTITION_BY_NUM" in _plan(written[0])
