@@ -350,7 +350,9 @@ def recover_missed_rows(spark: SparkSession, source: DataFrame, table: str, zone
     """
     held = landing.read_bronze(spark, zones.bronze, table, zones.fmt).select(*source.columns)
     load_id = f"recovered-{uuid.uuid4().hex}"
-    missing = source.exceptAll(held).withColumns({PARTITION_COLUMN: F.lit(on), landing.LOAD_ID: F.lit(load_id)})
+    # both sides are dealt out alike, so that no task holds the rows of an input split while they are compared
+    rows = 2 * source.count()
+    missing = cleansing.dealt_by_value(source, rows).exceptAll(cleansing.dealt_by_value(held, rows)).withColumns({PARTITION_COLUMN: F.lit(on), landing.LOAD_ID: F.lit(load_id)})
     landing.write_bronze(missing, zones.bronze, table, zones.fmt)
     register_bronze(spark, zones, table)
     return catalog.read_table(spark, zones.bronze_db, table).where(F.col(landing.LOAD_ID) == load_id).select(*source.columns, PARTITION_COLUMN)

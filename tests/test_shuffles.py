@@ -71,3 +71,15 @@ def test_silver_tasks_follow_the_rows(spark, tmp_path, monkeypatch):
     rows = [("AA", str(n), "JFK", "1", "LHR", "2", None, 0, "321", None, None, DAY) for n in range(80)]
     zones.write_silver(spark.createDataFrame(rows, ROUTES), "routes", z)
     assert "hashpartitioning(processDate" in _plan(written[0]) and ", 32), REPARTITION_BY_NUM" in _plan(written[0])
+
+
+def test_recovery_holds_no_input_split(spark, tmp_path, monkeypatch):
+    z = zones.Zones(str(tmp_path), bronze_db="bronze_recovery")
+    routes = spark.createDataFrame(ROWS, ROUTES)
+    zones.landing.write_bronze(routes.where("equipment = '321'").limit(1).withColumn("load_id", F.lit("first")), z.bronze, "routes")
+    written, write = [], zones.landing.write_bronze
+    monkeypatch.setattr(zones.landing, "write_bronze", lambda df, *args: (written.append(df), write(df, *args)))
+    found = zones.recover_missed_rows(spark, routes.drop("processDate"), "routes", z, DAY)
+    assert sorted(str(r.equipment) for r in found.collect()) == ["320_321", "321", "None"]
+    plan = _plan(written[0])
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning") and plan.count("Exchange hashpartitioning") == 2
