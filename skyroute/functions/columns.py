@@ -57,18 +57,19 @@ def haversine_km(lat1: str | Column, lon1: str | Column,
 
 
 def equipment_tokens(c: str | Column, sep: str = "_", drop_missing: bool = False,
-                     drop_empty: bool = False) -> Column:
+                     drop_empty: bool = False, keep_repeats: bool = False) -> Column:
     """Split a packed equipment value into its distinct aircraft codes.
 
     Empty tokens (from doubled or trailing separators) are kept unless
     ``drop_empty``; the placeholder 'NA' is kept unless ``drop_missing``.
+    ``keep_repeats`` saves time where the codes are made distinct later on.
     """
     tokens = F.split(_col(c), re.escape(sep), -1)
     if drop_missing:
         tokens = F.array_remove(tokens, MISSING)
     if drop_empty:
         tokens = F.array_remove(tokens, "")
-    return F.array_distinct(tokens)
+    return tokens if keep_repeats else F.array_distinct(tokens)
 
 
 def sanitize_text(c: str | Column) -> Column:

@@ -95,12 +95,9 @@ def routes_per_airport(routes: DataFrame) -> DataFrame:
 
 def _route_tokens(routes: DataFrame, keys: list[str], drop_missing: bool,
                   drop_empty: bool) -> DataFrame:
-    """Distinct (keys, token) pairs.  Equipment values are deduplicated per
-    group first, so a popular value is split once per group, not once per row."""
-    return (routes.select(*keys, "equipment").distinct()
-            .select(*keys, F.explode(equipment_tokens("equipment", drop_missing=drop_missing,
-                                                      drop_empty=drop_empty)).alias("token"))
-            .distinct())
+    """Distinct (keys, token) pairs."""
+    tokens = equipment_tokens("equipment", drop_missing=drop_missing, drop_empty=drop_empty, keep_repeats=True)
+    return routes.select(*keys, F.explode(tokens).alias("token")).distinct()
 
 
 ROUTE_GROUP = ["source_airport", "source_airport_id", "destination_airport", "destination_airport_id"]
@@ -141,7 +138,9 @@ def _fleet(routes: DataFrame, airlines: DataFrame, types: Column, none: Column)
     # the smallest of texts is found by sorting, so repeated ids go first; Spark would drop a distinct right below a minimum
     ids = (routes.select("airline", "airline_id").distinct().repartition("airline")
            .groupBy("airline").agg(representative_airline_id(F.col("airline_id")).alias("airline_id")))
-    tokens = (_route_tokens(routes, ["airline"], drop_missing=True, drop_empty=False)
+    # an airline has few equipment values for its many routes, so each is split once
+    equipment = routes.select("airline", "equipment").distinct()
+    tokens = (_route_tokens(equipment, ["airline"], drop_missing=True, drop_empty=False)
               .groupBy("airline").agg(types.alias("_types")))
     named = attach_airline_name(ids.join(tokens, "airline", "left"), airlines)
     return named.select(F.col("airline_id"), F.col("airline").alias("Airline_IATA"),

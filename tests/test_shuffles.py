@@ -83,3 +83,10 @@ def test_recovery_holds_no_input_split(spark, tmp_path, monkeypatch):
     assert sorted(str(r.equipment) for r in found.collect()) == ["320_321", "321", "None"]
     plan = _plan(written[0])
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning") and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_types_per_route_are_made_distinct_once(spark):
+    rows = [(*ROWS[0][:8], equipment, None, None, DAY) for equipment in ("320_320", "320_321", "321")]
+    found = reports.aircraft_types_per_route(spark.createDataFrame(rows, ROUTES))
+    assert _plan(found).count("HashAggregate") == 4  # distinct codes, then their number, each in two steps
+    assert [r.Num_of_Airplanes for r in found.collect()] == [2]
